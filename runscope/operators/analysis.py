@@ -136,7 +136,7 @@ def cost_per_call(avg_runtime: Column, memory: Column) -> Column:
 
 
 def mean_latency() -> Column:
-    return F.avg(latency()).cast("double")
+    return F.sum(latency()).cast("double") / F.count(latency())
 
 
 def speedups(profile: DataFrame, by: str, size: str, value: str = "avg_runtime") -> DataFrame:

@@ -351,8 +351,8 @@ def cold_start_penalty(spark: SparkSession, folder: str) -> DataFrame:
     g = seq.groupBy("function_name", "function_memory").agg(
         F.count_if(cold).alias("cold_runs"),
         F.count_if(~cold).alias("warm_runs"),
-        F.avg(F.when(cold, F.col("latency"))).cast("double").alias("avg_cold_latency"),
-        F.avg(F.when(~cold, F.col("latency"))).cast("double").alias("avg_warm_latency"),
+        infra.mean(F.when(cold, F.col("latency"))).alias("avg_cold_latency"),
+        infra.mean(F.when(~cold, F.col("latency"))).alias("avg_warm_latency"),
     )
     return g.withColumn("penalty", F.col("avg_cold_latency") - F.col("avg_warm_latency"))
 
@@ -478,7 +478,7 @@ def platform_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return r.groupBy("platform", "lang").agg(
         F.count(F.lit(1)).alias("runs"),
         F.avg("runtime").alias("avg_runtime"),
-        F.avg(latency()).cast("double").alias("avg_latency"),
+        infra.mean(latency()).alias("avg_latency"),
         F.avg("framework_runtime").alias("avg_framework_runtime"),
         F.avg(share).alias("framework_share"),
     )
@@ -559,6 +559,15 @@ def run_report(spark: SparkSession, folder: str) -> DataFrame:
     return group_report(run_records(spark, folder), STANDARD_SPEC)
 
 
+def report_document(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard report rendered as one document: (section_no, part,
+    sort_key, line) rows that sort into preamble, raw runs, group sections
+    and footers."""
+    from runscope.plans.report import STANDARD_SPEC, report_document as render
+
+    return render(run_records(spark, folder), STANDARD_SPEC)
+
+
 def experiment_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored result file once, all columns, as the compacted table holds it."""
     return records(spark, folder, RECORD_COLUMNS).select(*RECORD_COLUMNS)
