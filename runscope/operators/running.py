@@ -10,9 +10,10 @@ function, or no key at all), so ordered work is done in three steps instead:
    row per (slice, group), which is small and joined back on the slice key.
 
 Range bounds come from a sample, so two evaluations of the same rows may
-slice them differently. The sliced rows are therefore checkpointed once (to the
-cluster's checkpoint folder) and both the totals and the join back read that
-copy; it also cuts lineage, so a lost executor recomputes from the copy.
+slice them differently. The sliced rows are therefore written once, as a
+Parquet table in the cluster's checkpoint folder, and both the totals and the
+join back read that copy. It also cuts lineage: a lost executor recomputes
+from the copy, not from the upstream shuffles.
 """
 
 from __future__ import annotations
@@ -22,10 +23,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runscope.session import scratch_folder
+
 _SLICE = "_slice"
 _GROUP = "_group"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes `df` to a new folder under the checkpoint root and reads it back."""
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _slices(df: DataFrame, slices: int | None) -> int:
     if slices:
         return slices
@@ -60,7 +70,7 @@ def running_aggregates(
         fn = F.sum if kind == "sum" else F.max
         cols[f"_loc_{name}"] = fn(expr).over(frame)
         cols[f"_tot_{name}"] = fn(expr).over(whole)
-    local = keyed.withColumns(cols).checkpoint(eager=True)
+    local = materialize(keyed.withColumns(cols), "running")
 
     totals = local.groupBy(_SLICE, _GROUP).agg(
         *[F.first(f"_tot_{n}").alias(f"_tot_{n}") for n in aggs]

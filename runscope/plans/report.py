@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +80,27 @@ STANDARD_SPEC = ReportSpec(
 )
 
 
-def prepare_runs(records: DataFrame, spec: ReportSpec) -> DataFrame:
+DERIVED = {"latency", "z_all", "cpu_label", "runtime_overlap"}
+
+
+def needed_columns(spec: ReportSpec, available: list[str]) -> list[str] | None:
+    """Stored columns the spec's group sections need (None: all, for raw rows)."""
+    if spec.output_raw_of_group:
+        return None
+    cols = {"record_id", "version", "start_time", "end_time", "runtime", "round_trip_time", "cpu_type", "cpu_model"}
+    cols |= set(spec.output_groups) | set(spec.averages) | set(spec.show_as_sum) | set(spec.show_as_list)
+    cols |= set(spec.invalidators)
+    if spec.overlap_filter:
+        cols.add(spec.overlap_filter)
+    if spec.remove_duplicate_containers:
+        cols |= {"uuid", "file_path"}
+    return [c for c in available if c in cols - DERIVED]
+
+
+def prepare_runs(records: DataFrame, spec: ReportSpec, columns: list[str] | None = None) -> DataFrame:
     """Valid runs once each, with overlap, latency and the report labels."""
+    if columns is not None:
+        records = records.select(*columns)
     r = distinct_records(valid(records))
     by = [spec.overlap_filter] if spec.overlap_filter else []
     r = runtime_overlap(r, by)
@@ -91,7 +110,7 @@ def prepare_runs(records: DataFrame, spec: ReportSpec) -> DataFrame:
 def group_report(records: DataFrame, spec: ReportSpec) -> DataFrame:
     """One row per (group_column, group_value) of each group key, over the
     runs that survive the purge rules."""
-    r = prepare_runs(records, spec)
+    r = prepare_runs(records, spec, needed_columns(replace(spec, output_raw_of_group=()), records.columns))
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = purge(flagged)
     return group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list)
