@@ -295,3 +295,221 @@ SELECT uuid, count(*) AS uses, min(start_time) AS first_start, max(end_time) AS
   max(end_time) - min(start_time) AS span_ms, greatest(coalesce(max(start_time - busy_until), 0), 0) AS max_idle_ms,
   count(DISTINCT experiment) AS experiments
 FROM t GROUP BY uuid"""
+
+
+def _num(v: str) -> str:
+    """A metric text as a number, null unless it is written as one."""
+    return (f"(CASE WHEN regexp_full_match(trim({v}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN CAST(trim({v}) AS DOUBLE) END)")
+
+
+def _first_present(*keys: str) -> str:
+    out = _num(f"metrics['{keys[-1]}']")
+    for k in reversed(keys[:-1]):
+        out = f"(CASE WHEN map_contains(metrics, '{k}') THEN {_num(f'metrics[{chr(39)}{k}{chr(39)}]')} ELSE {out} END)"
+    return out
+
+
+_TICKS = "(CASE WHEN map_contains(metrics, 'cpuUserDelta') THEN 1 ELSE 10 END)"
+_NORMALIZED = {
+    "cpu_user_ms": f"{_first_present('cpuUserDelta', 'cpuUsrDelta')} * {_TICKS}",
+    "cpu_kernel_ms": f"{_first_present('cpuKernelDelta', 'cpuKrnDelta')} * {_TICKS}",
+    "cpu_idle_ms": f"{_first_present('cpuIdleDelta')} * {_TICKS}",
+    "cpu_iowait_ms": f"{_first_present('cpuIOWaitDelta', 'cpuIowaitDelta')} * {_TICKS}",
+    "cpu_steal_ms": f"{_first_present('cpuStealDelta', 'vmcpustealDelta')} * {_TICKS}",
+    "context_switches": _first_present("contextSwitchesDelta", "contextSwitchDelta"),
+    "page_faults": _first_present("pageFaultsDelta"),
+    "major_page_faults": _first_present("majorPageFaultsDelta"),
+}
+
+NORMALIZE_DIALECTS_SQL = f"""WITH {_RECORDS}
+SELECT record_id, {', '.join(f'{e} AS {n}' for n, e in _NORMALIZED.items())} FROM recs"""
+
+_FIRST = f"row_number() OVER (PARTITION BY {{key}} ORDER BY {_ORDER}) = 1"
+
+CONTAINER_SUMMARY_SQL = f"""WITH {_RUNS},
+owned AS (SELECT * FROM runs WHERE uuid IS NOT NULL),
+f AS (SELECT uuid, vm_uptime AS first_host, cpu_type AS first_cpu_type FROM owned
+  QUALIFY {_FIRST.format(key='uuid')}),
+g AS (
+  SELECT uuid, count(*) AS uses, CAST(coalesce(sum({_cents('runtime')}), 0) AS DOUBLE) / 100 AS total_runtime,
+    avg(round_trip_time) AS avg_round_trip_time, avg(runtime) AS avg_runtime, avg({_LATENCY}) AS avg_latency
+  FROM owned GROUP BY uuid
+)
+SELECT uuid, first_host, first_cpu_type, uses, total_runtime, avg_round_trip_time, avg_runtime, avg_latency,
+  power(uses - avg(uses) OVER (), 2) AS uses_sq_dev
+FROM g JOIN f USING (uuid)"""
+
+HOST_SUMMARY_SQL = f"""WITH {_RUNS},
+hosted AS (SELECT *, {_NORMALIZED['cpu_steal_ms']} AS steal FROM runs WHERE vm_uptime IS NOT NULL),
+f AS (SELECT vm_uptime, cpu_type FROM hosted QUALIFY {_FIRST.format(key='vm_uptime')}),
+homes AS (SELECT uuid, vm_uptime FROM hosted WHERE uuid IS NOT NULL QUALIFY {_FIRST.format(key='uuid')}),
+c AS (SELECT vm_uptime, count(*) AS containers FROM homes GROUP BY vm_uptime),
+g AS (
+  SELECT vm_uptime, count(*) AS uses, CAST(coalesce(sum({_cents('runtime')}), 0) AS DOUBLE) / 100 AS total_runtime,
+    avg(round_trip_time) AS avg_round_trip_time, avg(runtime) AS avg_runtime, avg({_LATENCY}) AS avg_latency,
+    avg(steal) AS avg_cpu_steal_ms
+  FROM hosted GROUP BY vm_uptime
+)
+SELECT vm_uptime, f.cpu_type, 1769904000 - vm_uptime AS uptime_s, uses, coalesce(c.containers, 0) AS containers,
+  total_runtime, avg_round_trip_time, avg_runtime, avg_latency, avg_cpu_steal_ms
+FROM g JOIN f USING (vm_uptime) LEFT JOIN c USING (vm_uptime)"""
+
+CPU_TENANCY_REPORT_SQL = f"""WITH {_RUNS},
+hosted AS (SELECT * FROM runs WHERE vm_uptime IS NOT NULL),
+f AS (SELECT vm_uptime, cpu_type FROM hosted QUALIFY {_FIRST.format(key='vm_uptime')}),
+h AS (
+  SELECT vm_uptime, count(*) AS tenancy, sum({_cents('runtime')}) AS rt, sum({_cents('round_trip_time')}) AS rtt,
+    sum({_LATENCY_CENTS}) AS lat
+  FROM hosted GROUP BY vm_uptime
+)
+SELECT f.cpu_type, tenancy, count(*) AS occurrences,
+  CAST(coalesce(sum(rt), 0) AS DOUBLE) / 100 AS total_runtime,
+  CAST(coalesce(sum(rt), 0) AS DOUBLE) / 100 / count(*) / tenancy AS avg_runtime,
+  CAST(coalesce(sum(rtt), 0) AS DOUBLE) / 100 / count(*) / tenancy AS avg_round_trip_time,
+  CAST(coalesce(sum(lat), 0) AS DOUBLE) / 100 / count(*) / tenancy AS avg_latency
+FROM h JOIN f USING (vm_uptime) GROUP BY f.cpu_type, tenancy"""
+
+_SWEEP = "runs WHERE experiment = 'exp_mem_sweep' AND iteration >= 1"
+
+MEMORY_SWEEP_REPORT_SQL = f"""WITH {_RUNS},
+p AS (
+  SELECT function_name, function_memory, count(*) AS uses, avg(runtime) AS avg_runtime,
+    avg({_NORMALIZED['cpu_user_ms']}) AS avg_user_cpu_ms, avg({_NORMALIZED['cpu_kernel_ms']}) AS avg_kernel_cpu_ms,
+    avg({_NORMALIZED['cpu_idle_ms']}) AS avg_idle_cpu_ms
+  FROM {_SWEEP} GROUP BY function_name, function_memory
+),
+b AS (SELECT function_name, avg_runtime AS base FROM p WHERE function_memory IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY function_name ORDER BY function_memory) = 1)
+SELECT p.*, CASE WHEN p.avg_runtime IS NULL OR b.base IS NULL OR p.avg_runtime = 0 THEN NULL
+  ELSE b.base / p.avg_runtime END AS speedup
+FROM p LEFT JOIN b ON p.function_name IS NOT DISTINCT FROM b.function_name"""
+
+CHEAPEST_MEMORY_PER_FUNCTION_SQL = f"""WITH {_RUNS},
+p AS (
+  SELECT function_name, function_memory, avg(runtime) AS avg_runtime,
+    avg(runtime) / 1000 * 0.00001667 * function_memory / 1000 AS cost_per_call
+  FROM {_SWEEP} AND function_name IS NOT NULL AND function_memory IS NOT NULL AND runtime IS NOT NULL
+  GROUP BY function_name, function_memory
+),
+c AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY function_name ORDER BY cost_per_call, function_memory) = 1),
+f AS (SELECT function_name, function_memory AS fastest_memory FROM p
+  QUALIFY row_number() OVER (PARTITION BY function_name ORDER BY avg_runtime, function_memory) = 1)
+SELECT c.function_name, c.function_memory AS best_memory, c.avg_runtime, c.cost_per_call, f.fastest_memory,
+  (SELECT count(*) FROM p WHERE p.function_name = c.function_name) AS sizes
+FROM c JOIN f USING (function_name)"""
+
+CPU_TIME_PROFILE_SQL = f"""WITH {_RUNS}
+SELECT function_memory, count(*) AS uses, avg({_NORMALIZED['cpu_user_ms']}) AS avg_cpu_user_ms,
+  avg({_NORMALIZED['cpu_kernel_ms']}) AS avg_cpu_kernel_ms, avg({_NORMALIZED['cpu_idle_ms']}) AS avg_cpu_idle_ms,
+  avg(runtime) AS avg_runtime
+FROM runs GROUP BY function_memory"""
+
+_TOTALS_HEAD, _TOTALS_TAIL = STAGE_RUNNING_TOTALS_SQL.rsplit("SELECT record_id, pipeline_stage,", 1)
+CHAIN_STAGE_REPORT_SQL = f"""WITH t AS ({_TOTALS_HEAD}SELECT record_id, pipeline_stage, iteration, run_id, thread_id,
+  file_path,{_TOTALS_TAIL})
+SELECT iteration, run_id, thread_id, count(*) AS stages, min(pipeline_stage) AS first_stage,
+  max(pipeline_stage) AS last_stage,
+  arg_max_null(runtime_pipeline, (pipeline_stage, file_path, record_id)) AS runtime_total,
+  arg_max_null(round_trip_pipeline, (pipeline_stage, file_path, record_id)) AS round_trip_total
+FROM t GROUP BY iteration, run_id, thread_id"""
+
+TENANCY_PER_ITERATION_SQL = f"""WITH {_RUNS},
+k AS (SELECT *, vm_id || '[' || CAST(iteration AS VARCHAR) || ']' AS vm_iteration FROM runs WHERE vm_id IS NOT NULL),
+h AS (
+  SELECT *, count(*) OVER (PARTITION BY vm_iteration) AS tenants,
+    first_value(cpu_type) OVER (PARTITION BY vm_iteration ORDER BY {_ORDER}) AS first_cpu
+  FROM k
+)
+SELECT record_id, vm_iteration, tenants, coalesce(first_cpu, 'None') || ' - ' || CAST(tenants AS VARCHAR) AS z_tenancy
+FROM h"""
+
+COMBINE_ITERATIONS_SQL = f"""WITH {_RUNS}
+SELECT record_id, function_memory, iteration, vm_id || '[' || CAST(iteration AS VARCHAR) || ']' AS vm_iteration
+FROM {_SWEEP}"""
+
+UNION_EXPERIMENTS_SQL = f"""WITH {_RUNS}
+SELECT record_id, experiment, uuid, runtime FROM runs WHERE experiment IN ('exp_baseline', 'exp_cold_probe')"""
+
+LOAD_EXPERIMENT_SQL = f"""WITH {_RECORDS}
+SELECT record_id, experiment, function_name, function_memory, runtime, 'lab-sweep' AS platform, 'jan' AS campaign
+FROM recs WHERE experiment = 'exp_mem_sweep'"""
+
+LATE_LANDING_REPORT_SQL = f"""WITH {_RECORDS},
+d AS (SELECT experiment, epoch_ms(landed_at) - end_time AS delay_ms FROM recs WHERE end_time IS NOT NULL)
+SELECT experiment, count(*) AS runs, count(*) FILTER (WHERE delay_ms > 3600000) AS late_runs,
+  count(*) FILTER (WHERE delay_ms > 3600000) / count(*) AS late_share, max(delay_ms) AS max_delay_ms,
+  avg(delay_ms) AS avg_delay_ms
+FROM d GROUP BY experiment"""
+
+ERROR_SUMMARY_SQL = f"""WITH {_RECORDS}
+SELECT platform, trim(split_part(error, ':', 1)) AS kind, count(*) AS runs,
+  count(*) FILTER (WHERE version IS NULL) AS failed_runs
+FROM recs WHERE error IS NOT NULL GROUP BY platform, kind"""
+
+METRIC_QUALITY_REPORT_SQL = f"""WITH {_RECORDS},
+kv AS (SELECT lang, unnest(map_keys(metrics)) AS key, unnest(map_values(metrics)) AS value FROM recs),
+j AS (
+  SELECT lang, key, value, value IS NULL OR trim(value) = '' AS empty,
+    coalesce(regexp_full_match(trim(value), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'), false) AS num
+  FROM kv
+)
+SELECT lang, key, count(*) AS rows, count(*) FILTER (WHERE empty) AS empty,
+  count(*) FILTER (WHERE NOT empty AND NOT num) AS unparseable,
+  count(*) FILTER (WHERE num AND contains(trim(value), '.')) AS decimal_form,
+  count(*) - count(*) FILTER (WHERE empty) - count(*) FILTER (WHERE NOT empty AND NOT num) AS numeric
+FROM j GROUP BY lang, key"""
+
+COLD_START_PENALTY_SQL = f"""WITH {_RUNS},
+seq AS (
+  SELECT function_name, function_memory, {_LATENCY} AS latency,
+    row_number() OVER (PARTITION BY uuid ORDER BY start_time IS NULL, start_time, file_path, record_id) = 1 AS cold
+  FROM runs WHERE uuid IS NOT NULL
+)
+SELECT function_name, function_memory, count(*) FILTER (WHERE cold) AS cold_runs,
+  count(*) FILTER (WHERE NOT cold) AS warm_runs, avg(latency) FILTER (WHERE cold) AS avg_cold_latency,
+  avg(latency) FILTER (WHERE NOT cold) AS avg_warm_latency,
+  avg(latency) FILTER (WHERE cold) - avg(latency) FILTER (WHERE NOT cold) AS penalty
+FROM seq GROUP BY function_name, function_memory"""
+
+PLATFORM_COMPARISON_SQL = f"""WITH {_RUNS}
+SELECT platform, lang, count(*) AS runs, avg(runtime) AS avg_runtime, avg({_LATENCY}) AS avg_latency,
+  avg(framework_runtime) AS avg_framework_runtime,
+  avg(CASE WHEN framework_runtime IS NOT NULL AND runtime > 0 THEN framework_runtime / runtime END) AS framework_share
+FROM runs GROUP BY platform, lang"""
+
+CPU_HETEROGENEITY_SQL = f"""WITH {_RUNS},
+r AS (SELECT * FROM runs WHERE function_name IS NOT NULL AND runtime IS NOT NULL),
+g AS (SELECT function_name, cpu_type, count(*) AS runs, avg(runtime) AS avg_runtime FROM r GROUP BY ALL),
+f AS (SELECT function_name, avg(runtime) AS function_avg_runtime FROM r GROUP BY ALL)
+SELECT g.*, f.function_avg_runtime,
+  CASE WHEN f.function_avg_runtime = 0 THEN NULL ELSE g.avg_runtime / f.function_avg_runtime END AS ratio
+FROM g JOIN f USING (function_name)"""
+
+COMPARE_RUNTIMES_SQL = f"""WITH {_RUNS},
+g AS (
+  SELECT function_name,
+    count(runtime) FILTER (WHERE lang = 'python') AS n_a, count(runtime) FILTER (WHERE lang = 'java') AS n_b,
+    avg(runtime) FILTER (WHERE lang = 'python') AS mean_a, avg(runtime) FILTER (WHERE lang = 'java') AS mean_b,
+    var_samp(runtime) FILTER (WHERE lang = 'python') AS var_a, var_samp(runtime) FILTER (WHERE lang = 'java') AS var_b
+  FROM runs WHERE function_name IS NOT NULL GROUP BY function_name
+)
+SELECT *, CASE WHEN var_a = 0 AND var_b = 0 THEN NULL ELSE (mean_a - mean_b) / sqrt(var_a / n_a + var_b / n_b) END AS t,
+  CASE WHEN var_a = 0 AND var_b = 0 THEN NULL ELSE power(var_a / n_a + var_b / n_b, 2)
+    / (power(var_a / n_a, 2) / (n_a - 1) + power(var_b / n_b, 2) / (n_b - 1)) END AS df
+FROM g WHERE n_a >= 2 AND n_b >= 2"""
+
+CONTAINER_REUSE_BETWEEN_EXPERIMENTS_SQL = f"""WITH {_RUNS},
+e AS (SELECT DISTINCT experiment FROM runs),
+c AS (SELECT DISTINCT experiment, uuid FROM runs WHERE uuid IS NOT NULL),
+h AS (SELECT DISTINCT experiment, vm_uptime FROM runs WHERE vm_uptime IS NOT NULL)
+SELECT b.experiment AS base, x.experiment AS current,
+  (SELECT count(*) FROM c WHERE c.experiment = x.experiment) AS containers,
+  (SELECT count(*) FROM c WHERE c.experiment = x.experiment AND c.uuid IN
+    (SELECT uuid FROM c c2 WHERE c2.experiment = b.experiment)) AS recycled,
+  (SELECT count(*) FROM c WHERE c.experiment = x.experiment AND c.uuid NOT IN
+    (SELECT uuid FROM c c2 WHERE c2.experiment = b.experiment)) AS new,
+  (SELECT count(*) FROM h WHERE h.experiment = x.experiment) AS hosts,
+  (SELECT count(*) FROM h WHERE h.experiment = x.experiment AND h.vm_uptime IN
+    (SELECT vm_uptime FROM h h2 WHERE h2.experiment = b.experiment)) AS recycled_hosts
+FROM e b, e x WHERE b.experiment <> x.experiment"""

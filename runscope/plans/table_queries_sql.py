@@ -79,3 +79,87 @@ SELECT record_id,
   CASE WHEN count(*) >= 2 THEN arg_max(mpf, poll_ts) - arg_min(mpf, poll_ts) END AS major_page_faults,
   count(*) < 2 AS delta_error
 FROM p GROUP BY record_id"""
+
+_POLLS = """p AS (SELECT DISTINCT ON (record_id, poll_ts) * FROM probe_captures)"""
+
+PARSE_MEMORY_SQL = rf"""WITH {_POLLS}
+SELECT record_id, poll_ts,
+  TRY_CAST(nullif(regexp_extract(meminfo, '(?m)^MemTotal:\s*(\d+)', 1), '') AS BIGINT) AS total_memory_kb,
+  TRY_CAST(nullif(regexp_extract(meminfo, '(?m)^MemFree:\s*(\d+)', 1), '') AS BIGINT) AS free_memory_kb,
+  TRY_CAST(nullif(regexp_extract(vmstat, '(?m)^pgfault\s+(\d+)', 1), '') AS BIGINT) AS page_faults,
+  TRY_CAST(nullif(regexp_extract(vmstat, '(?m)^pgmajfault\s+(\d+)', 1), '') AS BIGINT) AS major_page_faults
+FROM p"""
+
+CPU_DELTAS_SQL = rf"""WITH {_POLLS},
+t AS (
+  SELECT record_id, poll_ts,
+    regexp_split_to_array(trim(regexp_extract(stat, '(?m)^cpu\s+([^\n]*)', 1)), '\s+') AS w,
+    TRY_CAST(nullif(regexp_extract(stat, '(?m)^ctxt\s+(\d+)', 1), '') AS BIGINT) AS ctxt
+  FROM p
+),
+fl AS (
+  SELECT record_id, count(*) AS polls, arg_min(w, poll_ts) AS fw, arg_max(w, poll_ts) AS lw,
+    arg_min_null(ctxt, poll_ts) AS fc, arg_max_null(ctxt, poll_ts) AS lc
+  FROM t GROUP BY record_id
+)
+SELECT record_id,
+  CASE WHEN polls >= 2 THEN (TRY_CAST(lw[1] AS BIGINT) - TRY_CAST(fw[1] AS BIGINT)) * 10 END AS cpu_user_ms,
+  CASE WHEN polls >= 2 THEN (TRY_CAST(lw[2] AS BIGINT) - TRY_CAST(fw[2] AS BIGINT)) * 10 END AS cpu_nice_ms,
+  CASE WHEN polls >= 2 THEN (TRY_CAST(lw[3] AS BIGINT) - TRY_CAST(fw[3] AS BIGINT)) * 10 END AS cpu_kernel_ms,
+  CASE WHEN polls >= 2 THEN (TRY_CAST(lw[4] AS BIGINT) - TRY_CAST(fw[4] AS BIGINT)) * 10 END AS cpu_idle_ms,
+  CASE WHEN polls >= 2 THEN (TRY_CAST(lw[5] AS BIGINT) - TRY_CAST(fw[5] AS BIGINT)) * 10 END AS cpu_iowait_ms,
+  CASE WHEN polls >= 2 THEN (TRY_CAST(lw[6] AS BIGINT) - TRY_CAST(fw[6] AS BIGINT)) * 10 END AS cpu_irq_ms,
+  CASE WHEN polls >= 2 THEN (TRY_CAST(lw[7] AS BIGINT) - TRY_CAST(fw[7] AS BIGINT)) * 10 END AS cpu_softirq_ms,
+  CASE WHEN polls >= 2 THEN (TRY_CAST(lw[8] AS BIGINT) - TRY_CAST(fw[8] AS BIGINT)) * 10 END AS cpu_steal_ms,
+  CASE WHEN polls >= 2 THEN lc - fc END AS context_switches,
+  polls < 2 AS delta_error
+FROM fl"""
+
+DETECT_PLATFORM_SQL = r"""WITH e AS (
+  SELECT record_id, arg_min(env, poll_ts) AS env, arg_min_null(cgroup, poll_ts) AS cgroup
+  FROM probe_captures WHERE env IS NOT NULL GROUP BY record_id
+),
+k AS (
+  SELECT record_id, env, cgroup, CASE
+    WHEN map_contains(env, 'AWS_LAMBDA_LOG_STREAM_NAME') THEN 1
+    WHEN map_contains(env, 'X_GOOGLE_FUNCTION_NAME') THEN 2
+    WHEN map_contains(env, '__OW_ACTION_NAME') THEN 3
+    WHEN map_contains(env, 'CONTAINER_NAME') THEN 4
+    WHEN map_contains(env, 'KUBERNETES_SERVICE_PORT_HTTPS') THEN 5
+    ELSE 6 END AS r
+  FROM e
+)
+SELECT record_id,
+  ['AWS Lambda', 'Google Cloud Functions', 'IBM Cloud Functions', 'Azure Functions', 'OpenFaaS EKS',
+   'Unknown Platform'][r] AS platform,
+  CASE r WHEN 1 THEN env['AWS_LAMBDA_FUNCTION_NAME'] WHEN 2 THEN env['X_GOOGLE_FUNCTION_NAME']
+    WHEN 3 THEN env['__OW_ACTION_NAME'] WHEN 4 THEN env['WEBSITE_SITE_NAME'] END AS function_name,
+  TRY_CAST(CASE r WHEN 1 THEN env['AWS_LAMBDA_FUNCTION_MEMORY_SIZE'] WHEN 2 THEN env['X_GOOGLE_FUNCTION_MEMORY_MB'] END
+    AS INT) AS function_memory,
+  CASE r WHEN 1 THEN env['AWS_REGION'] WHEN 2 THEN env['X_GOOGLE_FUNCTION_REGION'] WHEN 3 THEN env['__OW_API_HOST']
+    WHEN 4 THEN env['Location'] END AS function_region,
+  CASE r WHEN 1 THEN env['AWS_LAMBDA_LOG_STREAM_NAME'] WHEN 4 THEN env['CONTAINER_NAME'] END AS container_id,
+  CASE WHEN r = 1 THEN nullif(regexp_extract(cgroup, 'sandbox-root-(.{6})', 1), '') END AS vm_id
+FROM k"""
+
+REPORT_ARCHIVE_SPLIT_SQL = r"""WITH s AS (
+  SELECT file_name, unnest(regexp_split_to_array(regexp_replace(content, '^\n+|\n+$', '', 'g'), '\n(\n)+')) AS sec
+  FROM report_files
+),
+d AS (
+  SELECT file_name, replace(string_split(sec, E'\n')[1], ':', '') AS section,
+    list_filter(string_split(sec, E'\n'), lambda x: contains(x, ',')) AS data
+  FROM s
+),
+r AS (
+  SELECT file_name, section, string_split(data[1], ',') AS header,
+    unnest(data[2:]) AS row, generate_subscripts(data[2:], 1) AS row_no
+  FROM d WHERE len(data) >= 2
+),
+c AS (
+  SELECT file_name, section, row_no, header, unnest(string_split(row, ',')) AS value,
+    generate_subscripts(string_split(row, ','), 1) AS pos
+  FROM r
+)
+SELECT file_name, section, CAST(row_no AS INT) AS row_no, header[pos] AS column_name, value
+FROM c WHERE pos <= len(header)"""

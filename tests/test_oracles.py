@@ -41,6 +41,33 @@ CASES = {
     "sales_rejects": (tq.sales_rejects, tsql.SALES_REJECTS_SQL, ["file_name", "line_no"]),
     "phase_timings": (tq.phase_timings, tsql.PHASE_TIMINGS_SQL, ["record_id"]),
     "memory_deltas": (tq.memory_deltas, tsql.MEMORY_DELTAS_SQL, ["record_id"]),
+    "normalize_dialects": (rq.normalize_dialects, rsql.NORMALIZE_DIALECTS_SQL, ["record_id"]),
+    "container_summary": (rq.container_summary, rsql.CONTAINER_SUMMARY_SQL, ["uuid"]),
+    "host_summary": (rq.host_summary, rsql.HOST_SUMMARY_SQL, ["vm_uptime"]),
+    "cpu_tenancy_report": (rq.cpu_tenancy_report, rsql.CPU_TENANCY_REPORT_SQL, ["cpu_type", "tenancy"]),
+    "memory_sweep_report": (rq.memory_sweep_report, rsql.MEMORY_SWEEP_REPORT_SQL, ["function_name", "function_memory"]),
+    "cheapest_memory_per_function": (rq.cheapest_memory_per_function, rsql.CHEAPEST_MEMORY_PER_FUNCTION_SQL,
+                                     ["function_name"]),
+    "cpu_time_profile": (rq.cpu_time_profile, rsql.CPU_TIME_PROFILE_SQL, ["function_memory"]),
+    "chain_stage_report": (rq.chain_stage_report, rsql.CHAIN_STAGE_REPORT_SQL, ["iteration", "run_id", "thread_id"]),
+    "tenancy_per_iteration": (rq.tenancy_per_iteration, rsql.TENANCY_PER_ITERATION_SQL, ["record_id"]),
+    "combine_iterations": (rq.combine_iterations, rsql.COMBINE_ITERATIONS_SQL, ["record_id"]),
+    "union_experiments": (rq.union_experiments, rsql.UNION_EXPERIMENTS_SQL, ["record_id"]),
+    "load_experiment": (rq.load_experiment, rsql.LOAD_EXPERIMENT_SQL, ["record_id"]),
+    "late_landing_report": (rq.late_landing_report, rsql.LATE_LANDING_REPORT_SQL, ["experiment"]),
+    "error_summary": (rq.error_summary, rsql.ERROR_SUMMARY_SQL, ["platform", "kind"]),
+    "metric_quality_report": (rq.metric_quality_report, rsql.METRIC_QUALITY_REPORT_SQL, ["lang", "key"]),
+    "cold_start_penalty": (rq.cold_start_penalty, rsql.COLD_START_PENALTY_SQL, ["function_name", "function_memory"]),
+    "platform_comparison": (rq.platform_comparison, rsql.PLATFORM_COMPARISON_SQL, ["platform", "lang"]),
+    "cpu_heterogeneity": (rq.cpu_heterogeneity, rsql.CPU_HETEROGENEITY_SQL, ["function_name", "cpu_type"]),
+    "compare_runtimes": (rq.compare_runtimes, rsql.COMPARE_RUNTIMES_SQL, ["function_name"]),
+    "container_reuse_between_experiments": (rq.container_reuse_between_experiments,
+                                            rsql.CONTAINER_REUSE_BETWEEN_EXPERIMENTS_SQL, ["base", "current"]),
+    "parse_memory": (tq.parse_memory, tsql.PARSE_MEMORY_SQL, ["record_id", "poll_ts"]),
+    "cpu_deltas": (tq.cpu_deltas, tsql.CPU_DELTAS_SQL, ["record_id"]),
+    "detect_platform": (tq.detect_platform, tsql.DETECT_PLATFORM_SQL, ["record_id"]),
+    "report_archive_split": (tq.report_archive_split, tsql.REPORT_ARCHIVE_SPLIT_SQL,
+                             ["file_name", "section", "row_no", "column_name"]),
 }
 
 
