@@ -86,7 +86,8 @@ def exact_percentiles(
 
 def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram over the observed range; the last bin is closed.
-    A value v is in bin i when lo + (i-1) w <= v < lo + i w."""
+    A value v is in bin i when lo + (i-1) w <= v < lo + i w; when every value
+    is the same, all are in bin 1."""
     vals = df.filter(F.col(value).isNotNull()).select(value)
     rng = vals.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
@@ -94,6 +95,7 @@ def histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
     bin_no = F.lit(1)
     for e in edges:
         bin_no = bin_no + F.when(F.col(value) >= e, 1).otherwise(0)
+    bin_no = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(bin_no)
     counted = with_scalars(vals, rng).select(bin_no.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("runs"))
     grid = with_scalars(df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")), rng)
     grid = grid.select(
