@@ -18,10 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runscope.functions.numeric import DEC2, exact_mean, hundredths
 from runscope.plans.report import STANDARD_SPEC, ReportSpec, group_report
-from runscope.streaming.ingest import append_batch, read_ingested, start_ingest, stored_before
+from runscope.streaming.ingest import append_batch, read_ingested, read_stored, start_ingest, stored_before
 from runscope.sources.tables import valid
 
 
+PARTIALS_SCHEMA = (
+    "cpu_type string, uses bigint, rt_sum decimal(38,0), rt_n bigint, rtt_sum decimal(38,0), rtt_n bigint,"
+    " new_sum bigint"
+)
+
+
 def cpu_partials(added: DataFrame) -> DataFrame:
     """Per CPU type: partial sums of one batch's new valid runs."""
     r = valid(added)
@@ -49,7 +55,13 @@ def update_cpu_state(added: DataFrame, batch_id: int, state: str) -> None:
 
 def cpu_report_from_state(spark: SparkSession, state: str) -> DataFrame:
     """The per-CPU-type report from the stored partial sums and host pairs."""
-    parts = spark.read.parquet(f"{state}/partials").groupBy("cpu_type").agg(
+    parts = read_stored(spark, f"{state}/partials")
+    hosts = read_stored(spark, f"{state}/hosts")
+    if parts is None:
+        parts = spark.createDataFrame([], PARTIALS_SCHEMA)
+    if hosts is None:
+        hosts = spark.createDataFrame([], "cpu_type string, vm_uptime bigint")
+    parts = parts.groupBy("cpu_type").agg(
         F.sum("uses").alias("uses"),
         F.sum("rt_sum").alias("rt_sum"),
         F.sum("rt_n").alias("rt_n"),
@@ -57,7 +69,7 @@ def cpu_report_from_state(spark: SparkSession, state: str) -> DataFrame:
         F.sum("rtt_n").alias("rtt_n"),
         F.sum("new_sum").alias("sum_new_container"),
     )
-    hosts = spark.read.parquet(f"{state}/hosts").groupBy("cpu_type").agg(F.count(F.lit(1)).alias("hosts"))
+    hosts = hosts.groupBy("cpu_type").agg(F.count(F.lit(1)).alias("hosts"))
     out = parts.join(hosts, parts.cpu_type.eqNullSafe(hosts.cpu_type), "left").drop(hosts.cpu_type)
     return out.select(
         "cpu_type",

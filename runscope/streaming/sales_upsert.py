@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runscope.operators import sales
 from runscope.sources.sales_files import lines_of_files
-from runscope.streaming.ingest import BATCH_COLUMN, append_batch, stored_before
+from runscope.streaming.ingest import BATCH_COLUMN, append_batch, read_stored, stored_before
 
 
 def merge_sales_batch(lines: DataFrame, batch_id: int, target: str, rejected: str) -> None:
@@ -54,9 +54,20 @@ def start_sales_upsert(spark: SparkSession, landing: str, work: str, *, max_file
     return writer.start()
 
 
+SALES_SCHEMA = (
+    "region string, country string, item_type string, sales_channel string, order_priority string,"
+    " order_date date, order_id bigint, ship_date date, units_sold bigint, unit_price decimal(18,2),"
+    " unit_cost decimal(18,2), total_revenue decimal(18,2), total_cost decimal(18,2), total_profit decimal(18,2),"
+    " order_processing_time int, gross_margin decimal(18,2)"
+)
+
+
 def read_sales_table(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/sales").select(*sales.OUTPUT_COLUMNS)
+    stored = read_stored(spark, f"{work}/sales")
+    return spark.createDataFrame([], SALES_SCHEMA) if stored is None else stored.select(*sales.OUTPUT_COLUMNS)
 
 
 def read_rejects_table(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.parquet(f"{work}/rejects").drop(BATCH_COLUMN)
+    stored = read_stored(spark, f"{work}/rejects")
+    empty = "file_name string, line_no bigint, reason string, line string"
+    return spark.createDataFrame([], empty) if stored is None else stored.drop(BATCH_COLUMN)
