@@ -572,3 +572,45 @@ def experiment_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored result file once, all columns, as the compacted table holds it."""
     return records(spark, folder, RECORD_COLUMNS).select(*RECORD_COLUMNS)
 
+
+
+# ---- jobs that write their results -------------------------------------------------
+
+
+def save_baseline_lists(spark: SparkSession, folder: str, out: str,
+                        experiment: str = BASELINE_EXPERIMENT) -> tuple[str, str]:
+    """Stores the baseline experiment's distinct containers and hosts, for
+    comparing later experiments with it."""
+    r = runs(spark, folder, ["experiment", "uuid", "vm_uptime"]).filter(F.col("experiment") == experiment)
+    containers, hosts = f"{out}/containers", f"{out}/hosts"
+    r.filter(F.col("uuid").isNotNull()).select("uuid").distinct().write.mode("overwrite").parquet(containers)
+    r.filter(F.col("vm_uptime").isNotNull()).select("vm_uptime").distinct().write.mode("overwrite").parquet(hosts)
+    return containers, hosts
+
+
+def save_runtime_models(spark: SparkSession, folder: str, out: str) -> str:
+    """Stores each function's fitted runtime model (intercept, coefficients,
+    feature names) with its quality figures."""
+    model = fit_runtime_model(spark, folder).withColumn(
+        "features", F.array(*[F.lit(f) for f in analysis.MODEL_FEATURES])
+    )
+    model.write.mode("overwrite").parquet(out)
+    return out
+
+
+def write_raw_by_group(spark: SparkSession, folder: str, out: str, key: str = "function_memory") -> str:
+    """One folder per key value holding its runs in arrival order."""
+    raw_by_group(spark, folder, key).write.mode("overwrite").partitionBy(key).parquet(out)
+    return out
+
+
+def compact_result_files(spark: SparkSession, src: str, out: str) -> DataFrame:
+    """Reads JSON result files under `src` with the declared run schema, writes
+    each record once into a table partitioned by experiment (a rerun replaces
+    the experiments it rewrites), and returns the unreadable files."""
+    from runscope.sinks.tables import write_runs
+    from runscope.sources.run_files import read_run_files
+
+    good, bad = read_run_files(spark, src)
+    write_runs(good.dropDuplicates(["record_id"]), out)
+    return bad

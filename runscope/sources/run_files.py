@@ -71,7 +71,11 @@ def read_run_files(spark: SparkSession, path: str, multi_line: bool = True) -> t
         .json(path)
         .withColumn("_source", F.col("_metadata.file_path"))
     )
-    bad = raw.filter(F.col(CORRUPT).isNotNull()).select(F.col("_source").alias("file"), F.col(CORRUPT).alias("text"))
+    # The record id is kept beside the raw text: Spark rejects queries that
+    # read nothing but the corrupt-record column of a JSON scan.
+    bad = raw.filter(F.col(CORRUPT).isNotNull()).select(
+        F.col("_source").alias("file"), "record_id", F.col(CORRUPT).alias("text")
+    )
     good = raw.filter(F.col(CORRUPT).isNull()).select(*RUN_COLUMNS)
     return good, bad
 
