@@ -21,13 +21,16 @@ def first_by_order(
     carry: Sequence[str],
     order: Column | None = None,
     prefix: str = "first_",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Per key: the `carry` columns of the first row in `order` (default: run
-    order), as `<prefix><column>`, plus `uses` = rows of the key."""
+    order), as `<prefix><column>`, plus `uses` = rows of the key and any
+    `extra` aggregates, all in one aggregation."""
     order = run_order() if order is None else order
     packed = F.struct(order.alias("_o"), *[F.col(c).alias(c) for c in carry])
-    agg = df.groupBy(*keys).agg(F.min(packed).alias("_first"), F.count(F.lit(1)).alias("uses"))
-    return agg.select(*keys, *[F.col(f"_first.{c}").alias(f"{prefix}{c}") for c in carry], "uses")
+    agg = df.groupBy(*keys).agg(F.min(packed).alias("_first"), F.count(F.lit(1)).alias("uses"), *extra)
+    names = [c for c in agg.columns if c not in (*keys, "_first", "uses")]
+    return agg.select(*keys, *[F.col(f"_first.{c}").alias(f"{prefix}{c}") for c in carry], "uses", *names)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

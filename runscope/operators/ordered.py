@@ -26,6 +26,22 @@ def cold_starts(runs: DataFrame, container: str = "uuid") -> DataFrame:
     return ranked.withColumn("new_container", (F.col("invocation") == 1).cast("int"))
 
 
+def first_calls(runs: DataFrame, container: str = "uuid") -> DataFrame:
+    """Per run with a container: `new_container` = 1 on the container's first
+    call. Only the first call is needed, so this is an aggregate (min of the
+    call order, reduced map-side for a busy container) joined back, with no
+    numbering of the other calls."""
+    owned = runs.filter(F.col(container).isNotNull())
+    order = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(start_order())])
+    firsts = owned.groupBy(container).agg(F.min(order).alias("_min")).select(
+        F.col(container).alias("_c"), F.col("_min._o3").alias("_first_id")
+    )
+    joined = owned.join(firsts, owned[container] == firsts["_c"])
+    return joined.withColumn("new_container", (F.col("record_id") == F.col("_first_id")).cast("int")).drop(
+        "_c", "_first_id"
+    )
+
+
 def raw_by_group(runs: DataFrame, key: str, order: Sequence[Column] | None = None) -> DataFrame:
     """Surviving runs listed under each key value with their 1-based position
     in arrival order within the value."""

@@ -104,26 +104,63 @@ def total_cpu_ticks(stat: Column | str) -> Column:
     return F.array(*[_long(F.try_element_at(w, F.lit(i + 1))) for i in range(8)])
 
 
-def _first_last(polls: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """Per run: values at the first and last poll, and the number of polls."""
-    packed = F.struct(F.col("poll_ts"), *[v.alias(k) for k, v in values.items()])
-    return polls.groupBy("record_id").agg(
-        F.min(packed).alias("_first"), F.max(packed).alias("_last"), F.count(F.lit(1)).alias("_polls")
+def poll_summary(captures: DataFrame) -> DataFrame:
+    """One row per run with what run-level reports need from its polls, in a
+    single aggregation (one shuffle): the number of distinct polls, the
+    counters of the first and last poll, and the earliest non-null cpuinfo,
+    environment (with its cgroup lines) and meminfo. Repeated polls are exact
+    copies, so they change none of these."""
+    ts = F.col("poll_ts")
+    have = set(captures.columns)
+
+    def text(c: str) -> Column:
+        return F.col(c) if c in have else F.lit(None).cast("string")
+
+    counters = F.struct(
+        total_cpu_ticks(text("stat")).alias("t"),
+        line_value(text("stat"), r"(?m)^ctxt\s+(\d+)").alias("ctxt"),
+        line_value(text("vmstat"), r"(?m)^pgfault\s+(\d+)").alias("pf"),
+        line_value(text("vmstat"), r"(?m)^pgmajfault\s+(\d+)").alias("mpf"),
     )
+    aggs = [
+        F.size(F.collect_set(ts)).alias("_polls"),
+        F.min_by(counters, ts).alias("_first"),
+        F.max_by(counters, ts).alias("_last"),
+    ]
+    if "cpuinfo" in have:
+        aggs.append(F.min_by("cpuinfo", F.when(F.col("cpuinfo").isNotNull(), ts)).alias("cpuinfo"))
+    if "env" in have:
+        env_row = F.struct(F.col("env"), text("cgroup").alias("cgroup"))
+        aggs.append(F.min_by(env_row, F.when(F.col("env").isNotNull(), ts)).alias("_env"))
+    if "meminfo" in have:
+        aggs.append(F.min_by("meminfo", F.when(F.col("meminfo").isNotNull(), ts)).alias("meminfo"))
+    return captures.groupBy("record_id").agg(*aggs)
+
+
+def counter_deltas() -> dict[str, Column]:
+    """Last poll minus first poll of each counter, over a poll summary; null
+    (and `delta_error`) when the run has one poll only."""
+    single = F.col("_polls") < 2
+
+    def delta(last: Column, first: Column, scale: int = 1) -> Column:
+        return F.when(~single, (last - first) * F.lit(scale)).cast("long")
+
+    out = {name: delta(F.col("_last.t")[i], F.col("_first.t")[i], MS_PER_TICK) for i, name in enumerate(DELTA_NAMES)}
+    out["context_switches"] = delta(F.col("_last.ctxt"), F.col("_first.ctxt"))
+    out["page_faults"] = delta(F.col("_last.pf"), F.col("_first.pf"))
+    out["major_page_faults"] = delta(F.col("_last.mpf"), F.col("_first.mpf"))
+    out["delta_error"] = single
+    return out
 
 
 def cpu_deltas(captures: DataFrame) -> DataFrame:
     """CPU time and context switches used during each run, from its first and
     last polls; `delta_error` when there is one poll only."""
-    polls = distinct_polls(captures, ["stat"])
-    fl = _first_last(polls, {"t": total_cpu_ticks("stat"), "ctxt": line_value("stat", r"(?m)^ctxt\s+(\d+)")})
-    single = F.col("_polls") < 2
-    out = {
-        name: F.when(~single, (F.col("_last.t")[i] - F.col("_first.t")[i]) * F.lit(MS_PER_TICK))
-        for i, name in enumerate(DELTA_NAMES)
-    }
-    out["context_switches"] = F.when(~single, F.col("_last.ctxt") - F.col("_first.ctxt"))
-    return fl.select("record_id", *[e.cast("long").alias(n) for n, e in out.items()], single.alias("delta_error"))
+    d = counter_deltas()
+    names = [*DELTA_NAMES, "context_switches", "delta_error"]
+    return poll_summary(captures.select("record_id", "poll_ts", "stat")).select(
+        "record_id", *[d[n].alias(n) for n in names]
+    )
 
 
 # ---- memory ----------------------------------------------------------------------
@@ -146,15 +183,10 @@ def parse_memory(captures: DataFrame) -> DataFrame:
 
 def memory_deltas(captures: DataFrame) -> DataFrame:
     """Page faults and major page faults during each run, first to last poll."""
-    polls = distinct_polls(captures, ["vmstat"])
-    v = memory_values()
-    fl = _first_last(polls, {"pf": v["page_faults"], "mpf": v["major_page_faults"]})
-    single = F.col("_polls") < 2
-    return fl.select(
-        "record_id",
-        F.when(~single, F.col("_last.pf") - F.col("_first.pf")).cast("long").alias("page_faults"),
-        F.when(~single, F.col("_last.mpf") - F.col("_first.mpf")).cast("long").alias("major_page_faults"),
-        single.alias("delta_error"),
+    d = counter_deltas()
+    names = ["page_faults", "major_page_faults", "delta_error"]
+    return poll_summary(captures.select("record_id", "poll_ts", "vmstat")).select(
+        "record_id", *[d[n].alias(n) for n in names]
     )
 
 
@@ -193,18 +225,9 @@ def cpuinfo_fields(text: Column) -> dict[str, Column]:
     }
 
 
-def first_nonnull(captures: DataFrame, column: str, carry: list[str] | None = None) -> DataFrame:
-    """Per run: `column` (and `carry`) from the earliest poll where it is set."""
-    carry = carry or []
-    have = captures.filter(F.col(column).isNotNull())
-    packed = F.struct(F.col(column).alias(column), *[F.col(c).alias(c) for c in carry])
-    g = have.groupBy("record_id").agg(F.min_by(packed, F.col("poll_ts")).alias("_p"))
-    return g.select("record_id", *[F.col(f"_p.{c}").alias(c) for c in [column, *carry]])
-
-
 def parse_cpu_info(captures: DataFrame) -> DataFrame:
     """Per run with captured cpuinfo: CPU type, model, cores, architecture, flags."""
-    first = first_nonnull(captures, "cpuinfo")
+    first = poll_summary(captures.select("record_id", "poll_ts", "cpuinfo")).filter(F.col("cpuinfo").isNotNull())
     return first.select("record_id", *[e.alias(n) for n, e in cpuinfo_fields(F.col("cpuinfo")).items()])
 
 
@@ -237,28 +260,27 @@ def platform_fields(env: Column, cgroup: Column) -> dict[str, Column]:
 def detect_platform(captures: DataFrame) -> DataFrame:
     """Per run with an environment: platform, function, memory, region,
     container and host ids."""
-    first = first_nonnull(captures, "env", ["cgroup"])
-    return first.select("record_id", *[e.alias(n) for n, e in platform_fields(F.col("env"), F.col("cgroup")).items()])
+    first = poll_summary(captures.select("record_id", "poll_ts", "env", "cgroup")).filter(F.col("_env").isNotNull())
+    fields = platform_fields(F.col("_env.env"), F.col("_env.cgroup"))
+    return first.select("record_id", *[e.alias(n) for n, e in fields.items()])
 
 
 def probe_capture_enrichment(captures: DataFrame) -> DataFrame:
-    """One row per run: platform, CPU description, CPU and memory deltas,
-    total memory at the first poll."""
-    polls = distinct_polls(captures, ["stat", "cpuinfo", "meminfo", "vmstat", "cgroup", "env"])
-    base = polls.groupBy("record_id").agg(F.count(F.lit(1)).alias("_polls"))
-    plat = detect_platform(polls).select("record_id", "platform", "function_name", "vm_id")
-    cpu = parse_cpu_info(polls).select("record_id", "cpu_type", "cpu_model", "cpu_cores", "architecture")
-    deltas = cpu_deltas(polls).select("record_id", "cpu_user_ms", "cpu_kernel_ms", "context_switches", "delta_error")
-    mem = memory_deltas(polls).select("record_id", "page_faults", "major_page_faults")
-    total = first_nonnull(polls, "meminfo").select(
-        "record_id", memory_values()["total_memory_kb"].alias("total_memory_kb")
-    )
-    out = base.join(plat, "record_id", "left").join(cpu, "record_id", "left").join(deltas, "record_id", "left")
-    out = out.join(mem, "record_id", "left").join(total, "record_id", "left")
-    return out.select(
-        "record_id", "platform", "function_name", "vm_id", "cpu_type", "cpu_model", "cpu_cores", "architecture",
-        "cpu_user_ms", "cpu_kernel_ms", "context_switches", "page_faults", "major_page_faults", "delta_error",
-        "total_memory_kb",
+    """One row per run: platform, CPU description, CPU and memory deltas and
+    total memory at the first poll, all from one aggregation of its polls."""
+    summary = poll_summary(captures)
+    plat = platform_fields(F.col("_env.env"), F.col("_env.cgroup"))
+    has_env = F.col("_env").isNotNull()
+    cpu = cpuinfo_fields(F.col("cpuinfo"))
+    has_cpu = F.col("cpuinfo").isNotNull()
+    d = counter_deltas()
+    return summary.select(
+        "record_id",
+        *[F.when(has_env, plat[n]).alias(n) for n in ("platform", "function_name", "vm_id")],
+        *[F.when(has_cpu, cpu[n]).alias(n) for n in ("cpu_type", "cpu_model", "cpu_cores", "architecture")],
+        *[d[n].alias(n) for n in ("cpu_user_ms", "cpu_kernel_ms", "context_switches", "page_faults",
+                                  "major_page_faults", "delta_error")],
+        memory_values()["total_memory_kb"].alias("total_memory_kb"),
     )
 
 

@@ -20,6 +20,7 @@ from runscope.operators.firsts import first_by_order
 from runscope.operators.grouping import value_list
 from runscope.operators.ordered import cold_starts as cold_start_sequence
 from runscope.operators.ordered import container_lifetime as lifetime
+from runscope.operators.ordered import first_calls
 from runscope.operators.ordered import raw_by_group as ranked_by_group
 from runscope.operators.overlap import concurrency_peak as peak_concurrency
 from runscope.operators.overlap import runtime_overlap
@@ -346,7 +347,7 @@ def cold_start_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """Extra latency of cold calls over warm calls per function and memory size."""
     r = runs(spark, folder, ["uuid", "start_time", "file_path", "function_name", "function_memory",
                              "runtime", "round_trip_time"])
-    seq = cold_start_sequence(r).withColumn("latency", latency())
+    seq = first_calls(r).withColumn("latency", latency())
     cold = F.col("new_container") == 1
     g = seq.groupBy("function_name", "function_memory").agg(
         F.count_if(cold).alias("cold_runs"),
