@@ -107,9 +107,10 @@ def total_cpu_ticks(stat: Column | str) -> Column:
 def poll_summary(captures: DataFrame) -> DataFrame:
     """One row per run with what run-level reports need from its polls, in a
     single aggregation (one shuffle): the number of distinct polls, the
-    counters of the first and last poll, and the earliest non-null cpuinfo,
-    environment (with its cgroup lines) and meminfo. Repeated polls are exact
-    copies, so they change none of these."""
+    counters of the first and last poll, the parsed cpuinfo, environment
+    (platform fields) and total memory of the earliest poll that has them.
+    Every text is parsed before the shuffle, so only small structs move.
+    Repeated polls are exact copies, so they change none of these."""
     ts = F.col("poll_ts")
     have = set(captures.columns)
 
@@ -128,12 +129,14 @@ def poll_summary(captures: DataFrame) -> DataFrame:
         F.max_by(counters, ts).alias("_last"),
     ]
     if "cpuinfo" in have:
-        aggs.append(F.min_by("cpuinfo", F.when(F.col("cpuinfo").isNotNull(), ts)).alias("cpuinfo"))
+        cpu = F.struct(*[e.alias(n) for n, e in cpuinfo_fields(F.col("cpuinfo")).items()])
+        aggs.append(F.min_by(cpu, F.when(F.col("cpuinfo").isNotNull(), ts)).alias("_cpu"))
     if "env" in have:
-        env_row = F.struct(F.col("env"), text("cgroup").alias("cgroup"))
-        aggs.append(F.min_by(env_row, F.when(F.col("env").isNotNull(), ts)).alias("_env"))
+        plat = F.struct(*[e.alias(n) for n, e in platform_fields(F.col("env"), text("cgroup")).items()])
+        aggs.append(F.min_by(plat, F.when(F.col("env").isNotNull(), ts)).alias("_env"))
     if "meminfo" in have:
-        aggs.append(F.min_by("meminfo", F.when(F.col("meminfo").isNotNull(), ts)).alias("meminfo"))
+        total = memory_values()["total_memory_kb"]
+        aggs.append(F.min_by(F.struct(total.alias("kb")), F.when(F.col("meminfo").isNotNull(), ts)).alias("_mem"))
     return captures.groupBy("record_id").agg(*aggs)
 
 
@@ -193,33 +196,23 @@ def memory_deltas(captures: DataFrame) -> DataFrame:
 # ---- /proc/cpuinfo -----------------------------------------------------------------
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+def _line_value(text: Column, key: str) -> Column:
+    """Value of the first 'key : value' line whose key (trimmed of spaces and
+    tabs) is `key`, trimmed; null when there is no such line."""
+    pattern = rf"(?m)^[ \t]*{key}[ \t]*:[ \t]*(.*?)[ \t]*$"
+    return F.when(text.rlike(rf"(?m)^[ \t]*{key}[ \t]*:"), F.regexp_extract(text, pattern, 1))
 
 
 def cpuinfo_fields(text: Column) -> dict[str, Column]:
     """CPU type, model, core count, architecture and feature flags of one
-    /proc/cpuinfo text."""
-    lines = F.split(text, "\n")
-    kv = F.transform(
-        lines,
-        lambda ln: F.struct(
-            _strip(F.regexp_extract(ln, r"^([^:]*):", 1)).alias("k"),
-            _strip(F.regexp_extract(ln, r"^[^:]*:(.*)$", 1)).alias("v"),
-            ln.contains(":").alias("has"),
-        ),
-    )
-
-    def first_value(key: str) -> Column:
-        hit = F.filter(kv, lambda x: x["has"] & (x["k"] == key))
-        return F.try_element_at(hit, F.lit(1))["v"]
-
-    model_name = first_value("model name")
-    flags_text = F.coalesce(first_value("flags"), first_value("Features"))
+    /proc/cpuinfo text. Lines are 'key : value'; each field is found with one
+    line-anchored regular expression over the text (no per-line arrays)."""
+    model_name = _line_value(text, "model name")
+    flags_text = F.coalesce(_line_value(text, "flags"), _line_value(text, "Features"))
     return {
         "cpu_type": model_name,
-        "cpu_model": first_value("model"),
-        "cpu_cores": F.size(F.filter(kv, lambda x: x["has"] & (x["k"] == "processor"))).cast("int"),
+        "cpu_model": _line_value(text, "model"),
+        "cpu_cores": F.regexp_count(text, F.lit(r"(?m)^[ \t]*processor[ \t]*:")).cast("int"),
         "architecture": F.when(model_name.isNotNull(), F.lit("x86")).otherwise(F.lit("arm64")),
         "flags": F.when(flags_text.isNotNull(), F.split(flags_text, " ")),
     }
@@ -227,11 +220,8 @@ def cpuinfo_fields(text: Column) -> dict[str, Column]:
 
 def parse_cpu_info(captures: DataFrame) -> DataFrame:
     """Per run with captured cpuinfo: CPU type, model, cores, architecture, flags."""
-    first = poll_summary(captures.select("record_id", "poll_ts", "cpuinfo")).filter(F.col("cpuinfo").isNotNull())
-    return first.select("record_id", *[e.alias(n) for n, e in cpuinfo_fields(F.col("cpuinfo")).items()])
-
-
-# ---- environment -----------------------------------------------------------------------
+    first = poll_summary(captures.select("record_id", "poll_ts", "cpuinfo")).filter(F.col("_cpu").isNotNull())
+    return first.select("record_id", "_cpu.*")
 
 
 def platform_fields(env: Column, cgroup: Column) -> dict[str, Column]:
@@ -261,26 +251,20 @@ def detect_platform(captures: DataFrame) -> DataFrame:
     """Per run with an environment: platform, function, memory, region,
     container and host ids."""
     first = poll_summary(captures.select("record_id", "poll_ts", "env", "cgroup")).filter(F.col("_env").isNotNull())
-    fields = platform_fields(F.col("_env.env"), F.col("_env.cgroup"))
-    return first.select("record_id", *[e.alias(n) for n, e in fields.items()])
+    return first.select("record_id", "_env.*")
 
 
 def probe_capture_enrichment(captures: DataFrame) -> DataFrame:
     """One row per run: platform, CPU description, CPU and memory deltas and
     total memory at the first poll, all from one aggregation of its polls."""
-    summary = poll_summary(captures)
-    plat = platform_fields(F.col("_env.env"), F.col("_env.cgroup"))
-    has_env = F.col("_env").isNotNull()
-    cpu = cpuinfo_fields(F.col("cpuinfo"))
-    has_cpu = F.col("cpuinfo").isNotNull()
     d = counter_deltas()
-    return summary.select(
+    return poll_summary(captures).select(
         "record_id",
-        *[F.when(has_env, plat[n]).alias(n) for n in ("platform", "function_name", "vm_id")],
-        *[F.when(has_cpu, cpu[n]).alias(n) for n in ("cpu_type", "cpu_model", "cpu_cores", "architecture")],
+        *[F.col(f"_env.{n}").alias(n) for n in ("platform", "function_name", "vm_id")],
+        *[F.col(f"_cpu.{n}").alias(n) for n in ("cpu_type", "cpu_model", "cpu_cores", "architecture")],
         *[d[n].alias(n) for n in ("cpu_user_ms", "cpu_kernel_ms", "context_switches", "page_faults",
                                   "major_page_faults", "delta_error")],
-        memory_values()["total_memory_kb"].alias("total_memory_kb"),
+        F.col("_mem.kb").alias("total_memory_kb"),
     )
 
 
