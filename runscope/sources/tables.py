@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,11 +17,18 @@ def run_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per record_id. Stored result files can be pulled twice, giving
-    identical rows; projecting first keeps the shuffle to the needed columns."""
+    identical rows; projecting first keeps the shuffle to the needed columns.
+
+    Rows of one record id are exact copies, so a plain `distinct` over the
+    projected columns is the same as keeping one row per record id, and runs
+    as a hash aggregate. Map columns cannot be grouping keys; with one of
+    those, one row per record id is kept instead (a sort-based aggregate)."""
     if columns is not None:
         cols = list(dict.fromkeys(["record_id", *columns]))
         df = df.select(*cols)
-    return df.dropDuplicates(["record_id"])
+    if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
+        return df.dropDuplicates(["record_id"])
+    return df.distinct()
 
 
 def valid(df: DataFrame) -> DataFrame:
