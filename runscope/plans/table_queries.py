@@ -8,7 +8,6 @@ Each query function takes a session and the folder holding the tables; the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from runscope.operators import report_archive, responses, sales, telemetry
 from runscope.sinks.tables import folder_size, write_runs
