@@ -19,3 +19,14 @@ def overlay(base: Column, top: Column) -> Column:
     """Union of keys; for a key in both, `top` wins."""
     kept = F.map_filter(base, lambda k, v: ~F.map_contains_key(top, k))
     return F.map_concat(kept, top)
+
+
+def fold_output(attrs: Column, output: Column, key: str = "standard_output") -> Column:
+    """A script's printed output folded into a run's attributes: a JSON object's
+    fields overlay the attributes; any other text is kept under `key`."""
+    empty = F.create_map().cast(STRING_MAP)
+    parsed = json_object_map(output)
+    layer = F.when(parsed.isNotNull(), parsed).when(output.isNotNull(), F.create_map(F.lit(key), output)).otherwise(
+        empty
+    )
+    return overlay(F.coalesce(attrs, empty), layer)

@@ -45,6 +45,7 @@ class ReportSpec:
     invalidators: Mapping[str, Any] = field(default_factory=dict)
     remove_duplicate_containers: bool = False
     overlap_filter: str | None = None
+    compat: bool = False
 
     @staticmethod
     def from_json(text: str) -> "ReportSpec":
@@ -68,6 +69,29 @@ class ReportSpec:
         )
 
 
+# Group keys made redundant by a more specific key: when any run carries the
+# second column, the first is dropped from the groups (and, for the first two,
+# from the value lists).
+SUPERSEDED_BY = {"vm_uptime": "vm_id", "uuid": "container_id", "z_tenancy": "z_tenancy_per_iteration"}
+
+
+def resolve_groups(spec: ReportSpec, runs: DataFrame) -> ReportSpec:
+    """The spec with group keys that the runs lack removed (they give no
+    section) and superseded keys removed. Which columns carry any value is
+    found with one aggregate; only that one row reaches the driver."""
+    wanted = [c for c in {*spec.output_groups, *SUPERSEDED_BY.values()} if c in runs.columns]
+    present = runs.agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in wanted]).first() if wanted else None
+    has = {c for c in wanted if present is not None and present[c]}
+    groups = [g for g in spec.output_groups if g in runs.columns or g in DERIVED]
+    lists = dict(spec.show_as_list)
+    for old, new in SUPERSEDED_BY.items():
+        if new in has and old in groups:
+            groups.remove(old)
+            if old in ("vm_uptime", "uuid"):
+                lists.pop(old, None)
+    return replace(spec, output_groups=tuple(groups), show_as_list=lists)
+
+
 # The standard report: groups by CPU type, memory size, platform and all runs,
 # overlap within a function, nothing purged.
 STANDARD_SPEC = ReportSpec(
@@ -113,7 +137,8 @@ def group_report(records: DataFrame, spec: ReportSpec) -> DataFrame:
     r = prepare_runs(records, spec, needed_columns(replace(spec, output_raw_of_group=()), records.columns))
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = purge(flagged)
-    return group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list)
+    return group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list,
+                          compat=spec.compat)
 
 
 def raw_section(runs: DataFrame, spec: ReportSpec, key: str | None = None) -> DataFrame:
@@ -126,12 +151,15 @@ def raw_section(runs: DataFrame, spec: ReportSpec, key: str | None = None) -> Da
 
 
 def report_tables(records: DataFrame, spec: ReportSpec) -> dict[str, DataFrame]:
-    """All sections of a report as DataFrames, keyed by section name."""
+    """All sections of a report as DataFrames, keyed by section name. Group
+    keys the runs lack or that a more specific key supersedes give no section."""
     r = prepare_runs(records, spec)
+    spec = resolve_groups(spec, r)
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = purge(flagged)
     out: dict[str, DataFrame] = {"raw": raw_section(r, spec)}
-    groups = group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list)
+    groups = group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list,
+                            compat=spec.compat)
     for g in spec.output_groups:
         hidden = set(spec.ignore_from_groups) | set(spec.ignore_by_group.get(g, ()))
         section = groups.filter(F.col("group_column") == g).drop("group_column")
@@ -174,12 +202,16 @@ def run_report_job(spark: SparkSession, run_folder: str, spec: ReportSpec | str,
     return write_report(read_runs(spark, run_folder, fmt), spec, out_dir)
 
 
+def sanitize(c: F.Column) -> F.Column:
+    """A value as report text: ',' becomes ';', tab and newline are escaped,
+    null prints as NONE."""
+    text = F.coalesce(c.cast("string"), F.lit("NONE"))
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(text, ",", ";"), "\t", "\\\\t"), "\n", "\\\\n")
+
+
 def _csv_line(cols: Sequence[str]) -> F.Column:
-    """Cells joined by ',' with ',' inside a value turned into ';' and nulls as NONE."""
-    return F.concat_ws(
-        ",",
-        *[F.regexp_replace(F.coalesce(F.col(c).cast("string"), F.lit("NONE")), ",", ";") for c in cols],
-    )
+    """Sanitized cells joined by ','."""
+    return F.concat_ws(",", *[sanitize(F.col(c)) for c in cols])
 
 
 def _sort_text(c: F.Column, numeric: bool) -> F.Column:

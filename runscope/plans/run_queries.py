@@ -17,7 +17,7 @@ from runscope.functions.labels import all_runs, cpu_label, endpoint_label, host_
 from runscope.functions.numeric import DEC2, avg_exact, is_number_text, latency
 from runscope.operators import analysis, infrastructure as infra
 from runscope.operators.firsts import first_by_order
-from runscope.operators.grouping import value_list
+from runscope.operators.grouping import MISSING_SENTINEL, value_list
 from runscope.operators.ordered import cold_starts as cold_start_sequence
 from runscope.operators.ordered import container_lifetime as lifetime
 from runscope.operators.ordered import first_calls
@@ -88,8 +88,9 @@ def merge_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return r.select("record_id", overlay(layer1, layer2).alias("merged"))
 
 
-def align_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record with one column per metric key found in any record.
+def align_schema(spark: SparkSession, folder: str, compat: bool = False) -> DataFrame:
+    """Every record with one column per metric key found in any record; a key
+    a record lacks is null (or, with `compat`, the older reports' sentinel).
 
     The key list is schema: it is found with a distributed distinct and only
     the distinct keys reach the driver. Keys that differ only in case (Spark
@@ -102,7 +103,10 @@ def align_schema(spark: SparkSession, folder: str) -> DataFrame:
         n = seen.get(k.lower(), 0)
         seen[k.lower()] = n + 1
         name = k if n == 0 else f"{k}_{n + 1}"
-        cols.append(F.col("metrics").getItem(k).alias(name))
+        value = F.col("metrics").getItem(k)
+        if compat:
+            value = F.coalesce(value, F.lit(str(MISSING_SENTINEL)))
+        cols.append(value.alias(name))
     return r.select("record_id", *cols)
 
 

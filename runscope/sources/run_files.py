@@ -57,11 +57,9 @@ RUN_COLUMNS = [f.name for f in RUN_SCHEMA.fields]
 CORRUPT = "_corrupt_record"
 
 
-def read_run_files(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(runs, unreadable files) from JSON result files under `path` (any
-    Hadoop URI). Files that do not parse are listed apart, never fatal."""
+def _read_json(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     schema = StructType(RUN_SCHEMA.fields + [StructField(CORRUPT, StringType())])
-    raw = (
+    return (
         spark.read.schema(schema)
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
@@ -71,17 +69,42 @@ def read_run_files(spark: SparkSession, path: str, multi_line: bool = True) -> t
         .json(path)
         .withColumn("_source", F.col("_metadata.file_path"))
     )
+
+
+def _split_readable(raw: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     # The record id is kept beside the raw text: Spark rejects queries that
     # read nothing but the corrupt-record column of a JSON scan.
     bad = raw.filter(F.col(CORRUPT).isNotNull()).select(
         F.col("_source").alias("file"), "record_id", F.col(CORRUPT).alias("text")
     )
-    good = raw.filter(F.col(CORRUPT).isNull()).select(*RUN_COLUMNS)
+    good = raw.filter(F.col(CORRUPT).isNull()).select(*columns)
     return good, bad
 
 
+def read_run_files(spark: SparkSession, path: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(runs, unreadable files) from JSON result files under `path` (any
+    Hadoop URI). Files that do not parse are listed apart, never fatal."""
+    return _split_readable(_read_json(spark, path, multi_line), RUN_COLUMNS)
+
+
+def read_experiments(spark: SparkSession, root: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+    """(runs, unreadable files) of every experiment folder under `root`: each
+    run's `experiment` is the name of the folder holding its file, with '-'
+    turned into '_'. One scan of the whole tree, not one job per folder."""
+    raw = _read_json(spark, root, multi_line)
+    folder = F.element_at(F.split(F.col("_source"), "/"), -2)
+    raw = raw.withColumn("experiment", F.regexp_replace(folder, "-", "_"))
+    return _split_readable(raw, RUN_COLUMNS)
+
+
 def read_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Run records from a compacted table (parquet) or JSON result files."""
     if fmt == "json":
         return read_run_files(spark, path)[0]
     return spark.read.parquet(path)
+
+
+def load_experiment(runs: DataFrame, experiment: str, tags: dict[str, str]) -> DataFrame:
+    """One experiment's records stamped with constant tags; a tag overwrites a
+    field of the same name."""
+    return runs.filter(F.col("experiment") == experiment).withColumns({k: F.lit(v) for k, v in tags.items()})

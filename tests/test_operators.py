@@ -228,3 +228,34 @@ def test_linear_model_recovers_plane(spark):
     # The third feature is collinear with the first; fitted values are still exact.
     assert q.mape == pytest.approx(0.0, abs=1e-8)
     assert q.cost_error == pytest.approx(0.0, abs=1e-12)
+
+
+def test_group_resolution_and_compat(spark):
+    from runscope.operators.grouping import group_sections
+    from runscope.plans.report import ReportSpec, resolve_groups
+
+    runs = spark.createDataFrame(
+        [(1, "a", 5, "vm1", 10.0), (2, "a", 5, None, None), (3, "b", None, None, 20.0)],
+        "record_id long, cpu_type string, vm_uptime long, vm_id string, runtime double",
+    )
+    spec = ReportSpec(output_groups=("cpu_type", "vm_uptime", "missing", "z_all"),
+                      show_as_list={"vm_uptime": "vm_uptime_list"})
+    resolved = resolve_groups(spec, runs)
+    assert resolved.output_groups == ("cpu_type", "z_all") and resolved.show_as_list == {}
+    plain = {r.group_value: r.avg_runtime for r in group_sections(runs, ["cpu_type"], ["runtime"]).collect()}
+    old = {r.group_value: r.avg_runtime for r in group_sections(runs, ["cpu_type"], ["runtime"], compat=True).collect()}
+    assert plain == {"a": D("10.00"), "b": D("20.00")}
+    assert old["a"] == D("-499999999994.50") and old["b"] == D("20.00")
+
+
+def test_union_iterations_and_fold_output(spark):
+    from runscope.functions.json_maps import fold_output
+    from runscope.operators.combine import combine_iterations
+
+    it = [spark.createDataFrame([(i, "vm")], "record_id long, vm_id string") for i in range(3)]
+    out = combine_iterations([it[0], None, it[2]], warmup=1)
+    assert rows(out, "record_id", "iteration", "vm_iteration") == [(2, 2, "vm[2]")]
+    df = spark.createDataFrame([({"a": "1"}, '{"a": 2, "b": "x"}'), (None, "plain text"), ({"a": "1"}, None)],
+                               "attrs map<string,string>, out string")
+    got = [r.m for r in df.select(fold_output(F.col("attrs"), F.col("out")).alias("m")).collect()]
+    assert got == [{"a": "2", "b": "x"}, {"standard_output": "plain text"}, {"a": "1"}]
