@@ -35,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
     return root.rstrip("/")

@@ -48,6 +48,7 @@ def update_cpu_state(added: DataFrame, batch_id: int, state: str) -> None:
     pairs = valid(added).filter(F.col("vm_uptime").isNotNull()).select("cpu_type", "vm_uptime").distinct()
     seen = stored_before(spark, f"{state}/hosts", batch_id, ["cpu_type", "vm_uptime"])
     if seen is not None:
+        # One row per (CPU type, host) ever seen: small, and null-safe on the type.
         pairs = pairs.join(seen, [pairs.cpu_type.eqNullSafe(seen.cpu_type), pairs.vm_uptime == seen.vm_uptime],
                            "left_anti")
     append_batch(pairs, f"{state}/hosts", batch_id, [])
@@ -82,7 +83,7 @@ def cpu_report_from_state(spark: SparkSession, state: str) -> DataFrame:
 
 
 def start_group_report(spark: SparkSession, landing: str, work: str, *, fmt: str = "parquet",
-                       max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+                       max_files: int | None = 1000, available_now: bool = True) -> StreamingQuery:
     """Ingests landing results into `work/runs` and keeps `work/report`
     (per CPU type) current after each batch."""
     state, report = f"{work}/state", f"{work}/report"
@@ -96,7 +97,7 @@ def start_group_report(spark: SparkSession, landing: str, work: str, *, fmt: str
 
 
 def start_run_report(spark: SparkSession, landing: str, work: str, spec: ReportSpec = STANDARD_SPEC, *,
-                     fmt: str = "parquet", max_files: int | None = None,
+                     fmt: str = "parquet", max_files: int | None = 1000,
                      available_now: bool = True) -> StreamingQuery:
     """Ingests landing results and rewrites the full run report (overlap
     included) over all stored runs after each batch."""

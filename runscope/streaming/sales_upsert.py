@@ -16,26 +16,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from runscope.operators import sales
 from runscope.sources.sales_files import lines_of_files
-from runscope.streaming.ingest import BATCH_COLUMN, append_batch, read_stored, stored_before
+from runscope.streaming.ingest import BATCH_COLUMN, append_batch, read_stored, stored_before, unseen
 
 
 def merge_sales_batch(lines: DataFrame, batch_id: int, target: str, rejected: str) -> None:
     """Parses one batch of (file_name, line_no, line) rows and merges it."""
     spark = lines.sparkSession
-    parsed = sales.parse_lines(lines)
-    fresh = sales.derive(sales.first_per_order(parsed))
-    seen = stored_before(spark, target, batch_id, ["order_id"])
-    if seen is not None:
-        fresh = fresh.join(seen, "order_id", "left_anti")
-    append_batch(fresh.select(*sales.OUTPUT_COLUMNS, "file_name", "line_no"), target, batch_id, [])
-    bad = sales.rejects(parsed)
-    seen_bad = stored_before(spark, rejected, batch_id, ["file_name", "line_no"])
-    if seen_bad is not None:
-        bad = bad.join(seen_bad, ["file_name", "line_no"], "left_anti")
-    append_batch(bad, rejected, batch_id, [])
-
-
-def start_sales_upsert(spark: SparkSession, landing: str, work: str, *, max_files: int | None = None,
+    parsed = sales.parse_lines(lines).persist()
+    try:
+        fresh = sales.derive(sales.first_per_order(parsed))
+        fresh = unseen(fresh, stored_before(spark, target, batch_id, ["order_id"]), ["order_id"])
+        append_batch(fresh.select(*sales.OUTPUT_COLUMNS, "file_name", "line_no"), target, batch_id, [])
+        key = ["file_name", "line_no"]
+        bad = unseen(sales.rejects(parsed), stored_before(spark, rejected, batch_id, key), key)
+        append_batch(bad, rejected, batch_id, [])
+    finally:
+        parsed.unpersist()
+
+
+def start_sales_upsert(spark: SparkSession, landing: str, work: str, *, max_files: int | None = 100,
                        available_now: bool = True, name_from: str | None = None) -> StreamingQuery:
     """Streams CSV files under `landing` into `work/sales` and `work/rejects`.
     `name_from` strips a path prefix so stored file names are relative."""
