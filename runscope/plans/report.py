@@ -163,7 +163,7 @@ def report_tables(records: DataFrame, spec: ReportSpec) -> dict[str, DataFrame]:
     for g in spec.output_groups:
         hidden = set(spec.ignore_from_groups) | set(spec.ignore_by_group.get(g, ()))
         section = groups.filter(F.col("group_column") == g).drop("group_column")
-        section = section.select(*[c for c in section.columns if c not in hidden]).orderBy("group_value")
+        section = section.select(*[c for c in section.columns if c not in hidden]).orderBy(sort_text(F.col("group_value")))
         out[f"group_{g}"] = section
     for g in spec.output_raw_of_group:
         out[f"raw_{g}"] = raw_section(kept, spec, g)
@@ -214,12 +214,20 @@ def _csv_line(cols: Sequence[str]) -> F.Column:
     return F.concat_ws(",", *[sanitize(F.col(c)) for c in cols])
 
 
-def _sort_text(c: F.Column, numeric: bool) -> F.Column:
-    """Text that sorts like the value: numbers are offset and zero-padded."""
-    if not numeric:
-        return F.coalesce(c.cast("string"), F.lit(""))
-    shifted = (c.cast("decimal(38,6)") + F.lit(10**18)).cast("decimal(38,6)")
-    return F.coalesce(F.lpad(shifted.cast("string"), 40, "0"), F.lit(""))
+_PLAIN_NUMBER = r"^-?[0-9]{1,18}([.][0-9]{1,6})?$"
+
+
+def sort_text(c: F.Column) -> F.Column:
+    """Text whose order is the natural order of the value: numbers (also
+    numbers written as text) first and by value, then other text, nulls first."""
+    text = c.cast("string")
+    shifted = (text.try_cast("decimal(38,6)") + F.lit(10**18)).cast("decimal(38,6)")
+    number = F.lpad(shifted.cast("string"), 40, "0")
+    return (
+        F.when(text.isNull(), F.lit(""))
+        .when(text.rlike(_PLAIN_NUMBER), F.concat(F.lit("0"), number))
+        .otherwise(F.concat(F.lit("1"), text))
+    )
 
 
 def report_document(records: DataFrame, spec: ReportSpec, title: str = "Run report") -> DataFrame:
@@ -235,12 +243,10 @@ def report_document(records: DataFrame, spec: ReportSpec, title: str = "Run repo
     for s_no, (name, df) in enumerate(tables.items(), start=1):
         cols = df.columns
         head = spark.createDataFrame([(s_no, 0, "", f"{name}:"), (s_no, 1, "", ",".join(cols))], schema)
-        first = df.schema[cols[0]].dataType.typeName() if cols else "string"
-        numeric = first in ("integer", "long", "short", "byte", "double", "float", "decimal")
         body = df.select(
             F.lit(s_no).alias("section_no"),
             F.lit(2).alias("part"),
-            F.concat(_sort_text(F.col(cols[0]), numeric), F.lit("\u0000"), _csv_line(cols)).alias("sort_key"),
+            F.concat(sort_text(F.col(cols[0])), F.lit("\u0000"), _csv_line(cols)).alias("sort_key"),
             _csv_line(cols).alias("line"),
         )
         out = out.unionByName(head).unionByName(body)

@@ -13,6 +13,7 @@ def read_reports(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFra
         spark.read.option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
-        .text(path)
+        .format("text")
+        .load(path)
         .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("content"))
     )

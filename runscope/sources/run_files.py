@@ -72,9 +72,11 @@ def _read_json(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
 
 
 def _split_readable(raw: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    # The record id is kept beside the raw text: Spark rejects queries that
-    # read nothing but the corrupt-record column of a JSON scan.
-    bad = raw.filter(F.col(CORRUPT).isNotNull()).select(
+    # Spark rejects scans of JSON files that need nothing but the corrupt-record
+    # column (even a count of the unreadable files would be one), so the
+    # filter also reads the record id, in a test that is always true.
+    reads_a_field = F.col("record_id").isNull() | F.col("record_id").isNotNull()
+    bad = raw.filter(F.col(CORRUPT).isNotNull() & reads_a_field).select(
         F.col("_source").alias("file"), "record_id", F.col(CORRUPT).alias("text")
     )
     good = raw.filter(F.col(CORRUPT).isNull()).select(*columns)

@@ -19,11 +19,14 @@ def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every CSV file under `path`, numbered within their file.
 
     Each file is read whole into one row, as the line numbers require; files
-    are spread over tasks, so many files load in parallel."""
+    are spread over tasks, so many files load in parallel. (The `wholetext`
+    option is given to the generic loader: `DataFrameReader.text` would reset
+    it to its own default.)"""
     files = (
         spark.read.option("wholetext", True)
         .option("recursiveFileLookup", True)
-        .text(path)
+        .format("text")
+        .load(path)
         .withColumn("file_name", F.col("_metadata.file_path"))
     )
     return lines_of_files(files)

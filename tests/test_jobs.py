@@ -57,8 +57,13 @@ def test_sales_job_writes_one_csv_per_input(spark, sf001):
     assert location == dst and size > 0
     written = open(os.path.join(dst, "upload-et.csv")).read().splitlines()
     assert written[0].endswith("Order Processing Time,Gross Margin")
-    expected = tq.sales_etl(spark, sf001).count()
-    assert 0 < len(written) - 1 <= expected
+    one_file = spark.createDataFrame([(r.file_name, r.line_no, r.line) for r in texts],
+                                     "file_name string, line_no long, line string")
+    from runscope.operators import sales as sales_ops
+
+    want, _ = sales_ops.transform(one_file)
+    assert sorted(written[1:]) == sorted(r.line for r in sales_ops.csv_lines(want).collect()
+                                         if r.line != written[0])
 
 
 def test_compaction_of_result_files(spark, sf001):
@@ -90,3 +95,43 @@ def test_models_and_baseline_lists(spark, sf001):
     assert m.count() > 0 and len(m.first().coefficients) == len(m.first().features)
     raw = rq.write_raw_by_group(spark, sf001, os.path.join(base, "raw"))
     assert any(d.startswith("function_memory=") for d in os.listdir(raw))
+
+
+def test_experiment_folders_and_report_archive(spark, sf001):
+    from runscope.operators.report_archive import split_reports
+    from runscope.sources.report_files import read_reports
+    from runscope.sources.run_files import read_experiments
+
+    root = _tmp()
+    sample = rq.experiment_compaction(spark, sf001).limit(6).collect()
+    for i, r in enumerate(sample):
+        d = os.path.join(root, "exp-a" if i % 2 else "exp-b")
+        os.makedirs(d, exist_ok=True)
+        row = r.asDict(recursive=True)
+        row["landed_at"] = None
+        with open(os.path.join(d, f"run_{i}.json"), "w") as f:
+            json.dump(row, f)
+    runs, bad = read_experiments(spark, root)
+    assert sorted({r.experiment for r in runs.collect()}) == ["exp_a", "exp_b"] and bad.count() == 0
+
+    docs = _tmp()
+    with open(os.path.join(docs, "report-1.csv"), "w") as f:
+        f.write("Title\n\ncpuType:\ncpuType,uses\nX,3\n")
+    cells = split_reports(read_reports(spark, docs)).collect()
+    assert [(c.section, c.column_name, c.value) for c in cells] == [("cpuType", "cpuType", "X"),
+                                                                    ("cpuType", "uses", "3")]
+
+
+def test_report_document_written_in_order(spark, sf001):
+    from runscope.plans.report import report_document, write_document
+
+    doc = report_document(spark.read.parquet(os.path.join(sf001, "run_records.parquet")), STANDARD_SPEC)
+    path = write_document(doc, os.path.join(_tmp(), "doc"))
+    parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
+    lines = [line for p in parts for line in open(os.path.join(path, p)).read().splitlines()]
+    assert lines[0] == "Run report"
+    assert "group_z_all:" in lines and "footer:" in lines
+    head = lines.index("group_function_memory:")
+    end = next(i for i in range(head + 1, len(lines)) if lines[i].endswith(":") and "," not in lines[i])
+    values = [int(line.split(",")[0]) for line in lines[head + 2:end] if line[0].isdigit()]
+    assert len(values) > 1 and values == sorted(values)
