@@ -17,8 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runscope.functions.numeric import DEC2, exact_mean, hundredths
-from runscope.plans.report import STANDARD_SPEC, ReportSpec, group_report
-from runscope.streaming.ingest import append_batch, read_ingested, read_stored, start_ingest, stored_before
+from runscope.operators.purge import purge, purge_flags
+from runscope.plans.report import STANDARD_SPEC, ReportSpec, prepare_runs
+from runscope.streaming.ingest import (
+    BROADCAST_KEYS_LIMIT,
+    append_batch,
+    read_ingested,
+    read_stored,
+    start_ingest,
+    stored_before,
+)
 from runscope.sources.tables import valid
 
 
@@ -96,17 +104,90 @@ def start_group_report(spark: SparkSession, landing: str, work: str, *, fmt: str
                         available_now=available_now, after_batch=after)
 
 
+def overlap_key(spec: ReportSpec) -> F.Column:
+    """The overlap key as partition text; null keys share one partition, and
+    without an overlap filter all runs share one key."""
+    return F.col(spec.overlap_filter).cast("string") if spec.overlap_filter else F.lit("all")
+
+
+def report_partials(runs: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Per (overlap key value, group column, group value): partial sums of the
+    report's aggregates over valid runs, from which the report is a plain sum."""
+    r = prepare_runs(runs, spec)
+    flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
+    kept = purge(flagged).withColumn("_key", overlap_key(spec))
+    tagged = kept.select(
+        "_key",
+        F.explode(F.array(*[
+            F.struct(F.lit(g).alias("group_column"), F.col(g).cast("string").alias("group_value"))
+            for g in spec.output_groups
+        ])).alias("_g"),
+        *[F.col(c) for c in dict.fromkeys([*spec.averages, *spec.show_as_sum, *spec.show_as_list])],
+    ).select("_key", "_g.*", *[c for c in dict.fromkeys([*spec.averages, *spec.show_as_sum, *spec.show_as_list])])
+    aggs = [F.count(F.lit(1)).alias("uses")]
+    for c in spec.averages:
+        aggs += [F.sum(hundredths(c)).alias(f"s_{c}"), F.count(hundredths(c)).alias(f"n_{c}")]
+    aggs += [F.sum(c).cast("long").alias(f"sum_{c}") for c in spec.show_as_sum]
+    aggs += [F.collect_set(c).alias(f"set_{c}") for c in spec.show_as_list]
+    partials = tagged.groupBy("_key", "group_column", "group_value").agg(*aggs)
+    # One marker row per key present, so that rewriting a key's partition
+    # also clears it when none of its runs survives the purge.
+    markers = r.select(overlap_key(spec).alias("_key")).distinct()
+    return partials.unionByName(markers, allowMissingColumns=True)
+
+
+def report_from_partials(partials: DataFrame, spec: ReportSpec) -> DataFrame:
+    """The group report as sums over the per-key partials."""
+    aggs = [F.sum("uses").cast("long").alias("uses")]
+    for c in spec.averages:
+        aggs += [F.sum(f"s_{c}").alias(f"s_{c}"), F.sum(f"n_{c}").alias(f"n_{c}")]
+    aggs += [F.sum(f"sum_{c}").cast("long").alias(f"sum_{c}") for c in spec.show_as_sum]
+    aggs += [F.array_distinct(F.flatten(F.collect_list(f"set_{c}"))).alias(f"set_{c}") for c in spec.show_as_list]
+    g = partials.filter(F.col("group_column").isNotNull()).groupBy("group_column", "group_value").agg(*aggs)
+    return g.select(
+        "group_column",
+        "group_value",
+        "uses",
+        *[exact_mean(F.col(f"s_{c}"), F.col(f"n_{c}")).cast(DEC2).alias(f"avg_{c}") for c in spec.averages],
+        *[f"sum_{c}" for c in spec.show_as_sum],
+        *[
+            F.array_join(F.transform(F.sort_array(F.col(f"set_{c}")), lambda x: x.cast("string")), "; ").alias(name)
+            for c, name in spec.show_as_list.items()
+        ],
+    )
+
+
 def start_run_report(spark: SparkSession, landing: str, work: str, spec: ReportSpec = STANDARD_SPEC, *,
                      fmt: str = "parquet", max_files: int | None = 1000,
                      available_now: bool = True) -> StreamingQuery:
-    """Ingests landing results and rewrites the full run report (overlap
-    included) over all stored runs after each batch."""
-    runs_table, report = f"{work}/runs", f"{work}/report"
+    """Ingests landing results and keeps the full run report (overlap
+    included) current.
+
+    Overlap only involves runs with the same overlap key (the function), so a
+    batch changes the results of the keys its new runs carry and no others.
+    After each batch those keys' runs are read back, their overlap and group
+    partials recomputed and written over their partitions of the partials
+    table; the report is then a small sum over all partials. The work per
+    batch grows with the runs of the keys it touches, not with the table."""
+    runs_table, partials, report = f"{work}/runs", f"{work}/partials", f"{work}/report"
 
     def after(added: DataFrame, batch_id: int) -> None:
         spark_ = added.sparkSession
-        group_report(read_ingested(spark_, runs_table), spec).write.mode("overwrite").parquet(report)
+        touched = valid(added).select(overlap_key(spec).alias("_key")).distinct()
+        stored = read_ingested(spark_, runs_table).withColumn("_key", overlap_key(spec))
+        small = touched.count() <= BROADCAST_KEYS_LIMIT
+        side = (F.broadcast(touched) if small else touched).withColumnRenamed("_key", "_touched")
+        affected = stored.join(side, stored["_key"].eqNullSafe(side["_touched"]), "left_semi").drop("_key")
+        (
+            report_partials(affected, spec)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_key")
+            .parquet(partials)
+        )
+        stored_partials = read_stored(spark_, partials)
+        if stored_partials is not None:
+            report_from_partials(stored_partials, spec).write.mode("overwrite").parquet(report)
 
     return start_ingest(spark, landing, runs_table, f"{work}/checkpoint", fmt=fmt, max_files=max_files,
                         available_now=available_now, after_batch=after)
-
