@@ -15,6 +15,7 @@ from runscope.functions.dialects import normalized_metrics
 from runscope.functions.json_maps import json_object_map, overlay
 from runscope.functions.labels import all_runs, cpu_label, endpoint_label, host_tag
 from runscope.functions.numeric import DEC2, avg_exact, is_number_text, latency
+from runscope.functions.numeric import exact as exact_value
 from runscope.operators import analysis, infrastructure as infra
 from runscope.operators.firsts import first_by_order
 from runscope.operators.grouping import MISSING_SENTINEL, value_list
@@ -619,3 +620,45 @@ def compact_result_files(spark: SparkSession, src: str, out: str) -> DataFrame:
     good, bad = read_run_files(spark, src)
     write_runs(good.dropDuplicates(["record_id"]), out)
     return bad
+
+
+# ---- further reports ------------------------------------------------------------------
+
+
+def runtime_overlap_by_function_memory(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, the share of its time that other runs of the same function and
+    memory size ran alongside it: concurrency within one configuration, the
+    overlap filter a memory sweep report uses."""
+    r = runs(spark, folder, ["function_name", "function_memory", "start_time", "end_time"])
+    return runtime_overlap(r, ["function_name", "function_memory"]).select(
+        "record_id", "function_name", "function_memory", "runtime_overlap"
+    )
+
+
+def cost_by_experiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed cost of each experiment at each run's own memory size (runs
+    without a memory size add 0), next to the cost at the default size, with
+    the exact total runtime; both costs rounded half to even to 4 places."""
+    r = runs(spark, folder, ["experiment", "function_memory", "runtime"])
+    return r.groupBy("experiment").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.coalesce(F.sum(exact_value("runtime")), F.lit(0)).cast("decimal(38,2)").alias("total_runtime_ms"),
+        infra.rounded_cost(F.sum(infra.cost_units("runtime", F.col("function_memory")))).alias("cost"),
+        infra.rounded_cost(F.sum(infra.cost_units("runtime"))).alias("cost_at_default_memory"),
+    )
+
+
+def cold_start_flag_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per function and memory size: how often the probe's own new-container
+    flag agrees with the first call recomputed from the container's calls
+    (a probe that lost its marker file reports a warm container as new)."""
+    r = runs(spark, folder, ["uuid", "start_time", "file_path", "function_name", "function_memory", "new_container"])
+    calls = first_calls(r.withColumnRenamed("new_container", "reported"))
+    agree = F.coalesce(F.col("reported") == F.col("new_container"), F.lit(False))
+    return calls.groupBy("function_name", "function_memory").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("new_container") == 1).alias("cold_runs"),
+        F.count_if(F.col("reported") == 1).alias("reported_cold_runs"),
+        F.count_if(agree).alias("agreeing_runs"),
+        (F.count_if(agree) / F.count(F.lit(1))).alias("agreement"),
+    )

@@ -513,3 +513,41 @@ SELECT b.experiment AS base, x.experiment AS current,
   (SELECT count(*) FROM h WHERE h.experiment = x.experiment AND h.vm_uptime IN
     (SELECT vm_uptime FROM h h2 WHERE h2.experiment = b.experiment)) AS recycled_hosts
 FROM e b, e x WHERE b.experiment <> x.experiment"""
+
+RUNTIME_OVERLAP_BY_FUNCTION_MEMORY_SQL = f"""WITH {_RUNS},
+good AS (
+  SELECT record_id, function_name, function_memory, start_time AS s, end_time AS e FROM runs
+  WHERE start_time IS NOT NULL AND end_time IS NOT NULL AND end_time > start_time
+),
+shared AS (
+  SELECT a.record_id, sum(least(a.e, b.e) - greatest(a.s, b.s)) AS t, any_value(a.e - a.s) AS len
+  FROM good a JOIN good b ON a.function_name IS NOT DISTINCT FROM b.function_name
+    AND a.function_memory IS NOT DISTINCT FROM b.function_memory
+    AND b.s < a.e AND b.e > a.s AND a.record_id <> b.record_id
+  GROUP BY a.record_id
+)
+SELECT r.record_id, r.function_name, r.function_memory,
+  CAST(coalesce({_half_even('CAST(t AS HUGEINT) * 100', 'len')}, 0) AS DECIMAL(38,2)) AS runtime_overlap
+FROM runs r LEFT JOIN shared USING (record_id)"""
+
+COST_BY_EXPERIMENT_SQL = f"""WITH {_RUNS}
+SELECT experiment, count(*) AS runs,
+  CAST(coalesce(sum({_cents('runtime')}), 0) * 0.01 AS DECIMAL(38,2)) AS total_runtime_ms,
+  CAST({_half_even(f'coalesce(sum({_cents("runtime")} * CAST(function_memory AS HUGEINT) * 1667), 0)',
+                   '1000000000000', 4)} AS DECIMAL(38,4)) AS cost,
+  CAST({_half_even(f'coalesce(sum({_cents("runtime")} * 3008 * 1667), 0)', '1000000000000', 4)}
+    AS DECIMAL(38,4)) AS cost_at_default_memory
+FROM runs GROUP BY experiment"""
+
+COLD_START_FLAG_AGREEMENT_SQL = f"""WITH {_RUNS},
+c AS (
+  SELECT function_name, function_memory, new_container AS reported,
+    CAST(row_number() OVER (PARTITION BY uuid ORDER BY start_time IS NULL, start_time, file_path, record_id) = 1
+      AS INT) AS cold
+  FROM runs WHERE uuid IS NOT NULL
+)
+SELECT function_name, function_memory, count(*) AS runs, count(*) FILTER (WHERE cold = 1) AS cold_runs,
+  count(*) FILTER (WHERE reported = 1) AS reported_cold_runs,
+  count(*) FILTER (WHERE coalesce(reported = cold, false)) AS agreeing_runs,
+  count(*) FILTER (WHERE coalesce(reported = cold, false)) / count(*) AS agreement
+FROM c GROUP BY function_name, function_memory"""

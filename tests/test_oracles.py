@@ -68,6 +68,11 @@ CASES = {
     "detect_platform": (tq.detect_platform, tsql.DETECT_PLATFORM_SQL, ["record_id"]),
     "report_archive_split": (tq.report_archive_split, tsql.REPORT_ARCHIVE_SPLIT_SQL,
                              ["file_name", "section", "row_no", "column_name"]),
+    "runtime_overlap_by_function_memory": (rq.runtime_overlap_by_function_memory,
+                                           rsql.RUNTIME_OVERLAP_BY_FUNCTION_MEMORY_SQL, ["record_id"]),
+    "cost_by_experiment": (rq.cost_by_experiment, rsql.COST_BY_EXPERIMENT_SQL, ["experiment"]),
+    "cold_start_flag_agreement": (rq.cold_start_flag_agreement, rsql.COLD_START_FLAG_AGREEMENT_SQL,
+                                  ["function_name", "function_memory"]),
 }
 
 
