@@ -36,6 +36,24 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Inputs whose estimated size is below this are aggregated with one plain
+# window per group: a group then holds at most this much data, so no slicing,
+# sampling or copy is needed. Larger inputs take the sliced path.
+SMALL_INPUT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's estimate of the DataFrame's size (file sizes scaled by the
+    projected columns); an upper bound for filtered scans."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _per_group(df, group_by, order_by, aggs, exclusive):
+    w = Window.partitionBy(*[F.col(c) for c in group_by]).orderBy(*order_by)
+    frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+    return df.withColumns({n: (F.sum if k == "sum" else F.max)(e).over(frame) for n, (k, e) in aggs.items()})
+
+
 def _slices(df: DataFrame, slices: int | None) -> int:
     if slices:
         return slices
@@ -55,7 +73,10 @@ def running_aggregates(
     'sum' or 'max', aggregated over the rows of the same group up to this row in
     `order_by` (inclusive, or strictly before it when `exclusive`). The ordering
     should be total (end with a unique column) for results to be deterministic.
-    Null group values form their own group."""
+    Null group values form their own group. Unless `slices` is given, a
+    small input (by Catalyst's size estimate) uses one window per group."""
+    if slices is None and estimated_bytes(df) <= SMALL_INPUT_BYTES:
+        return _per_group(df, group_by, order_by, aggs, exclusive)
     group_struct = F.struct(*[F.col(c) for c in group_by]) if group_by else F.lit(0)
     keyed = df.withColumn(_GROUP, group_struct)
     keyed = keyed.repartitionByRange(_slices(df, slices), F.col(_GROUP), *order_by).withColumn(
