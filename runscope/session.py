@@ -10,12 +10,29 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Start shuffles with many partitions and let adaptive execution merge
+    # small ones toward the advisory size; skewed join partitions are split.
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Sort-merge joins whose small side proves small at run time become
+    # broadcast joins; the threshold bounds what is broadcast.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
+# Target input per shuffle partition when sizing a job up front.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
+    """Initial shuffle partitions for an input of this size: about 256 MB per
+    partition before adaptive coalescing, so partitions fit executor memory.
+    The sliced running aggregates use the same number of slices."""
+    return max(minimum, -(-input_bytes // TARGET_PARTITION_BYTES))
+
 
 def build_session(master: str | None = None, app_name: str = "runscope", **conf: str) -> SparkSession:
     """A session with the settings the jobs expect (UTC, adaptive execution)."""
