@@ -35,6 +35,9 @@ def decode(responses: DataFrame) -> DataFrame:
     """Adds `record` (map of the record's fields as text, null when the text
     is not a JSON object) and `reject_reason`."""
     text = extract_record_text(F.col("cli"), F.col("body"))
+    # Records written as Python literals may end in a trailing comma, which a
+    # literal allows and JSON does not.
+    text = F.regexp_replace(text, r"([^{,\s])\s*,\s*\}\s*$", "$1}")
     out = responses.withColumn("record", json_object_map(text, single_quotes=True))
     reason = F.when(F.col("record").isNull(), "undecodable").when(
         ~F.map_contains_key("record", "version") | F.col("record").getItem("version").isNull(), "no_version"

@@ -109,18 +109,21 @@ def test_decode_client_output(spark):
         (5, "http", "Rate exceeded", 1.0, 2.0),
         (6, "http", '{"errorMessage": "Task timed out"}', 1.0, 2.0),
         (7, "ibm", '{"version": "1", "runtime": 5', 1.0, 2.0),
+        (8, "aws2", '{"version": "1", "runtime": 5, {"StatusCode": 200}', 1.0, 2.0),
+        (9, "http", "{,}", 1.0, 2.0),
     ]
     df = spark.createDataFrame(rows, "call_id long, cli string, body string, call_start_time double,"
                                      " call_end_time double")
     decoded = responses.decode(df)
     runs = {r.call_id: r for r in responses.runs_from_responses(decoded).collect()}
-    assert set(runs) == {1, 2, 3, 4}
+    # A literal may end in a trailing comma (call 8, cut off before its last field).
+    assert set(runs) == {1, 2, 3, 4, 8}
     assert (runs[1].runtime, runs[1].round_trip_time, runs[1].latency, runs[1].cpu_type) == (12.5, 500.0, 488.0,
                                                                                              "T - Model 9")
     assert runs[2].round_trip_time is None and runs[2].latency is None
     assert runs[4].runtime == 3.0 and runs[4].function_name is None
     rejects = {r.call_id: r.reason for r in responses.response_rejects(decoded).collect()}
-    assert rejects == {5: "undecodable", 6: "no_version", 7: "undecodable"}
+    assert rejects == {5: "undecodable", 6: "no_version", 7: "undecodable", 9: "undecodable"}
 
 
 def test_sales_rules(spark):
