@@ -109,7 +109,7 @@ def test_decode_client_output(spark):
         (5, "http", "Rate exceeded", 1.0, 2.0),
         (6, "http", '{"errorMessage": "Task timed out"}', 1.0, 2.0),
         (7, "ibm", '{"version": "1", "runtime": 5', 1.0, 2.0),
-        (8, "aws2", '{"version": "1", "runtime": 5, {"StatusCode": 200}', 1.0, 2.0),
+        (8, "aws2", '{"version": "1", "runtime": 5, ', 1.0, 2.0),
         (9, "http", "{,}", 1.0, 2.0),
     ]
     df = spark.createDataFrame(rows, "call_id long, cli string, body string, call_start_time double,"
