@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators the reports are built from."""

@@ -1,0 +1 @@
+"""Reports over a folder of tables, one function per report, and the report job."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: exactly-once ingest, live reports, incremental sales merge."""
