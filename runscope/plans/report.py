@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,10 +151,11 @@ def raw_section(runs: DataFrame, spec: ReportSpec, key: str | None = None) -> Da
     return runs.select(*cols).orderBy(*order) if set(["end_time", "file_path"]) <= set(cols) else runs.select(*cols)
 
 
-def report_tables(records: DataFrame, spec: ReportSpec) -> dict[str, DataFrame]:
+def report_tables(records: DataFrame, spec: ReportSpec, prepared: DataFrame | None = None) -> dict[str, DataFrame]:
     """All sections of a report as DataFrames, keyed by section name. Group
-    keys the runs lack or that a more specific key supersedes give no section."""
-    r = prepare_runs(records, spec)
+    keys the runs lack or that a more specific key supersedes give no section.
+    `prepared` may hold the output of `prepare_runs` computed beforehand."""
+    r = prepare_runs(records, spec) if prepared is None else prepared
     spec = resolve_groups(spec, r)
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = purge(flagged)
@@ -186,8 +188,14 @@ def write_report(records: DataFrame, spec: ReportSpec, out_dir: str) -> str:
     """Writes every section as a CSV folder with a header under a new report
     folder, and returns that folder."""
     target = unused_path(out_dir)
-    for name, df in report_tables(records, spec).items():
-        df.write.mode("errorifexists").option("header", True).csv(f"{target}/{name}")
+    # Every section reads the prepared runs; they are kept for the job's
+    # duration (spilling to disk as needed) and released at its end.
+    prepared = prepare_runs(records, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, df in report_tables(records, spec, prepared).items():
+            df.write.mode("errorifexists").option("header", True).csv(f"{target}/{name}")
+    finally:
+        prepared.unpersist()
     return target
 
 
