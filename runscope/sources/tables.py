@@ -38,13 +38,10 @@ def valid(df: DataFrame) -> DataFrame:
 
 def runs(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Valid runs, one per record_id, restricted to `columns` (plus record_id)."""
-    df = run_records(spark, folder)
+    df = valid(run_records(spark, folder))
     if columns is not None:
-        df = df.select(*dict.fromkeys(["record_id", "version", *columns]))
-    out = distinct_records(valid(df))
-    if columns is not None and "version" not in columns:
-        out = out.drop("version")
-    return out
+        df = df.select(*dict.fromkeys(["record_id", *columns]))
+    return distinct_records(df)
 
 
 def records(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
