@@ -115,8 +115,8 @@ def load_experiment(spark: SparkSession, folder: str, experiment: str = MEMORY_S
                     tags: dict[str, str] | None = None) -> DataFrame:
     """One experiment's records stamped with constant tags that overwrite fields."""
     tags = {"platform": "lab-sweep", "campaign": "jan"} if tags is None else tags
-    r = records(spark, folder, ["experiment", "function_name", "function_memory", "runtime", "platform"])
-    r = r.filter(F.col("experiment") == experiment)
+    r = records(spark, folder, ["experiment", "function_name", "function_memory", "runtime", "platform"],
+                where=F.col("experiment") == experiment)
     return r.withColumns({k: F.lit(v) for k, v in tags.items()}).select(
         "record_id", "experiment", "function_name", "function_memory", "runtime", "platform", "campaign"
     )
@@ -125,10 +125,7 @@ def load_experiment(spark: SparkSession, folder: str, experiment: str = MEMORY_S
 def union_experiments(spark: SparkSession, folder: str,
                       experiments: tuple[str, ...] = (BASELINE_EXPERIMENT, COLD_PROBE_EXPERIMENT)) -> DataFrame:
     """Runs of several experiments pooled into one run set."""
-    parts = [
-        runs(spark, folder, ["experiment", "uuid", "runtime"]).filter(F.col("experiment") == e)
-        for e in experiments
-    ]
+    parts = [runs(spark, folder, ["experiment", "uuid", "runtime"], where=F.col("experiment") == e) for e in experiments]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -369,8 +366,9 @@ PIPELINE_TOTALS = {"runtime_pipeline": "runtime", "round_trip_pipeline": "round_
 
 
 def _pipeline_runs(spark: SparkSession, folder: str, extra: list[str]) -> DataFrame:
-    r = runs(spark, folder, ["experiment", "iteration", "run_id", "thread_id", "pipeline_stage", "file_path", *extra])
-    return r.filter((F.col("experiment") == PIPELINE_EXPERIMENT) & F.col("pipeline_stage").isNotNull())
+    where = (F.col("experiment") == PIPELINE_EXPERIMENT) & F.col("pipeline_stage").isNotNull()
+    return runs(spark, folder, ["experiment", "iteration", "run_id", "thread_id", "pipeline_stage", "file_path", *extra],
+                where=where)
 
 
 def stage_running_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,8 +396,8 @@ def stage_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sweep_runs(spark: SparkSession, folder: str, extra: list[str]) -> DataFrame:
-    r = runs(spark, folder, ["experiment", "iteration", *extra])
-    return r.filter((F.col("experiment") == MEMORY_SWEEP_EXPERIMENT) & (F.col("iteration") >= WARMUP_BUFFER))
+    where = (F.col("experiment") == MEMORY_SWEEP_EXPERIMENT) & (F.col("iteration") >= WARMUP_BUFFER)
+    return runs(spark, folder, ["experiment", "iteration", *extra], where=where)
 
 
 def combine_iterations(spark: SparkSession, folder: str) -> DataFrame:

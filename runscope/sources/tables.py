@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -36,14 +36,20 @@ def valid(df: DataFrame) -> DataFrame:
     return df.filter(F.col("version").isNotNull())
 
 
-def runs(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """Valid runs, one per record_id, restricted to `columns` (plus record_id)."""
+def runs(spark: SparkSession, folder: str, columns: list[str] | None = None, where: Column | None = None) -> DataFrame:
+    """Valid runs, one per record_id, restricted to `columns` (plus record_id).
+    `where` filters the stored rows before deduplication (copies are equal, so
+    this is the same as filtering after) and reaches the Parquet scan."""
     df = valid(run_records(spark, folder))
+    if where is not None:
+        df = df.filter(where)
     if columns is not None:
         df = df.select(*dict.fromkeys(["record_id", *columns]))
     return distinct_records(df)
 
 
-def records(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
-    """Every stored result file once, valid or not."""
-    return distinct_records(run_records(spark, folder), columns)
+def records(spark: SparkSession, folder: str, columns: list[str] | None = None,
+            where: Column | None = None) -> DataFrame:
+    """Every stored result file once, valid or not (`where` as in `runs`)."""
+    df = run_records(spark, folder)
+    return distinct_records(df if where is None else df.filter(where), columns)

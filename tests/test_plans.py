@@ -37,3 +37,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "payload" not in scan and "metrics" not in scan
     assert "PushedFilters: [IsNotNull(version)]" in scan
+
+
+@pytest.mark.parametrize("fn", [rq.memory_sweep_report, rq.stage_inputs, rq.load_experiment])
+def test_experiment_filter_reaches_scan(spark, sf001, fn):
+    plan = _plan(fn(spark, sf001))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "EqualTo(experiment," in scan
