@@ -259,3 +259,17 @@ def test_union_iterations_and_fold_output(spark):
                                "attrs map<string,string>, out string")
     got = [r.m for r in df.select(fold_output(F.col("attrs"), F.col("out")).alias("m")).collect()]
     assert got == [{"a": "2", "b": "x"}, {"standard_output": "plain text"}, {"a": "1"}]
+
+
+def test_group_uses_sum_to_runs_and_ignore_partitioning(spark):
+    from runscope.operators.grouping import group_sections
+
+    rnd = random.Random(5)
+    data = [(i, rnd.choice(["a", "b", None]), rnd.choice([128, 256, None]), rnd.choice([1.25, 2.5, None]))
+            for i in range(500)]
+    df = spark.createDataFrame(data, "record_id long, cpu_type string, function_memory int, runtime double")
+    out = group_sections(df, ["cpu_type", "function_memory"], ["runtime"])
+    totals = dict(rows(out.groupBy("group_column").agg(F.sum("uses").alias("n")), "group_column", "n"))
+    assert totals == {"cpu_type": 500, "function_memory": 500}
+    again = group_sections(df.repartition(7, "runtime"), ["cpu_type", "function_memory"], ["runtime"])
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
