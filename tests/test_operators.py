@@ -273,3 +273,29 @@ def test_group_uses_sum_to_runs_and_ignore_partitioning(spark):
     assert totals == {"cpu_type": 500, "function_memory": 500}
     again = group_sections(df.repartition(7, "runtime"), ["cpu_type", "function_memory"], ["runtime"])
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_sample_report_averages(spark):
+    from runscope.functions.numeric import latency
+    from runscope.operators.grouping import group_sections
+
+    # The seven runs of a published sample report: thread, kernel, soft-irq and
+    # user CPU deltas (ticks), framework runtime, round trip and runtime (ms).
+    runs = [
+        (12, 7, 0, 7, 122.0, 1996.52, 151.38), (8, 17, 1, 66, 328.44, 3363.77, 453.15),
+        (32, 4, 0, 20, 56.15, 3304.05, 186.8), (0, 23, 1, 86, 752.74, 3622.54, 936.76),
+        (15, 33, 0, 71, 717.21, 4745.51, 928.86), (31, 11, 0, 55, 945.4, 4938.16, 1034.66),
+        (41, 7, 0, 13, 298.32, 5014.44, 408.94),
+    ]
+    df = spark.createDataFrame(runs, "thread_id int, krn double, softirq double, usr double, framework double,"
+                                     " round_trip_time double, runtime double")
+    df = df.withColumn("latency", latency()).withColumn("z_all", F.lit("Final Results:"))
+    assert rows(df, "thread_id", "latency") == [
+        (0, D("2686.54")), (8, D("2910.77")), (12, D("1845.52")), (15, D("3817.51")), (31, D("3904.16")),
+        (32, D("3118.05")), (41, D("4606.44"))]
+    out = group_sections(df, ["z_all"], ["krn", "softirq", "usr", "framework", "round_trip_time", "runtime",
+                                         "latency"]).first()
+    assert out.uses == 7
+    assert (out.avg_krn, out.avg_softirq, out.avg_usr, out.avg_framework) == (
+        D("14.57"), D("0.29"), D("45.43"), D("460.04"))
+    assert (out.avg_round_trip_time, out.avg_runtime, out.avg_latency) == (D("3855.00"), D("585.79"), D("3269.86"))
