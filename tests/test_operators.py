@@ -287,7 +287,7 @@ def test_sample_report_averages(spark):
         (15, 33, 0, 71, 717.21, 4745.51, 928.86), (31, 11, 0, 55, 945.4, 4938.16, 1034.66),
         (41, 7, 0, 13, 298.32, 5014.44, 408.94),
     ]
-    df = spark.createDataFrame(runs, "thread_id int, krn double, softirq double, usr double, framework double,"
+    df = spark.createDataFrame(runs, "thread_id int, krn long, softirq long, usr long, framework double,"
                                      " round_trip_time double, runtime double")
     df = df.withColumn("latency", latency()).withColumn("z_all", F.lit("Final Results:"))
     assert rows(df, "thread_id", "latency") == [
