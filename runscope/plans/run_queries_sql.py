@@ -267,7 +267,8 @@ EXPERIMENT_INVENTORY_SQL = """WITH t AS (
 )
 SELECT experiment, count(DISTINCT record_id) AS files,
   count(DISTINCT record_id) FILTER (WHERE version IS NOT NULL) AS valid_files,
-  count(DISTINCT function_name) AS functions, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+  count(DISTINCT function_name) AS functions, timezone('UTC', min(landed_at)) AS first_landed,
+  timezone('UTC', max(landed_at)) AS last_landed,
   count(*) - count(DISTINCT record_id) AS repeated_rows
 FROM t GROUP BY experiment"""
 
