@@ -39,6 +39,15 @@ _LATENCY = "(CAST(round(round_trip_time * 100) AS HUGEINT) - 100 * CAST(trunc(ru
 _LATENCY_CENTS = "(CAST(round(round_trip_time * 100) AS HUGEINT) - 100 * CAST(trunc(runtime) AS HUGEINT))"
 _ORDER = "end_time IS NULL, end_time, file_path, record_id"
 
+
+def _mean(x: str) -> str:
+    """Mean of a 2-decimal column as the library computes it: the exact sum of
+    hundredths as a double, over 100, over the count."""
+    return f"(CAST(sum({_cents(x)}) AS DOUBLE) / 100 / count({x}))"
+
+
+_MEAN_LATENCY = f"(CAST(sum({_LATENCY_CENTS}) AS DOUBLE) / 100 / count({_LATENCY_CENTS}))"
+
 VALID_RUNS_SQL = f"""WITH {_RUNS}
 SELECT record_id, experiment, version FROM runs"""
 
@@ -165,7 +174,7 @@ LEFT JOIN (SELECT vm_uptime, count(*) AS containers FROM homes GROUP BY vm_uptim
 
 CPU_SUMMARY_SQL = f"""WITH {_RUNS}
 SELECT cpu_type, count(*) AS uses, CAST(coalesce(sum({_cents('runtime')}), 0) AS DOUBLE) / 100 AS total_runtime,
-  avg(round_trip_time) AS avg_round_trip_time, avg(runtime) AS avg_runtime, avg({_LATENCY}) AS avg_latency,
+  {_mean('round_trip_time')} AS avg_round_trip_time, {_mean('runtime')} AS avg_runtime, {_MEAN_LATENCY} AS avg_latency,
   count(DISTINCT vm_uptime) AS hosts
 FROM runs GROUP BY cpu_type"""
 
@@ -189,7 +198,7 @@ uses AS (SELECT experiment, var_pop(n) AS v FROM (SELECT experiment, uuid, count
 m AS (
   SELECT experiment, count(*) AS runs, count(DISTINCT uuid) AS containers,
     count(*) FILTER (WHERE new_container = 1) AS cold_starts, count(DISTINCT vm_uptime) AS hosts,
-    avg(runtime) AS avg_runtime, avg(round_trip_time) AS avg_round_trip_time, avg({_LATENCY}) AS avg_latency,
+    {_mean('runtime')} AS avg_runtime, {_mean('round_trip_time')} AS avg_round_trip_time, {_MEAN_LATENCY} AS avg_latency,
     CAST({_half_even(f'coalesce(sum({_cents("runtime")} * 3008 * 1667), 0)', '1000000000000', 4)}
       AS DECIMAL(38,4)) AS cost
   FROM runs GROUP BY experiment
@@ -334,7 +343,7 @@ f AS (SELECT uuid, vm_uptime AS first_host, cpu_type AS first_cpu_type FROM owne
   QUALIFY {_FIRST.format(key='uuid')}),
 g AS (
   SELECT uuid, count(*) AS uses, CAST(coalesce(sum({_cents('runtime')}), 0) AS DOUBLE) / 100 AS total_runtime,
-    avg(round_trip_time) AS avg_round_trip_time, avg(runtime) AS avg_runtime, avg({_LATENCY}) AS avg_latency
+    {_mean('round_trip_time')} AS avg_round_trip_time, {_mean('runtime')} AS avg_runtime, {_MEAN_LATENCY} AS avg_latency
   FROM owned GROUP BY uuid
 )
 SELECT uuid, first_host, first_cpu_type, uses, total_runtime, avg_round_trip_time, avg_runtime, avg_latency,
@@ -348,7 +357,7 @@ homes AS (SELECT uuid, vm_uptime FROM hosted WHERE uuid IS NOT NULL QUALIFY {_FI
 c AS (SELECT vm_uptime, count(*) AS containers FROM homes GROUP BY vm_uptime),
 g AS (
   SELECT vm_uptime, count(*) AS uses, CAST(coalesce(sum({_cents('runtime')}), 0) AS DOUBLE) / 100 AS total_runtime,
-    avg(round_trip_time) AS avg_round_trip_time, avg(runtime) AS avg_runtime, avg({_LATENCY}) AS avg_latency,
+    {_mean('round_trip_time')} AS avg_round_trip_time, {_mean('runtime')} AS avg_runtime, {_MEAN_LATENCY} AS avg_latency,
     avg(steal) AS avg_cpu_steal_ms
   FROM hosted GROUP BY vm_uptime
 )
@@ -474,7 +483,7 @@ SELECT function_name, function_memory, count(*) FILTER (WHERE cold) AS cold_runs
 FROM seq GROUP BY function_name, function_memory"""
 
 PLATFORM_COMPARISON_SQL = f"""WITH {_RUNS}
-SELECT platform, lang, count(*) AS runs, avg(runtime) AS avg_runtime, avg({_LATENCY}) AS avg_latency,
+SELECT platform, lang, count(*) AS runs, avg(runtime) AS avg_runtime, {_MEAN_LATENCY} AS avg_latency,
   avg(framework_runtime) AS avg_framework_runtime,
   avg(CASE WHEN framework_runtime IS NOT NULL AND runtime > 0 THEN framework_runtime / runtime END) AS framework_share
 FROM runs GROUP BY platform, lang"""
