@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runscope.operators.running import positions
+
 
 def lines_of_files(files: DataFrame, name_col: str = "file_name", text_col: str = "value") -> DataFrame:
     """(file_name, line_no, line) from (file_name, whole text) rows; line_no is
@@ -16,17 +18,24 @@ def lines_of_files(files: DataFrame, name_col: str = "file_name", text_col: str
 
 
 def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every CSV file under `path`, numbered within their file.
-
-    Each file is read whole into one row, as the line numbers require; files
-    are spread over tasks, so many files load in parallel. (The `wholetext`
-    option is given to the generic loader: `DataFrameReader.text` would reset
-    it to its own default.)"""
-    files = (
-        spark.read.option("wholetext", True)
+    """Lines of every CSV file under `path`, numbered from 0 within their file.
+
+    Files are read with the splittable line reader, so one very large file is
+    spread over many tasks. A line's number is its position in the file: the
+    order of the splits (their byte offset) and of the lines within a split,
+    counted with the sliced running count, so no file is numbered in one task.
+    Lines are split on '\n' only; a '\r' before it stays in the line."""
+    lines = (
+        spark.read.format("text")
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", True)
-        .format("text")
         .load(path)
-        .withColumn("file_name", F.col("_metadata.file_path"))
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        )
     )
-    return lines_of_files(files)
+    numbered = positions(lines, ["file_name"], [F.col("_block"), F.col("_row")], "_position")
+    return numbered.select("file_name", (F.col("_position") - 1).alias("line_no"), "line")

@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from runscope.plans import run_queries as rq
@@ -135,3 +136,29 @@ def test_report_document_written_in_order(spark, sf001):
     end = next(i for i in range(head + 1, len(lines)) if lines[i].endswith(":") and "," not in lines[i])
     values = [int(line.split(",")[0]) for line in lines[head + 2:end] if line[0].isdigit()]
     assert len(values) > 1 and values == sorted(values)
+
+
+@pytest.mark.parametrize("sliced", [False, True])
+def test_sales_lines_numbered_across_splits(spark, monkeypatch, sliced):
+    from runscope.operators import running
+    from runscope.sources.sales_files import read_sales_lines
+
+    if sliced:
+        monkeypatch.setattr(running, "SMALL_INPUT_BYTES", -1)
+
+    src = _tmp()
+    # Made-up upload: a header, lines of varying length, an empty line, CRLF endings.
+    body = ["Region,Country"] + [f"r{i}," + "x" * (i % 37) + ("\r" if i % 5 == 0 else "") for i in range(3000)]
+    body.insert(100, "")
+    with open(os.path.join(src, "big.csv"), "w", newline="") as f:
+        f.write("\n".join(body) + "\n")
+    with open(os.path.join(src, "small.csv"), "w", newline="") as f:
+        f.write("a\nb")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in read_sales_lines(spark, src).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted([("big.csv", i, line) for i, line in enumerate(body)] + [("small.csv", 0, "a"), ("small.csv", 1, "b")])
+    assert got == want
