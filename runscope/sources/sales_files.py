@@ -33,9 +33,17 @@ def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:
         .select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
             F.col("value").alias("line"),
         )
     )
-    numbered = positions(lines, ["file_name"], [F.col("_block"), F.col("_row")], "_position")
+    return number_lines(lines)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) from (file_name, _block, line) rows straight
+    from a text scan: the row id, taken right at the scan, follows the line
+    order within a split, and `_block` (the split's byte offset) orders the
+    splits of a file."""
+    ordered = lines.withColumn("_row", F.monotonically_increasing_id())
+    numbered = positions(ordered, ["file_name"], [F.col("_block"), F.col("_row")], "_position")
     return numbered.select("file_name", (F.col("_position") - 1).alias("line_no"), "line")

@@ -6,6 +6,8 @@ Each micro-batch writes only its own partitions (`ingest_batch=<id>`) and keeps
 only order ids (and rejected lines) that earlier batches did not store, so a
 retried batch replaces its own output and a re-delivered file changes nothing.
 Within one batch, files count in name order, the order they arrive in.
+Files arrive as lines (the splittable reader), so one large file is spread
+over tasks; lines are numbered within each micro-batch.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runscope.operators import sales
-from runscope.sources.sales_files import lines_of_files
+from runscope.sources.sales_files import number_lines
 from runscope.streaming.ingest import BATCH_COLUMN, append_batch, read_stored, stored_before, unseen
 
 
@@ -38,15 +40,19 @@ def start_sales_upsert(spark: SparkSession, landing: str, work: str, *, max_file
                        available_now: bool = True, name_from: str | None = None) -> StreamingQuery:
     """Streams CSV files under `landing` into `work/sales` and `work/rejects`.
     `name_from` strips a path prefix so stored file names are relative."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.load(landing).select(F.col("_metadata.file_path").alias("file_name"), "value")
+    files = reader.load(landing).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    )
     if name_from:
         files = files.withColumn("file_name", F.substring_index("file_name", name_from, -1))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_sales_batch(lines_of_files(batch), batch_id, f"{work}/sales", f"{work}/rejects")
+        merge_sales_batch(number_lines(batch), batch_id, f"{work}/sales", f"{work}/rejects")
 
     writer = files.writeStream.foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
