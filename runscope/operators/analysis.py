@@ -299,3 +299,75 @@ def model_quality(train: DataFrame, model: DataFrame, group: str, target: str, f
 
 def finite_or_null(c: Column) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == F.lit(math.inf)), F.lit(None)).otherwise(c)
+
+
+_HELD_OUT_SCHEMA = StructType(
+    [
+        StructField("group_key", StringType()),
+        StructField("config_key", StringType()),
+        StructField("training_runs", LongType()),
+        StructField("intercept", DoubleType()),
+        StructField("coefficients", ArrayType(DoubleType())),
+    ]
+)
+
+
+def _solve_held_out(pdf: pd.DataFrame) -> pd.DataFrame:
+    """For one group: per configuration, least squares on the group's other
+    configurations (group totals minus the configuration's own sums)."""
+    k = len(pdf["sx"].iloc[0])
+    n_all = pdf["n"].sum()
+    sx_all = np.sum(np.stack(pdf["sx"].to_numpy()), axis=0)
+    sy_all = pdf["sy"].sum()
+    sxx_all = np.sum(np.stack(pdf["sxx"].to_numpy()), axis=0).reshape(k, k)
+    sxy_all = np.sum(np.stack(pdf["sxy"].to_numpy()), axis=0)
+    rows = []
+    for _, r in pdf.iterrows():
+        n = n_all - r["n"]
+        if n < k + 1:
+            rows.append((r["group_key"], r["config_key"], int(n), None, None))
+            continue
+        mx = (sx_all - np.asarray(r["sx"], dtype=float)) / n
+        my = (sy_all - r["sy"]) / n
+        cxx = sxx_all - np.asarray(r["sxx"], dtype=float).reshape(k, k) - n * np.outer(mx, mx)
+        cxy = sxy_all - np.asarray(r["sxy"], dtype=float) - n * mx * my
+        scale = np.sqrt(np.clip(np.diag(cxx), 0, None))
+        scale[scale == 0] = 1.0
+        beta = np.linalg.pinv(cxx / np.outer(scale, scale), rcond=1e-10, hermitian=True) @ (cxy / scale) / scale
+        rows.append((r["group_key"], r["config_key"], int(n), float(my - mx @ beta), [float(b) for b in beta]))
+    return pd.DataFrame(rows, columns=["group_key", "config_key", "training_runs", "intercept", "coefficients"])
+
+
+def held_out_predictions(rows: DataFrame, group: str, config: Sequence[str], target: str,
+                         features: Sequence[str]) -> DataFrame:
+    """Per group and configuration: the runtime predicted for the
+    configuration's runs by a linear model fitted on the group's runs in all
+    other configurations, with the observed mean and the held-out error.
+
+    Spark sums the normal equations per (group, configuration) in one pass;
+    the k x k systems (one per configuration) are solved in one Arrow batch per
+    group, and the models are applied to the held-out runs in Spark."""
+    feats, config = list(features), list(config)
+    keyed = rows.withColumn("group_key", F.col(group).cast("string")).withColumn(
+        "config_key", F.to_json(F.struct(*[F.col(c) for c in config]))
+    )
+    sums = keyed.groupBy("group_key", "config_key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*[F.sum(F.col(f)) for f in feats]).alias("sx"),
+        F.sum(target).alias("sy"),
+        F.array(*[F.sum(F.col(a) * F.col(b)) for a in feats for b in feats]).alias("sxx"),
+        F.array(*[F.sum(F.col(a) * F.col(target)) for a in feats]).alias("sxy"),
+    )
+    models = sums.groupBy("group_key").applyInPandas(_solve_held_out, _HELD_OUT_SCHEMA)
+    scored = keyed.join(models, ["group_key", "config_key"])
+    pred = F.col("intercept")
+    for i, f in enumerate(feats):
+        pred = pred + F.col("coefficients")[i] * F.col(f)
+    scored = scored.withColumn("_fit", pred)
+    return scored.groupBy(group, *config).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.first("training_runs").alias("training_runs"),
+        F.avg(target).alias("observed_runtime"),
+        F.avg("_fit").alias("predicted_runtime"),
+        (F.avg(F.abs(F.col("_fit") - F.col(target)) / F.col(target)) * 100).alias("mape"),
+    )

@@ -530,24 +530,18 @@ def fit_runtime_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_platform_runtime_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted runtime of each function on every (platform, CPU type, memory
-    size) it ran on, from one model per function fitted on all its runs and
-    applied to that configuration's mean CPU time accounting; with the observed
-    mean and the relative error, so that a configuration's runtime can be
-    predicted from profiles taken elsewhere."""
+    """For each function and each configuration it ran on (platform, CPU type,
+    memory size): its runtime predicted from CPU time accounting by a linear
+    model fitted only on the function's runs in the other configurations, next
+    to the observed mean and the held-out mean absolute percentage error. This
+    is the prediction of a runtime on CPUs, memory sizes and platforms that
+    were not profiled, measured on the ones that were."""
     rows = _model_rows(spark, folder, ["platform", "cpu_type"])
-    model = analysis.fit_linear(rows, "function_name", "runtime", analysis.MODEL_FEATURES)
-    target = rows.groupBy("function_name", "platform", "cpu_type", "function_memory").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.avg("runtime").alias("observed_runtime"),
-        *[F.avg(f).alias(f) for f in analysis.MODEL_FEATURES],
-    )
-    pred = analysis.predict(target, model, "function_name", analysis.MODEL_FEATURES, "predicted_runtime")
-    return pred.select(
-        "function_name", "platform", "cpu_type", "function_memory", "runs", "observed_runtime", "predicted_runtime",
-        (F.abs(F.col("predicted_runtime") - F.col("observed_runtime")) / F.col("observed_runtime")).alias(
-            "relative_error"
-        ),
+    out = analysis.held_out_predictions(rows, "function_name", ["platform", "cpu_type", "function_memory"],
+                                        "runtime", analysis.MODEL_FEATURES)
+    return out.select(
+        "function_name", "platform", "cpu_type", "function_memory", "runs", "training_runs",
+        "observed_runtime", "predicted_runtime", "mape",
     )
 
 

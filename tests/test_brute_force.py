@@ -283,3 +283,37 @@ def test_csv_lines_and_aligned_columns(spark, data_root, scale):
     for m in _table(folder, "run_records")["metrics"]:
         keys |= {k for k, _ in m}
     assert len(aligned.columns) - 1 == len(keys)
+
+
+def test_held_out_prediction_matches_lstsq(spark, data_root):
+    folder = _folder(data_root, "sf0.01")
+    rows = []
+    for r in _runs(folder).itertuples():
+        m = _normalized(dict(r.metrics))
+        if r.function_name is None or not (r.runtime > 0) or any(m[k] is None for k in m):
+            continue
+        rows.append((r.function_name, r.platform, r.cpu_type, r.function_memory, r.runtime,
+                     m["user"], m["kernel"], m["idle"], m["iowait"], m["steal"]))
+    df = pd.DataFrame(rows, columns=["fn", "platform", "cpu", "mem", "y", "u", "k", "i", "w", "s"])
+    df["mem"] = df["mem"].astype("Int64")
+    got = {(r.function_name, r.platform, r.cpu_type, r.function_memory): r
+           for r in rq.cross_platform_runtime_prediction(spark, folder).collect()}
+    checked = 0
+    for (fn, plat, cpu, mem), held in df.groupby(["fn", "platform", "cpu", "mem"], dropna=False):
+        rest = df[(df["fn"] == fn) & ~df.index.isin(held.index)]
+        row = got[(fn, None if pd.isna(plat) else plat, None if pd.isna(cpu) else cpu,
+                   None if pd.isna(mem) else int(mem))]
+        assert row.runs == len(held) and row.training_runs == len(rest)
+        if len(rest) < 6:
+            assert row.predicted_runtime is None
+            continue
+        x = np.column_stack([np.ones(len(rest)), rest[["u", "k", "i", "w", "s"]].to_numpy(float)])
+        beta = np.linalg.lstsq(x, rest["y"].to_numpy(float), rcond=None)[0]
+        xh = np.column_stack([np.ones(len(held)), held[["u", "k", "i", "w", "s"]].to_numpy(float)])
+        fitted = xh @ beta
+        if np.linalg.matrix_rank(x) == x.shape[1]:
+            assert row.predicted_runtime == pytest.approx(float(np.mean(fitted)), rel=1e-6, abs=1e-6)
+            assert row.mape == pytest.approx(float(100 * np.mean(np.abs(fitted - held["y"]) / held["y"])),
+                                             rel=1e-6, abs=1e-6)
+            checked += 1
+    assert checked > 0
