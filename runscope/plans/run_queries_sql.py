@@ -561,3 +561,6 @@ SELECT function_name, function_memory, count(*) AS runs, count(*) FILTER (WHERE
   count(*) FILTER (WHERE coalesce(reported = cold, false)) AS agreeing_runs,
   count(*) FILTER (WHERE coalesce(reported = cold, false)) / count(*) AS agreement
 FROM c GROUP BY function_name, function_memory"""
+
+EXPERIMENT_COMPACTION_SQL = """SELECT * FROM run_records
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY record_id) = 1"""

@@ -29,6 +29,10 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        if set(v) == {"key", "value"} and isinstance(v["key"], list):
+            v = dict(zip(v["key"], v["value"]))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 

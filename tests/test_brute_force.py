@@ -317,3 +317,22 @@ def test_held_out_prediction_matches_lstsq(spark, data_root):
                                              rel=1e-6, abs=1e-6)
             checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_enrichment_equals_its_parts(spark, data_root, scale):
+    folder = _folder(data_root, scale)
+    whole = {r.record_id: r.asDict() for r in tq.probe_capture_enrichment(spark, folder).collect()}
+    plat = {r.record_id: r for r in tq.detect_platform(spark, folder).collect()}
+    cpu = {r.record_id: r for r in tq.parse_cpu_info(spark, folder).collect()}
+    cd = {r.record_id: r for r in tq.cpu_deltas(spark, folder).collect()}
+    md = {r.record_id: r for r in tq.memory_deltas(spark, folder).collect()}
+    assert set(whole) == set(cd) == set(md)
+    for rid, w in whole.items():
+        p, c = plat.get(rid), cpu.get(rid)
+        assert (w["platform"], w["function_name"], w["vm_id"]) == (
+            (p.platform, p.function_name, p.vm_id) if p else (None, None, None))
+        assert (w["cpu_type"], w["cpu_cores"]) == ((c.cpu_type, c.cpu_cores) if c else (None, None))
+        assert (w["cpu_user_ms"], w["context_switches"], w["delta_error"]) == (
+            cd[rid].cpu_user_ms, cd[rid].context_switches, cd[rid].delta_error)
+        assert (w["page_faults"], w["major_page_faults"]) == (md[rid].page_faults, md[rid].major_page_faults)

@@ -73,6 +73,7 @@ CASES = {
     "cost_by_experiment": (rq.cost_by_experiment, rsql.COST_BY_EXPERIMENT_SQL, ["experiment"]),
     "cold_start_flag_agreement": (rq.cold_start_flag_agreement, rsql.COLD_START_FLAG_AGREEMENT_SQL,
                                   ["function_name", "function_memory"]),
+    "experiment_compaction": (rq.experiment_compaction, rsql.EXPERIMENT_COMPACTION_SQL, ["record_id"]),
 }
 
 
