@@ -124,12 +124,11 @@ def load_experiment(spark: SparkSession, folder: str, experiment: str = MEMORY_S
 
 def union_experiments(spark: SparkSession, folder: str,
                       experiments: tuple[str, ...] = (BASELINE_EXPERIMENT, COLD_PROBE_EXPERIMENT)) -> DataFrame:
-    """Runs of several experiments pooled into one run set."""
-    parts = [runs(spark, folder, ["experiment", "uuid", "runtime"], where=F.col("experiment") == e) for e in experiments]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out.select("record_id", "experiment", "uuid", "runtime")
+    """Runs of several experiments pooled into one run set. Here all come from
+    one table, so one scan with the experiments pushed to it does it; runs
+    stored apart are pooled with `operators.combine.union_experiments`."""
+    r = runs(spark, folder, ["experiment", "uuid", "runtime"], where=F.col("experiment").isin(list(experiments)))
+    return r.select("record_id", "experiment", "uuid", "runtime")
 
 
 def experiment_inventory(spark: SparkSession, folder: str) -> DataFrame:
