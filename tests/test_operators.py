@@ -8,6 +8,8 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -299,3 +301,15 @@ def test_sample_report_averages(spark):
     assert (out.avg_krn, out.avg_softirq, out.avg_usr, out.avg_framework) == (
         D("14.57"), D("0.29"), D("45.43"), D("460.04"))
     assert (out.avg_round_trip_time, out.avg_runtime, out.avg_latency) == (D("3855.00"), D("585.79"), D("3269.86"))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 60)),
+                          st.integers(-5, 40)), min_size=1, max_size=40))
+def test_overlap_property(spark, intervals):
+    data = [(i, fn, s, None if s is None else s + d) for i, (fn, s, d) in enumerate(intervals)]
+    df = spark.createDataFrame(data, INTERVALS)
+    for keyed in (True, False):
+        got = dict(rows(runtime_overlap(df, ["function_name"] if keyed else [], slices=3), "record_id",
+                        "runtime_overlap"))
+        assert got == _brute_overlap(data, keyed)
