@@ -22,3 +22,15 @@ def tenancy(runs: DataFrame, host: str | Column = "vm_id", host_name: str = "vm_
     )
     joined = keyed.join(per_host, keyed[host_name] == per_host["_h"], "inner")
     return joined.withColumn("z_tenancy", tenancy_label(F.col("_cpu"), F.col("tenants"))).drop("_h", "_cpu")
+
+
+def with_tenancy(runs: DataFrame, host: Column, label: str, cpu: str = "cpu_type") -> DataFrame:
+    """Adds `label` = '<first cpu type> - <runs on the host>' to every run;
+    null for runs without a host (a left join, so no run is lost)."""
+    keyed = runs.withColumn("_host", host)
+    per_host = first_by_order(keyed.filter(F.col("_host").isNotNull()), ["_host"], [cpu]).select(
+        F.col("_host").alias("_h"), F.col(f"first_{cpu}").alias("_cpu"), F.col("uses").alias("_tenants")
+    )
+    joined = keyed.join(per_host, keyed["_host"] == per_host["_h"], "left")
+    label_col = F.when(F.col("_h").isNotNull(), tenancy_label(F.col("_cpu"), F.col("_tenants")))
+    return joined.withColumn(label, label_col).drop("_host", "_h", "_cpu", "_tenants")

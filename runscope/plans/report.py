@@ -22,15 +22,43 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.functions.labels import all_runs, cpu_label, run_order_columns
+from runscope.functions.labels import all_runs, cpu_label, host_tag, run_order_columns
 from runscope.functions.numeric import latency
 from runscope.operators.grouping import group_sections
 from runscope.operators.overlap import runtime_overlap
 from runscope.operators.purge import purge, purge_flags, report_counts
+from runscope.operators.tenancy import with_tenancy
 from runscope.session import local_path
 from runscope.sources.tables import distinct_records, valid
 
 
+# Record field names used in experiment files -> this library's column names.
+FIELD_COLUMNS = {
+    "cpuType": "cpu_type",
+    "cpuModel": "cpu_model",
+    "cpuCores": "cpu_cores",
+    "vmuptime": "vm_uptime",
+    "vmID": "vm_id",
+    "containerID": "container_id",
+    "newcontainer": "new_container",
+    "functionName": "function_name",
+    "functionMemory": "function_memory",
+    "functionRegion": "function_region",
+    "roundTripTime": "round_trip_time",
+    "frameworkRuntime": "framework_runtime",
+    "userRuntime": "user_runtime",
+    "startTime": "start_time",
+    "endTime": "end_time",
+    "zAll": "z_all",
+    "runtimeOverlap": "runtime_overlap",
+    "1_run_id": "run_id",
+    "2_thread_id": "thread_id",
+    "3_pipeline_stage": "pipeline_stage",
+    "zTenancy[vmID]": "z_tenancy",
+    "zTenancy[vmID[iteration]]": "z_tenancy_per_iteration",
+}
+
+
 @dataclass(frozen=True)
 class ReportSpec:
     """What a report shows. Keys mirror the experiment files' report options."""
@@ -49,24 +77,35 @@ class ReportSpec:
     compat: bool = False
 
     @staticmethod
-    def from_json(text: str) -> "ReportSpec":
-        """Reads the camel-case options of an experiment file."""
+    def from_json(text: str, columns: Mapping[str, str] | None = None) -> "ReportSpec":
+        """Reads the camel-case options of an experiment file. Field names in
+        the options are mapped to table columns by `columns` (default: the
+        probe's record fields to this library's column names); other names are
+        kept as they are."""
+        names = FIELD_COLUMNS if columns is None else columns
+
+        def col(name: str) -> str:
+            return names.get(name, name)
+
+        def cols(values) -> tuple[str, ...]:
+            return tuple(col(v) for v in values or [])
+
         d = json.loads(text)
         lists = d.get("showAsList", [])
         by_group = d.get("ignoreByGroup") or {}
         if isinstance(by_group, list):
             by_group = {}
         return ReportSpec(
-            output_groups=tuple(d.get("outputGroups", [])),
-            output_raw_of_group=tuple(d.get("outputRawOfGroup", [])),
-            show_as_sum=tuple(d.get("showAsSum", [])),
-            show_as_list={c: f"{c}_list" for c in lists} if isinstance(lists, list) else dict(lists),
-            ignore_from_all=tuple(d.get("ignoreFromAll", [])),
-            ignore_from_groups=tuple(d.get("ignoreFromGroups", [])),
-            ignore_by_group={k: tuple(v) for k, v in by_group.items()},
-            invalidators=d.get("invalidators", {}) or {},
+            output_groups=cols(d.get("outputGroups")),
+            output_raw_of_group=cols(d.get("outputRawOfGroup")),
+            show_as_sum=cols(d.get("showAsSum")),
+            show_as_list={col(c): f"{col(c)}_list" for c in lists} if isinstance(lists, list) else dict(lists),
+            ignore_from_all=cols(d.get("ignoreFromAll")),
+            ignore_from_groups=cols(d.get("ignoreFromGroups")),
+            ignore_by_group={col(k): cols(v) for k, v in by_group.items()},
+            invalidators={col(k): v for k, v in (d.get("invalidators", {}) or {}).items()},
             remove_duplicate_containers=bool(d.get("removeDuplicateContainers", False)),
-            overlap_filter=d.get("overlapFilter") or None,
+            overlap_filter=col(d["overlapFilter"]) if d.get("overlapFilter") else None,
         )
 
 
@@ -83,6 +122,8 @@ def resolve_groups(spec: ReportSpec, runs: DataFrame) -> ReportSpec:
     wanted = [c for c in {*spec.output_groups, *SUPERSEDED_BY.values()} if c in runs.columns]
     present = runs.agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in wanted]).first() if wanted else None
     has = {c for c in wanted if present is not None and present[c]}
+    if "z_tenancy_per_iteration" in spec.output_groups and "iteration" in runs.columns:
+        has.add("z_tenancy_per_iteration")
     groups = [g for g in spec.output_groups if g in runs.columns or g in DERIVED]
     lists = dict(spec.show_as_list)
     for old, new in SUPERSEDED_BY.items():
@@ -105,14 +146,16 @@ STANDARD_SPEC = ReportSpec(
 )
 
 
-DERIVED = {"latency", "z_all", "cpu_label", "runtime_overlap"}
+TENANCY_GROUPS = ("z_tenancy", "z_tenancy_per_iteration")
+DERIVED = {"latency", "z_all", "cpu_label", "runtime_overlap", *TENANCY_GROUPS}
 
 
 def needed_columns(spec: ReportSpec, available: list[str]) -> list[str] | None:
     """Stored columns the spec's group sections need (None: all, for raw rows)."""
     if spec.output_raw_of_group:
         return None
-    cols = {"record_id", "version", "start_time", "end_time", "runtime", "round_trip_time", "cpu_type", "cpu_model"}
+    cols = {"record_id", "version", "start_time", "end_time", "runtime", "round_trip_time", "cpu_type", "cpu_model",
+            "vm_id", "iteration", "file_path"}
     cols |= set(spec.output_groups) | set(spec.averages) | set(spec.show_as_sum) | set(spec.show_as_list)
     cols |= set(spec.invalidators)
     if spec.overlap_filter:
@@ -137,11 +180,21 @@ def group_report(records: DataFrame, spec: ReportSpec) -> DataFrame:
     runs that survive the purge rules."""
     r = prepare_runs(records, spec, needed_columns(replace(spec, output_raw_of_group=()), records.columns))
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
-    kept = purge(flagged)
+    kept = add_tenancy(purge(flagged), spec)
     return group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list,
                           compat=spec.compat)
 
 
+def add_tenancy(kept: DataFrame, spec: ReportSpec) -> DataFrame:
+    """Tenancy labels the spec asks for, counted over the runs that survive
+    the purge: per host (vm_id) and per host and iteration."""
+    if "z_tenancy" in spec.output_groups and "vm_id" in kept.columns:
+        kept = with_tenancy(kept, F.col("vm_id"), "z_tenancy")
+    if "z_tenancy_per_iteration" in spec.output_groups and {"vm_id", "iteration"} <= set(kept.columns):
+        kept = with_tenancy(kept, host_tag("vm_id", "iteration"), "z_tenancy_per_iteration")
+    return kept
+
+
 def raw_section(runs: DataFrame, spec: ReportSpec, key: str | None = None) -> DataFrame:
     """Runs with the report's visible columns (sorted by name), ordered by the
     group key, then arrival order."""
@@ -158,7 +211,7 @@ def report_tables(records: DataFrame, spec: ReportSpec, prepared: DataFrame | No
     r = prepare_runs(records, spec) if prepared is None else prepared
     spec = resolve_groups(spec, r)
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
-    kept = purge(flagged)
+    kept = add_tenancy(purge(flagged), spec)
     out: dict[str, DataFrame] = {"raw": raw_section(r, spec)}
     groups = group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list,
                             compat=spec.compat)
@@ -169,7 +222,9 @@ def report_tables(records: DataFrame, spec: ReportSpec, prepared: DataFrame | No
         out[f"group_{g}"] = section
     for g in spec.output_raw_of_group:
         out[f"raw_{g}"] = raw_section(kept, spec, g)
-    out["footer"] = report_counts(flagged, spec.output_groups)
+    # Distinct values per group key among surviving runs (tenancy labels exist
+    # only after the purge and are counted in their own sections).
+    out["footer"] = report_counts(flagged, [g for g in spec.output_groups if g in flagged.columns])
     return out
 
 

@@ -40,10 +40,11 @@ def test_report_spec_from_experiment_options():
         "outputGroups": ["cpuType", "zAll"], "showAsList": ["vmuptime"], "showAsSum": ["newcontainer"],
         "ignoreByGroup": {"cpuType": ["cpuModel"]}, "invalidators": {"lang": "bash"},
         "removeDuplicateContainers": True, "overlapFilter": "functionName", "ignoreFromAll": ["zAll"]}))
-    assert spec.output_groups == ("cpuType", "zAll")
-    assert spec.show_as_list == {"vmuptime": "vmuptime_list"}
-    assert spec.remove_duplicate_containers and spec.overlap_filter == "functionName"
-    assert spec.ignore_by_group == {"cpuType": ("cpuModel",)}
+    assert spec.output_groups == ("cpu_type", "z_all")
+    assert spec.show_as_list == {"vm_uptime": "vm_uptime_list"}
+    assert spec.remove_duplicate_containers and spec.overlap_filter == "function_name"
+    assert spec.ignore_by_group == {"cpu_type": ("cpu_model",)}
+    assert spec.invalidators == {"lang": "bash"}
 
 
 def test_sales_job_writes_one_csv_per_input(spark, sf001):
@@ -162,3 +163,19 @@ def test_sales_lines_numbered_across_splits(spark, monkeypatch, sliced):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = sorted([("big.csv", i, line) for i, line in enumerate(body)] + [("small.csv", 0, "a"), ("small.csv", 1, "b")])
     assert got == want
+
+
+def test_report_with_tenancy_groups(spark, sf001):
+    from runscope.plans.report import ReportSpec, group_report, report_tables
+
+    spec = ReportSpec(output_groups=("z_tenancy", "z_tenancy_per_iteration", "z_all"), overlap_filter="function_name")
+    records = spark.read.parquet(os.path.join(sf001, "run_records.parquet"))
+    tables = report_tables(records, spec)
+    assert "group_z_tenancy" not in tables and "group_z_tenancy_per_iteration" in tables
+    per_it = {r.group_value: r.uses for r in tables["group_z_tenancy_per_iteration"].collect()}
+    labelled = {k: v for k, v in per_it.items() if k is not None}
+    # Every label ends with the host's run count in that iteration, and the groups
+    # hold exactly those runs when the label is unique to the host.
+    assert labelled and all(k.rsplit(" - ", 1)[1].isdigit() for k in labelled)
+    totals = {r.group_column: r.uses for r in group_report(records, spec).filter(F.col("group_column") == "z_all").collect()}
+    assert totals["z_all"] == sum(per_it.values())
