@@ -57,6 +57,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "parse_cpu_stat": tq.parse_cpu_stat,
     "parse_memory": tq.parse_memory,
     "phase_timings": tq.phase_timings,
+    "payload_size_effect": rq.payload_size_effect,
     "platform_comparison": rq.platform_comparison,
     "probe_capture_enrichment": tq.probe_capture_enrichment,
     "purge_runs": rq.purge_runs,

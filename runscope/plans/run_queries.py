@@ -653,3 +653,19 @@ def cold_start_flag_agreement(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(agree).alias("agreeing_runs"),
         (F.count_if(agree) / F.count(F.lit(1))).alias("agreement"),
     )
+
+
+def payload_size_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per function: how runtime grows with the size of the payload it was
+    called with: runs, mean payload length (characters), the correlation of
+    runtime with payload length and the least-squares slope (ms per
+    character) and intercept; over runs with a runtime."""
+    r = runs(spark, folder, ["function_name", "payload", "runtime"]).filter(F.col("runtime").isNotNull())
+    r = r.withColumn("payload_chars", F.length("payload").cast("double"))
+    return r.groupBy("function_name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg("payload_chars").alias("avg_payload_chars"),
+        F.corr("payload_chars", "runtime").alias("correlation"),
+        F.regr_slope("runtime", "payload_chars").alias("ms_per_char"),
+        F.regr_intercept("runtime", "payload_chars").alias("intercept_ms"),
+    )

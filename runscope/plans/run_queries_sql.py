@@ -564,3 +564,9 @@ FROM c GROUP BY function_name, function_memory"""
 
 EXPERIMENT_COMPACTION_SQL = """SELECT * FROM run_records
 QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY record_id) = 1"""
+
+PAYLOAD_SIZE_EFFECT_SQL = f"""WITH {_RUNS},
+r AS (SELECT function_name, CAST(length(payload) AS DOUBLE) AS c, runtime FROM runs WHERE runtime IS NOT NULL)
+SELECT function_name, count(*) AS runs, avg(c) AS avg_payload_chars, corr(c, runtime) AS correlation,
+  regr_slope(runtime, c) AS ms_per_char, regr_intercept(runtime, c) AS intercept_ms
+FROM r GROUP BY function_name"""

@@ -74,6 +74,7 @@ CASES = {
     "cold_start_flag_agreement": (rq.cold_start_flag_agreement, rsql.COLD_START_FLAG_AGREEMENT_SQL,
                                   ["function_name", "function_memory"]),
     "experiment_compaction": (rq.experiment_compaction, rsql.EXPERIMENT_COMPACTION_SQL, ["record_id"]),
+    "payload_size_effect": (rq.payload_size_effect, rsql.PAYLOAD_SIZE_EFFECT_SQL, ["function_name"]),
 }
 
 
