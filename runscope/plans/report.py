@@ -198,10 +198,11 @@ def add_tenancy(kept: DataFrame, spec: ReportSpec) -> DataFrame:
 def raw_section(runs: DataFrame, spec: ReportSpec, key: str | None = None) -> DataFrame:
     """Runs with the report's visible columns (sorted by name), ordered by the
     group key, then arrival order."""
-    hidden = set(spec.ignore_from_all)
-    cols = sorted(c for c in runs.columns if c not in hidden and c not in ("metrics", "attrs"))
+    hidden = set(spec.ignore_from_all) | {"metrics", "attrs"}
+    cols = sorted(c for c in runs.columns if c not in hidden)
     order = ([F.col(key).asc_nulls_first()] if key else []) + run_order_columns()
-    return runs.select(*cols).orderBy(*order) if set(["end_time", "file_path"]) <= set(cols) else runs.select(*cols)
+    # Sort on the full rows (order columns may be hidden), then show the visible ones.
+    return runs.orderBy(*order).select(*cols)
 
 
 def report_tables(records: DataFrame, spec: ReportSpec, prepared: DataFrame | None = None) -> dict[str, DataFrame]:
