@@ -1,9 +1,10 @@
 """Reports kept current while run results land.
 
-The per-CPU-type report is maintained incrementally: each batch adds its new
-runs' partial sums (one row per CPU type) and its new (CPU type, host) pairs,
-both stored per batch id so a retried batch replaces its own rows. The report
-is then a small aggregate over those rows, rewritten after every batch.
+The per-CPU-type report is maintained incrementally: each batch stores the
+cumulative sums per CPU type (the newest earlier version plus its new runs)
+and its new (CPU type, host) pairs, both under its batch id so a retried batch
+replaces its own rows. The report is a small aggregate over the newest
+version and the host pairs, rewritten after every batch.
 
 The full run report includes overlap, which a late run changes for runs that
 already landed; after each batch it is recomputed in batch over the stored
@@ -20,6 +21,7 @@ from runscope.functions.numeric import DEC2, exact_mean, hundredths
 from runscope.operators.purge import purge, purge_flags
 from runscope.plans.report import STANDARD_SPEC, ReportSpec, prepare_runs
 from runscope.streaming.ingest import (
+    BATCH_COLUMN,
     BROADCAST_KEYS_LIMIT,
     append_batch,
     read_ingested,
@@ -50,9 +52,31 @@ def cpu_partials(added: DataFrame) -> DataFrame:
     )
 
 
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest batch version of a versioned table (the newest
+    before `before` when given), or None when there is none."""
+    stored = read_stored(spark, table)
+    if stored is None:
+        return None
+    if before is not None:
+        stored = stored.filter(F.col(BATCH_COLUMN) < before)
+    newest = stored.agg(F.max(BATCH_COLUMN)).first()[0]
+    return None if newest is None else stored.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+
+
 def update_cpu_state(added: DataFrame, batch_id: int, state: str) -> None:
+    """Stores the cumulative per-CPU-type sums after this batch as version
+    `batch_id` (newest earlier version plus this batch's runs), so the report
+    reads one small version instead of every batch's rows, and a retried batch
+    rebuilds the same version."""
     spark = added.sparkSession
-    append_batch(cpu_partials(added), f"{state}/partials", batch_id, [])
+    delta = cpu_partials(added)
+    previous = latest_version(spark, f"{state}/partials", before=batch_id)
+    both = delta if previous is None else previous.unionByName(delta)
+    cumulative = both.groupBy("cpu_type").agg(
+        *[F.sum(c).alias(c) for c in ("uses", "rt_sum", "rt_n", "rtt_sum", "rtt_n", "new_sum")]
+    )
+    append_batch(cumulative, f"{state}/partials", batch_id, [])
     pairs = valid(added).filter(F.col("vm_uptime").isNotNull()).select("cpu_type", "vm_uptime").distinct()
     seen = stored_before(spark, f"{state}/hosts", batch_id, ["cpu_type", "vm_uptime"])
     if seen is not None:
@@ -64,7 +88,7 @@ def update_cpu_state(added: DataFrame, batch_id: int, state: str) -> None:
 
 def cpu_report_from_state(spark: SparkSession, state: str) -> DataFrame:
     """The per-CPU-type report from the stored partial sums and host pairs."""
-    parts = read_stored(spark, f"{state}/partials")
+    parts = latest_version(spark, f"{state}/partials")
     hosts = read_stored(spark, f"{state}/hosts")
     if parts is None:
         parts = spark.createDataFrame([], PARTIALS_SCHEMA)
