@@ -195,16 +195,32 @@ def add_tenancy(kept: DataFrame, spec: ReportSpec) -> DataFrame:
     return kept
 
 
-def raw_section(runs: DataFrame, spec: ReportSpec, key: str | None = None) -> DataFrame:
+def raw_section(runs: DataFrame, spec: ReportSpec, key: str | None = None, ordered: bool = True) -> DataFrame:
     """Runs with the report's visible columns (sorted by name), ordered by the
-    group key, then arrival order."""
+    group key, then arrival order (`ordered=False` leaves the order to a later
+    sort on `raw_order_key`)."""
     hidden = set(spec.ignore_from_all) | {"metrics", "attrs"}
     cols = sorted(c for c in runs.columns if c not in hidden)
+    if not ordered:
+        return runs.select(*cols, raw_order_key(key).alias("_order"))
     order = ([F.col(key).asc_nulls_first()] if key else []) + run_order_columns()
     # Sort on the full rows (order columns may be hidden), then show the visible ones.
     return runs.orderBy(*order).select(*cols)
 
 
+def raw_order_key(key: str | None = None) -> F.Column:
+    """Text that sorts like (group key, arrival order): key nulls first, then
+    end time with unknown ends last, file path and record id."""
+    parts = [sort_text(F.col(key))] if key else []
+    parts += [
+        F.when(F.col("end_time").isNull(), F.lit("1")).otherwise(F.lit("0")),
+        sort_text(F.col("end_time")),
+        F.coalesce(F.col("file_path"), F.lit("")),
+        sort_text(F.col("record_id")),
+    ]
+    return F.concat_ws("\u0001", *parts)
+
+
 def report_tables(records: DataFrame, spec: ReportSpec, prepared: DataFrame | None = None) -> dict[str, DataFrame]:
     """All sections of a report as DataFrames, keyed by section name. Group
     keys the runs lack or that a more specific key supersedes give no section.
@@ -298,22 +314,55 @@ def report_document(records: DataFrame, spec: ReportSpec, title: str = "Run repo
     """The whole report as one text document: rows (section_no, part, sort_key,
     line) that, sorted, give the preamble, raw runs, group sections and
     footers. No ordering is done here; a sink sorts with a distributed sort
-    (`orderBy`) and writes the lines in that order."""
-    tables = report_tables(records, spec)
+    (`orderBy`) and writes the lines in that order.
+
+    All group sections come from one pass over the long group table: each
+    row's section and visible columns are chosen by its group column."""
     spark = records.sparkSession
+    r = prepare_runs(records, spec)
+    spec = resolve_groups(spec, r)
+    flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
+    kept = add_tenancy(purge(flagged), spec)
+    groups = group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list,
+                            compat=spec.compat)
     schema = "section_no int, part int, sort_key string, line string"
     pre = [title, f"groups={';'.join(spec.output_groups)} overlap={spec.overlap_filter or 'none'}"]
-    out = spark.createDataFrame([(0, i, "", t) for i, t in enumerate(pre)], schema)
-    for s_no, (name, df) in enumerate(tables.items(), start=1):
-        cols = df.columns
-        head = spark.createDataFrame([(s_no, 0, "", f"{name}:"), (s_no, 1, "", ",".join(cols))], schema)
-        body = df.select(
-            F.lit(s_no).alias("section_no"),
-            F.lit(2).alias("part"),
-            F.concat(sort_text(F.col(cols[0])), F.lit("\u0000"), _csv_line(cols)).alias("sort_key"),
+    heads = [(0, i, "", t) for i, t in enumerate(pre)]
+    bodies: list[DataFrame] = []
+
+    def add(no: int, name: str, df: DataFrame) -> None:
+        cols = [c for c in df.columns if c != "_order"]
+        heads.extend([(no, 0, "", f"{name}:"), (no, 1, "", ",".join(cols))])
+        key = F.col("_order") if "_order" in df.columns else sort_text(F.col(cols[0]))
+        bodies.append(df.select(
+            F.lit(no).alias("section_no"), F.lit(2).alias("part"),
+            F.concat(key, F.lit("\u0000"), _csv_line(cols)).alias("sort_key"),
             _csv_line(cols).alias("line"),
-        )
-        out = out.unionByName(head).unionByName(body)
+        ))
+
+    add(1, "raw", raw_section(r, spec, ordered=False))
+    section_of = F.lit(None).cast("int")
+    line_of = F.lit(None).cast("string")
+    for i, g in enumerate(spec.output_groups):
+        hidden = set(spec.ignore_from_groups) | set(spec.ignore_by_group.get(g, ()))
+        cols = [c for c in groups.columns if c != "group_column" and c not in hidden]
+        heads.extend([(2 + i, 0, "", f"group_{g}:"), (2 + i, 1, "", ",".join(cols))])
+        section_of = F.when(F.col("group_column") == g, F.lit(2 + i)).otherwise(section_of)
+        line_of = F.when(F.col("group_column") == g, _csv_line(cols)).otherwise(line_of)
+    if spec.output_groups:
+        bodies.append(groups.select(
+            section_of.alias("section_no"), F.lit(2).alias("part"),
+            F.concat(sort_text(F.col("group_value")), F.lit("\u0000"), line_of).alias("sort_key"),
+            line_of.alias("line"),
+        ))
+    no = 2 + len(spec.output_groups)
+    for g in spec.output_raw_of_group:
+        add(no, f"raw_{g}", raw_section(kept, spec, g, ordered=False))
+        no += 1
+    add(no, "footer", report_counts(flagged, [g for g in spec.output_groups if g in flagged.columns]))
+    out = spark.createDataFrame(heads, schema)
+    for b in bodies:
+        out = out.unionByName(b)
     return out
 
 

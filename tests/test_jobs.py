@@ -179,3 +179,23 @@ def test_report_with_tenancy_groups(spark, sf001):
     assert labelled and all(k.rsplit(" - ", 1)[1].isdigit() for k in labelled)
     totals = {r.group_column: r.uses for r in group_report(records, spec).filter(F.col("group_column") == "z_all").collect()}
     assert totals["z_all"] == sum(per_it.values())
+
+
+def test_document_raw_sections_in_arrival_order(spark, sf001):
+    from runscope.plans.report import report_document, write_document
+
+    records = spark.read.parquet(os.path.join(sf001, "run_records.parquet"))
+    path = write_document(report_document(records, STANDARD_SPEC), os.path.join(_tmp(), "doc"))
+    lines = [line for p in sorted(q for q in os.listdir(path) if q.startswith("part-"))
+             for line in open(os.path.join(path, p)).read().splitlines()]
+    head = lines.index("raw_function_memory:")
+    cols = lines[head + 1].split(",")
+    rows = []
+    for line in lines[head + 2:]:
+        if line == "footer:":
+            break
+        rows.append(dict(zip(cols, line.split(","))))
+    keys = [(int(r["function_memory"]) if r["function_memory"] != "NONE" else -1,
+             r["end_time"] == "NONE", int(r["end_time"]) if r["end_time"] != "NONE" else 0, r["file_path"],
+             int(r["record_id"])) for r in rows]
+    assert len(keys) > 10 and keys == sorted(keys)
