@@ -226,7 +226,7 @@ def report_tables(records: DataFrame, spec: ReportSpec, prepared: DataFrame | No
     keys the runs lack or that a more specific key supersedes give no section.
     `prepared` may hold the output of `prepare_runs` computed beforehand."""
     r = prepare_runs(records, spec) if prepared is None else prepared
-    spec = resolve_groups(spec, r)
+    spec = resolve_groups(spec, valid(records))
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = add_tenancy(purge(flagged), spec)
     out: dict[str, DataFrame] = {"raw": raw_section(r, spec)}
@@ -320,7 +320,7 @@ def report_document(records: DataFrame, spec: ReportSpec, title: str = "Run repo
     row's section and visible columns are chosen by its group column."""
     spark = records.sparkSession
     r = prepare_runs(records, spec)
-    spec = resolve_groups(spec, r)
+    spec = resolve_groups(spec, valid(records))
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = add_tenancy(purge(flagged), spec)
     groups = group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list,
