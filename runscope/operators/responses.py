@@ -31,6 +31,14 @@ def extract_record_text(cli: Column, body: Column) -> Column:
     )
 
 
+def round_binary(x: Column, places: int) -> Column:
+    """A double rounded half to even on its exact binary value (as a calling
+    client computing in floating point rounds it): the value is written out
+    with 20 decimals, which shows the binary expansion, then rounded."""
+    exact = F.format_string("%.20f", x).try_cast("decimal(38,20)")
+    return F.when(x.isNotNull(), F.bround(exact, places).cast("double"))
+
+
 def decode(responses: DataFrame) -> DataFrame:
     """Adds `record` (map of the record's fields as text, null when the text
     is not a JSON object) and `reject_reason`."""
@@ -60,7 +68,7 @@ def runs_from_responses(decoded: DataFrame) -> DataFrame:
         r.getItem("platform").alias("platform"),
         runtime.alias("runtime"),
         rtt.alias("round_trip_time"),
-        F.round(rtt - F.floor(F.abs(runtime)) * F.signum(runtime), 2).alias("latency"),
+        round_binary(rtt - F.floor(F.abs(runtime)) * F.signum(runtime), 2).alias("latency"),
         F.when(cpu_type.isNotNull() & cpu_model.isNotNull(), F.concat(cpu_type, F.lit(" - Model "), cpu_model))
         .otherwise(cpu_type)
         .alias("cpu_type"),

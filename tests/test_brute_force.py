@@ -18,6 +18,7 @@ from runscope.plans import run_queries as rq
 from runscope.plans import table_queries as tq
 
 SCALES = ["sf0.01", "odd"]
+DECODE_SCALES = ["sf0.01", "sf0.1", "odd"]
 
 
 def _table(folder: str, name: str) -> pd.DataFrame:
@@ -57,7 +58,7 @@ def _decode(text: str):
     return None
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", DECODE_SCALES)
 def test_response_decoding(spark, data_root, scale):
     folder = _folder(data_root, scale)
     calls = _table(folder, "call_responses")
@@ -84,6 +85,10 @@ def test_response_decoding(spark, data_root, scale):
         assert row.runtime == runtime
         t, m = rec.get("cpuType"), rec.get("cpuModel")
         assert row.cpu_type == (f"{t} - Model {m}" if t is not None and m is not None else t)
+        call = calls[calls["call_id"] == cid].iloc[0]
+        if runtime is not None and not pd.isna(call.call_end_time):
+            rtt = (call.call_end_time - call.call_start_time) * 1000
+            assert row.round_trip_time == rtt and row.latency == round(rtt - int(runtime), 2)
 
 
 @pytest.mark.parametrize("scale", SCALES)
