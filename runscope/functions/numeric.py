@@ -95,3 +95,11 @@ def is_number_text(text: Column | str) -> Column:
 def price_gb_seconds_units(runtime_hundredths: Column, memory_mb: Column, price_units: int = 1667) -> Column:
     """Cost of one run in 1e-16 dollars: runtime/1000 s x price (1e-8 $) x MB/1000."""
     return runtime_hundredths * memory_mb.cast(INT_DEC) * F.lit(price_units)
+
+
+def round_binary(x: Column, places: int) -> Column:
+    """A double rounded half to even on its exact binary value, as a program
+    computing in floating point rounds it: the value is written out with 20
+    decimals, which shows its binary expansion, then rounded as a decimal."""
+    exact = F.format_string("%.20f", x).try_cast("decimal(38,20)")
+    return F.when(x.isNotNull(), F.bround(exact, places).cast("double"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from runscope.functions.json_maps import json_object_map
 from runscope.functions.labels import ALL_RUNS_LABEL
+from runscope.functions.numeric import round_binary
 
 # Length of google's envelope once line breaks are removed:
 # "executionId: " + 12-character id + "result: '".
@@ -31,14 +32,6 @@ def extract_record_text(cli: Column, body: Column) -> Column:
     )
 
 
-def round_binary(x: Column, places: int) -> Column:
-    """A double rounded half to even on its exact binary value (as a calling
-    client computing in floating point rounds it): the value is written out
-    with 20 decimals, which shows the binary expansion, then rounded."""
-    exact = F.format_string("%.20f", x).try_cast("decimal(38,20)")
-    return F.when(x.isNotNull(), F.bround(exact, places).cast("double"))
-
-
 def decode(responses: DataFrame) -> DataFrame:
     """Adds `record` (map of the record's fields as text, null when the text
     is not a JSON object) and `reject_reason`."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runscope.functions.dialects import MS_PER_TICK
+from runscope.functions.numeric import round_binary
 
 # /proc/stat CPU line fields after the name, in order.
 STAT_FIELDS = ["user", "nice", "system", "idle", "iowait", "irq", "softirq", "steal", "guest", "guest_nice"]
@@ -289,12 +290,12 @@ def memory_recommendation(runs: DataFrame, memory: str = "function_memory", user
     x = F.when(available - utilized < 0.1, available * 1.1).otherwise(utilized)
 
     def clamp(v: Column) -> Column:
-        return F.least(F.greatest(F.bround(v, 0), F.lit(float(REC_MIN_MB))), F.lit(float(REC_MAX_MB))).cast("int")
+        return F.least(F.greatest(round_binary(v, 0), F.lit(float(REC_MIN_MB))), F.lit(float(REC_MAX_MB))).cast("int")
 
     return runs.withColumns(
         {
-            "available_cpus": F.bround(available, 3),
-            "utilized_cpus": F.bround(utilized, 3),
+            "available_cpus": round_binary(available, 3),
+            "utilized_cpus": round_binary(utilized, 3),
             "recommended_memory": clamp(F.lit(REC_SLOPE) * x + F.lit(REC_INTERCEPT)),
             "recommended_memory_inverted": clamp((x - F.lit(REC_INTERCEPT)) / F.lit(REC_SLOPE)),
         }

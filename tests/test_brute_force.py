@@ -8,7 +8,6 @@ import json
 import math
 import os
 import re
-from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
 import pandas as pd
@@ -190,7 +189,7 @@ def _normalized(metrics: dict) -> dict:
     }
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", DECODE_SCALES)
 def test_memory_recommendation(spark, data_root, scale):
     folder = _folder(data_root, scale)
     got = {r.record_id: r for r in rq.recommend_memory(spark, folder).collect()}
@@ -206,15 +205,14 @@ def test_memory_recommendation(spark, data_root, scale):
         x = available * 1.1 if available - utilized < 0.1 else utilized
 
         def clamp(v):
-            return int(min(max(float(Decimal(repr(v)).quantize(Decimal(1), ROUND_HALF_EVEN)), 128), 10240))
+            return int(min(max(round(v), 128), 10240))
 
         want[r.record_id] = (clamp(0.000556 * x + 0.012346), clamp((x - 0.012346) / 0.000556), available, utilized)
     assert set(got) == set(want)
     for rid, (lit, inv, available, utilized) in want.items():
         row = got[rid]
         assert (row.recommended_memory, row.recommended_memory_inverted) == (lit, inv)
-        assert row.available_cpus == pytest.approx(available, abs=5e-4)
-        assert row.utilized_cpus == pytest.approx(utilized, abs=5e-4)
+        assert (row.available_cpus, row.utilized_cpus) == (round(available, 3), round(utilized, 3))
 
 
 @pytest.mark.parametrize("scale", SCALES)
