@@ -99,7 +99,29 @@ def price_gb_seconds_units(runtime_hundredths: Column, memory_mb: Column, price_
 
 def round_binary(x: Column, places: int) -> Column:
     """A double rounded half to even on its exact binary value, as a program
-    computing in floating point rounds it: the value is written out with 20
-    decimals, which shows its binary expansion, then rounded as a decimal."""
-    exact = F.format_string("%.20f", x).try_cast("decimal(38,20)")
-    return F.when(x.isNotNull(), F.bround(exact, places).cast("double"))
+    computing in floating point rounds it (2.675 is stored as 2.67499999...
+    and rounds down; 679.125 is exact and rounds to even).
+
+    |x| is written exactly as M / 2^k with an integer M < 2^53 (scaling by a
+    power of two is exact), and M * 10^places / 2^k is divided with half-even
+    rounding in integral decimals. Values of 2^53 and more are integers
+    already; values below 2^-10 fall back to rounding their decimal text."""
+    ax = F.abs(x)
+    e0 = F.floor(F.log2(ax))
+    e = (
+        F.when(F.pow(F.lit(2.0), e0) > ax, e0 - 1)
+        .when(F.pow(F.lit(2.0), e0 + 1) <= ax, e0 + 1)
+        .otherwise(e0)
+    )
+    k = (F.lit(52) - e).cast("int")
+    m = (ax * F.pow(F.lit(2.0), k)).cast(INT_DEC)
+    den = F.call_function("shiftleft", F.lit(1).cast("long"), k).cast(INT_DEC)
+    q = half_even_quotient(m * F.lit(10**places).cast(INT_DEC), den)
+    exact = (F.signum(x) * q.cast("double")) / F.lit(float(10**places))
+    return (
+        F.when(x.isNull(), F.lit(None).cast("double"))
+        .when(ax == 0, x)
+        .when(ax >= F.lit(float(2**53)), x)
+        .when(ax < F.lit(2.0**-10), F.bround(x, places))
+        .otherwise(exact)
+    )

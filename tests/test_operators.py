@@ -313,3 +313,18 @@ def test_overlap_property(spark, intervals):
         got = dict(rows(runtime_overlap(df, ["function_name"] if keyed else [], slices=3), "record_id",
                         "runtime_overlap"))
         assert got == _brute_overlap(data, keyed)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.floats(min_value=-1e9, max_value=1e9, allow_nan=False),
+                          st.integers(-80000, 80000).map(lambda i: i / 8),
+                          st.integers(-100000, 100000).map(lambda i: i / 1000)), min_size=1, max_size=200))
+def test_round_binary_matches_float_rounding(spark, values):
+    from runscope.functions.numeric import round_binary
+
+    values = values + [2.675, 679.125, -0.125, 0.5, 1.5, 2.5, 0.0, 1e-5, 0.0009, 123456.785]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.select("x", round_binary(F.col("x"), 0).alias("r0"), round_binary(F.col("x"), 2).alias("r2"),
+                    round_binary(F.col("x"), 3).alias("r3")).collect()
+    for r in got:
+        assert r.r2 == round(r.x, 2) and r.r3 == round(r.x, 3) and r.r0 == float(round(r.x)), r
