@@ -277,10 +277,17 @@ def test_csv_lines_and_aligned_columns(spark, data_root, scale):
     lines = [r.line for r in tq.write_sales_csv(spark, folder).collect()]
     sales = tq.sales_etl(spark, folder).collect()
     assert lines.count(lines[0]) == 1 and lines[0].startswith("Region,Country,") and len(lines) == len(sales) + 1
-    for r in sales[:50]:
-        text = (f"{r.order_date.month}/{r.order_date.day}/{r.order_date.year},{r.order_id},"
-                f"{r.ship_date.month}/{r.ship_date.day}/{r.ship_date.year}")
-        assert any(text in line and line.endswith(f",{r.order_processing_time},{r.gross_margin}") for line in lines)
+    def date(d):
+        return f"{d.month}/{d.day}/{d.year}"
+
+    want = sorted(
+        ",".join([r.region, r.country, r.item_type, r.sales_channel, r.order_priority, date(r.order_date),
+                  str(r.order_id), date(r.ship_date), str(r.units_sold), f"{r.unit_price:.2f}", f"{r.unit_cost:.2f}",
+                  f"{r.total_revenue:.2f}", f"{r.total_cost:.2f}", f"{r.total_profit:.2f}",
+                  str(r.order_processing_time), f"{r.gross_margin:.2f}"])
+        for r in sales
+    )
+    assert sorted(lines[1:]) == want
     aligned = rq.align_schema(spark, folder)
     keys = set()
     for m in _table(folder, "run_records")["metrics"]:

@@ -199,3 +199,14 @@ def test_document_raw_sections_in_arrival_order(spark, sf001):
              r["end_time"] == "NONE", int(r["end_time"]) if r["end_time"] != "NONE" else 0, r["file_path"],
              int(r["record_id"])) for r in rows]
     assert len(keys) > 10 and keys == sorted(keys)
+
+
+def test_command_line_lists_and_runs_reports(spark, sf001, capsys):
+    from runscope.__main__ import main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert any(line.startswith("run_report: ") for line in listed) and len(listed) > 60
+    out = os.path.join(_tmp(), "cpu")
+    assert main(["run", "cpu_type_report", sf001, out, "--format", "json"]) == 0
+    assert spark.read.json(out).count() > 0
