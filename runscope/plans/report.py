@@ -28,7 +28,7 @@ from runscope.operators.grouping import group_sections
 from runscope.operators.overlap import runtime_overlap
 from runscope.operators.purge import purge, purge_flags, report_counts
 from runscope.operators.tenancy import with_tenancy
-from runscope.session import local_path
+from runscope.session import local_path, scratch_scope
 from runscope.sources.tables import distinct_records, valid
 
 
@@ -261,13 +261,15 @@ def write_report(records: DataFrame, spec: ReportSpec, out_dir: str) -> str:
     folder, and returns that folder."""
     target = unused_path(out_dir)
     # Every section reads the prepared runs; they are kept for the job's
-    # duration (spilling to disk as needed) and released at its end.
-    prepared = prepare_runs(records, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in report_tables(records, spec, prepared).items():
-            df.write.mode("errorifexists").option("header", True).csv(f"{target}/{name}")
-    finally:
-        prepared.unpersist()
+    # duration (spilling to disk as needed) and released at its end, with any
+    # scratch copies the job made.
+    with scratch_scope(records.sparkSession):
+        prepared = prepare_runs(records, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, df in report_tables(records, spec, prepared).items():
+                df.write.mode("errorifexists").option("header", True).csv(f"{target}/{name}")
+        finally:
+            prepared.unpersist()
     return target
 
 

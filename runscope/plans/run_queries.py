@@ -30,6 +30,7 @@ from runscope.operators.pipelines import stage_running_totals as running_totals
 from runscope.operators.purge import purge, purge_flags
 from runscope.operators.purge import report_counts as footer_counts
 from runscope.operators.tenancy import tenancy as host_tenancy
+from runscope.session import scratch_scope
 from runscope.sources.tables import records, run_records, runs
 
 # Experiments the standard reports refer to.
@@ -588,16 +589,18 @@ def save_baseline_lists(spark: SparkSession, folder: str, out: str,
 def save_runtime_models(spark: SparkSession, folder: str, out: str) -> str:
     """Stores each function's fitted runtime model (intercept, coefficients,
     feature names) with its quality figures."""
-    model = fit_runtime_model(spark, folder).withColumn(
-        "features", F.array(*[F.lit(f) for f in analysis.MODEL_FEATURES])
-    )
-    model.write.mode("overwrite").parquet(out)
+    with scratch_scope(spark):
+        model = fit_runtime_model(spark, folder).withColumn(
+            "features", F.array(*[F.lit(f) for f in analysis.MODEL_FEATURES])
+        )
+        model.write.mode("overwrite").parquet(out)
     return out
 
 
 def write_raw_by_group(spark: SparkSession, folder: str, out: str, key: str = "function_memory") -> str:
     """One folder per key value holding its runs in arrival order."""
-    raw_by_group(spark, folder, key).write.mode("overwrite").partitionBy(key).parquet(out)
+    with scratch_scope(spark):
+        raw_by_group(spark, folder, key).write.mode("overwrite").partitionBy(key).parquet(out)
     return out
 
 

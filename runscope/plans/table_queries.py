@@ -13,6 +13,7 @@ from runscope.operators import report_archive, responses, sales, telemetry
 from runscope.sinks.tables import folder_size, write_runs
 from runscope.sinks.tables import write_sales_csv as write_sales_files
 from runscope.sources.sales_files import read_sales_lines
+from runscope.session import scratch_scope
 from runscope.sources.tables import table
 
 
@@ -64,9 +65,10 @@ def write_sales_csv(spark: SparkSession, folder: str) -> DataFrame:
 def sales_etl_job(spark: SparkSession, src: str, dst: str) -> tuple[str, int]:
     """Entry point: CSV files under `src` to '<stem>-et<ext>' files under `dst`,
     rejected lines to `dst/_rejects`; returns the output location and size."""
-    out, bad = sales.transform(read_sales_lines(spark, src))
-    write_sales_files(out, dst)
-    bad.write.mode("overwrite").parquet(f"{dst.rstrip('/')}/_rejects")
+    with scratch_scope(spark):
+        out, bad = sales.transform(read_sales_lines(spark, src))
+        write_sales_files(out, dst)
+        bad.write.mode("overwrite").parquet(f"{dst.rstrip('/')}/_rejects")
     return dst, folder_size(spark, dst)
 
 

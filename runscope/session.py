@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,9 +61,36 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Scratch folders made inside an open `scratch_scope`, innermost scope last.
+_SCOPES: list[list[str]] = []
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    if _SCOPES:
+        _SCOPES[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Removes, on leaving, the scratch folders made inside the block (and only
+    those). For jobs that write their results inside the block: once the
+    writes are done, no plan reads the scratch copies any more."""
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            fs = p.getFileSystem(conf)
+            if fs.exists(p):
+                fs.delete(p, True)
 
 
 def local_path(path: str) -> str | None:

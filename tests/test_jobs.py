@@ -210,3 +210,23 @@ def test_command_line_lists_and_runs_reports(spark, sf001, capsys):
     out = os.path.join(_tmp(), "cpu")
     assert main(["run", "cpu_type_report", sf001, out, "--format", "json"]) == 0
     assert spark.read.json(out).count() > 0
+
+
+def test_jobs_remove_their_scratch_copies(spark, monkeypatch):
+    from runscope.operators import running
+    from runscope.session import checkpoint_root
+    from runscope.sources.sales_files import read_sales_lines
+
+    monkeypatch.setattr(running, "SMALL_INPUT_BYTES", -1)
+    src, dst = _tmp(), os.path.join(_tmp(), "out")
+    # Made-up upload: a header and a few rows.
+    with open(os.path.join(src, "upload.csv"), "w") as f:
+        f.write("Region,Country\nR,C,T,Online,C,3/1/2020,7,2/28/2020,5,1.00,0.50,8.00,4.00,1.00\n")
+    root = checkpoint_root(spark)
+    root = root[len("file:"):] if root.startswith("file:") else root
+    before = set(os.listdir(root))
+    tq.sales_etl_job(spark, src, dst)
+    assert not {d for d in set(os.listdir(root)) - before if d.startswith("running-")}
+    lines = read_sales_lines(spark, src)
+    assert lines.count() == 2
+    assert {d for d in set(os.listdir(root)) - before if d.startswith("running-")}
