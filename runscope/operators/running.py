@@ -14,6 +14,9 @@ slice them differently. The sliced rows are therefore written once, as a
 Parquet table in the cluster's checkpoint folder, and both the totals and the
 join back read that copy. It also cuts lineage: a lost executor recomputes
 from the copy, not from the upstream shuffles.
+
+Inputs that Catalyst estimates as small skip all of this and use one window
+per group, since no group can then be large.
 """
 
 from __future__ import annotations
@@ -48,7 +51,9 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _per_group(df, group_by, order_by, aggs, exclusive):
+def _per_group(df: DataFrame, group_by: Sequence[str], order_by: Sequence[Column],
+               aggs: Mapping[str, tuple[str, Column]], exclusive: bool) -> DataFrame:
+    """The same aggregates with one window per group (for small inputs)."""
     w = Window.partitionBy(*[F.col(c) for c in group_by]).orderBy(*order_by)
     frame = w.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
     return df.withColumns({n: (F.sum if k == "sum" else F.max)(e).over(frame) for n, (k, e) in aggs.items()})
