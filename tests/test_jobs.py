@@ -230,3 +230,13 @@ def test_jobs_remove_their_scratch_copies(spark, monkeypatch):
     lines = read_sales_lines(spark, src)
     assert lines.count() == 2
     assert {d for d in set(os.listdir(root)) - before if d.startswith("running-")}
+
+
+def test_enrichment_and_response_jobs_write_tables(spark, sf001):
+    out = os.path.join(_tmp(), "enriched")
+    tq.enrich_captures_job(spark, sf001, out)
+    assert spark.read.parquet(out).count() == tq.probe_capture_enrichment(spark, sf001).count()
+    responses = spark.read.parquet(os.path.join(sf001, "call_responses.parquet"))
+    runs_path, rejects_path = tq.ingest_responses_job(spark, responses, os.path.join(_tmp(), "calls"))
+    got = spark.read.parquet(runs_path).count() + spark.read.parquet(rejects_path).count()
+    assert got == responses.count()
