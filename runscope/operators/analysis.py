@@ -33,15 +33,16 @@ def exact_percentiles(
     percentile needs are kept for the final step."""
     by = list(by)
     vals = df.filter(F.col(value).isNotNull()).select(*by, value)
-    stats = vals.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
+    # Over all rows, so a group whose values are all null still gets a row (n = 0).
+    stats = df.groupBy(*by).agg(
+        F.count(value).alias("n"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("stddev"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
     ranked = positions(vals, by, [F.col(value)], "_rank")
-    wanted = stats.select(*by, "n")
+    wanted = stats.filter(F.col("n") > 0).select(*by, "n")
     for name, p in probs.items():
         pos = F.lit(p) * (F.col("n") - 1)
         wanted = wanted.withColumn(f"_k_{name}", F.floor(pos).cast("long") + 1).withColumn(
@@ -71,8 +72,7 @@ def exact_percentiles(
             for n in probs
         ],
     )
-    groups = df.select(*by).distinct()
-    out = join_null_safe(join_null_safe(groups, stats, by, "left"), interp, by, "left")
+    out = join_null_safe(stats, interp, by, "left")
     return out.select(
         *by,
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
