@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import contamination, line_dedup, near_duplicates, packing, quality
+from runscope.llm import contamination, language_model, line_dedup, near_duplicates, packing, quality, secret_scan, surrogates, token_files, top_products
+from runscope.session import scratch_folder
 
 # Documents whose hash has this remainder never train the quality classifier.
 QUALITY_FOLDS, QUALITY_THRESHOLD = 5, 0.3
+# Documents in one fold of seven are held out from the language model.
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 7, 2
 
 
 def fold(folds: int) -> F.Column:
@@ -52,3 +57,41 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = quality.quality_score(quality_model(spark, folder), F.col("text"))
     scored = read(spark, folder, "documents").select("doc_id", (fold(QUALITY_FOLDS) == 0).alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document, and how many of them only its owner has."""
+    found = secret_scan.scan_secrets(read(spark, folder, "documents"))
+    names = [k.name for k in secret_scan.BASE_KINDS]
+    base = F.filter("spans", lambda s: s["kind"].isin(names))
+    count = lambda name: F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+    return found.select("doc_id", *map(count, names), F.sha2(secret_scan.span_text(base), 256).alias("base_sha256"), secret_scan.span_text(F.col("spans")).alias("spans"), "n_examples", "n_owner_specific")
+
+
+def private_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with surrogates in place of personal data. The key comes
+    from the setting `spark.runscope.surrogateKey`; with another key, the same
+    entities get other surrogates."""
+    key = spark.conf.get("spark.runscope.surrogateKey", "no key set")
+    return surrogates.replace_personal_data(read(spark, folder, "documents"), key)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner products."""
+    return top_products.top_products(read(spark, folder, "embeddings"), F.col("id") % 50 == 0)
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as a token folder under the checkpoint folder and
+    returns where each document's tokens lie, as read back from its files."""
+    path = scratch_folder(spark, "tokens")
+    token_files.write_tokens(read(spark, folder, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
+    return token_files.token_index(spark, path)
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is, given the documents outside the held-out fold."""
+    held_out = fold(LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    scored = language_model.score_texts(read(spark, folder, "documents"), ~held_out, ranks, end_id=50256)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

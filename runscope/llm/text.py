@@ -13,11 +13,18 @@ PIECE_BYTES = 2 << 20
 
 # Lower-cased word bytes: digits, letters and every byte of a non-ASCII
 # character. All other bytes map to 0 and separate words.
-_WORD_BYTES = np.zeros(256, np.uint8)
-_WORD_BYTES[0x30:0x3A] = np.arange(0x30, 0x3A)
-_WORD_BYTES[0x61:0x7B] = np.arange(0x61, 0x7B)
-_WORD_BYTES[0x41:0x5B] = np.arange(0x61, 0x7B)
-_WORD_BYTES[0x80:] = np.arange(0x80, 0x100)
+LETTERS_AND_DIGITS = np.zeros(256, np.uint8)
+LETTERS_AND_DIGITS[0x30:0x3A] = np.arange(0x30, 0x3A)
+LETTERS_AND_DIGITS[0x61:0x7B] = np.arange(0x61, 0x7B)
+LETTERS_AND_DIGITS[0x41:0x5B] = np.arange(0x61, 0x7B)
+LETTERS_AND_DIGITS[0x80:] = np.arange(0x80, 0x100)
+
+# The same where only ASCII white space separates words. The zero byte takes
+# the place of "A", which lower-casing frees.
+SPACED_WORDS = np.arange(256, dtype=np.uint8)
+SPACED_WORDS[0x41:0x5B] += 0x20
+SPACED_WORDS[0] = 0x41
+SPACED_WORDS[[0x20, *range(0x09, 0x0E)]] = 0
 
 _POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64))
 
@@ -43,10 +50,11 @@ def pieces(offsets: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = LETTERS_AND_DIGITS) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word (ASCII letters lower-cased) and, per text,
-    the index of its first word (one more at the end)."""
-    code = _WORD_BYTES[data]
+    the index of its first word (one more at the end). `word_bytes` gives each
+    byte's code within words, or 0 where it separates them."""
+    code = word_bytes[data]
     inside = code > 0
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
