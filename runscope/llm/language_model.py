@@ -47,6 +47,12 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarra
         yield slice(a, b), np.concatenate([words, np.full(b - a, _END)]), np.concatenate([row, np.arange(b - a)])
 
 
+def _sample(rows: DataFrame, size: int, salt: int) -> DataFrame:
+    """About `size` rows, picked by a hash of their id where they are read."""
+    share = F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(1 << 40)) / float(1 << 40)
+    return rows.where(share * float(max(1, rows.count())) < size)
+
+
 def frequent_words(rows: DataFrame) -> np.ndarray:
     """Sorted hashes of the words that a bounded sample holds twice or more."""
 
@@ -56,8 +62,7 @@ def frequent_words(rows: DataFrame) -> np.ndarray:
                 word, n = np.unique(words, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(WORD_SAMPLE)
-    counted = sample.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    counted = _sample(rows, WORD_SAMPLE, 0).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
     most = counted.orderBy(F.desc("n"), "word").limit(1 << 18)
     return np.sort(np.append(most.toPandas().word.to_numpy(np.int64).view(np.uint64), _END))
 
@@ -141,7 +146,7 @@ def train_attention_model(rows: DataFrame, tokenizer: str, end_id: int) -> Atten
                 out += [ids[s : s + size].tobytes() for s in starts]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["ids"])
 
-    sample = rows.where("training").orderBy(F.xxhash64("id", F.lit(1)), "id").limit(MODEL_SAMPLE)
+    sample = _sample(rows.where("training"), MODEL_SAMPLE, 1)
     texts = [np.frombuffer(x, np.uint32) for x in sorted(sample.mapInArrow(run, "ids binary").toPandas().ids)]
     counts = np.bincount(np.concatenate([np.array([end_id] * (1 + len(texts)), np.uint32), *texts]), minlength=end_id + 1)
     return AttentionModel.new(end_id + 1, end_id, counts).fit(texts)
