@@ -19,6 +19,13 @@ def union_experiments(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def once_per_record(runs: DataFrame) -> DataFrame:
+    """Each stored record once. Records without an id aren't known to be copies
+    of each other, so all of them stay."""
+    named = runs.where(F.col("record_id").isNotNull()).dropDuplicates(["record_id"])
+    return named.unionByName(runs.where(F.col("record_id").isNull()))
+
+
 def combine_iterations(iterations: Sequence[DataFrame | None], warmup: int = 0, host: str = "vm_id") -> DataFrame:
     """Union of the iterations with 0-based index at least `warmup`, skipping
     failed ones (None); each run gets `iteration` and `vm_iteration` =

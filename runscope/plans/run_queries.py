@@ -119,7 +119,8 @@ def load_experiment(spark: SparkSession, folder: str, experiment: str = MEMORY_S
     r = records(spark, folder, ["experiment", "function_name", "function_memory", "runtime", "platform"],
                 where=F.col("experiment") == experiment)
     return r.withColumns({k: F.lit(v) for k, v in tags.items()}).select(
-        "record_id", "experiment", "function_name", "function_memory", "runtime", "platform", "campaign"
+        "record_id", "experiment", "function_name", "function_memory", "runtime", "platform",
+        *[k for k in tags if k not in r.columns],
     )
 
 
@@ -608,11 +609,12 @@ def compact_result_files(spark: SparkSession, src: str, out: str) -> DataFrame:
     """Reads JSON result files under `src` with the declared run schema, writes
     each record once into a table partitioned by experiment (a rerun replaces
     the experiments it rewrites), and returns the unreadable files."""
+    from runscope.operators.combine import once_per_record
     from runscope.sinks.tables import write_runs
     from runscope.sources.run_files import read_run_files
 
     good, bad = read_run_files(spark, src)
-    write_runs(good.dropDuplicates(["record_id"]), out)
+    write_runs(once_per_record(good), out)
     return bad
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runscope.operators.combine import once_per_record
 from runscope.operators import report_archive, responses, sales, telemetry
 from runscope.sinks.tables import folder_size, write_runs
 from runscope.sinks.tables import write_sales_csv as write_sales_files
@@ -135,7 +136,7 @@ def report_archive_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_runs_job(spark: SparkSession, runs_df: DataFrame, out: str) -> str:
     """Writes records once each into a table partitioned by experiment."""
-    write_runs(runs_df.dropDuplicates(["record_id"]), out)
+    write_runs(once_per_record(runs_df), out)
     return out
 
 

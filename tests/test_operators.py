@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from runscope.functions.numeric import avg_exact
 from runscope.operators import analysis, infrastructure, pipelines, purge, tenancy
+from runscope.operators.combine import once_per_record
+from runscope.operators.grouping import grand_total
 from runscope.operators.ordered import container_lifetime
 from runscope.operators.overlap import concurrency_peak, runtime_overlap
 from runscope.operators.running import positions, running_aggregates
@@ -328,3 +330,14 @@ def test_round_binary_matches_float_rounding(spark, values):
                     round_binary(F.col("x"), 3).alias("r3")).collect()
     for r in got:
         assert r.r2 == round(r.x, 2) and r.r3 == round(r.x, 3) and r.r0 == float(round(r.x)), r
+
+
+def test_records_without_an_id_all_stay(spark):
+    runs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, "b"), (2, "c")], "record_id long, uuid string")
+    assert sorted((r.record_id or 0, r.uuid) for r in once_per_record(runs).collect()) == [(0, "b"), (0, "b"), (1, "a"), (2, "c")]
+
+
+def test_sums_keep_their_fraction(spark):
+    runs = spark.createDataFrame([(10.7, 1), (1.2, 2), (None, None)], "runtime double, new_container int")
+    row = grand_total(runs, sums=["runtime", "new_container"]).first()
+    assert (row.sum_runtime, row.sum_new_container) == (Decimal("11.90"), 3)
