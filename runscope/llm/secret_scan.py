@@ -8,6 +8,7 @@ Everything is DataFrame functions, and values themselves are never returned.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -30,13 +31,16 @@ class Kind:
 BASE_KINDS = (
     Kind("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Kind("access", r"AKIA[A-Z0-9]+", 0, 20),
-    Kind("hex", r"[0-9a-f]+", 0, 24),
+    # Shorter runs would match in every word.
+    Kind("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 # Tokens with a fixed prefix and private keys, which the patterns above miss.
 MORE_KINDS = (Kind("marked", r"gh[pousr]_[A-Za-z0-9]+|xox[abprs]-[A-Za-z0-9-]+|-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 20),)
 
 # From this many owners on, a value counts as a widely copied example.
 EXAMPLE_OWNERS = 3
+# Matches of a text whose positions are summed together.
+BLOCK = 256
 
 
 def _spans(text: Column, kind: Kind, order: int) -> Column:
@@ -44,21 +48,40 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
     pattern = F.lit(kind.pattern)
     gaps, whole, values = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, pattern, 0), F.regexp_extract_all(text, pattern, kind.group)
     parts = F.arrays_zip(F.transform(gaps, F.char_length).alias("gap"), F.transform(whole, F.char_length).alias("long"), values.alias("value"))
-    kept = F.filter(F.arrays_zip(parts.alias("p"), _ends(parts).alias("end")), lambda x: F.char_length(x["p"]["value"]) >= kind.least)
+    placed = _once(parts, lambda p: F.arrays_zip(p.alias("p"), _ends(p).alias("end")))
+    kept = F.filter(placed, lambda x: F.char_length(x["p"]["value"]) >= kind.least)
     spans = F.transform(
         kept,
         lambda x: F.struct(
             (x["end"] - x["p"]["long"]).alias("start"), F.lit(order).alias("order"), x["end"].alias("end"), F.lit(kind.name).alias("kind"), F.sha2(x["p"]["value"], 256).alias("value")
         ),
     )
-    return F.when(text.rlike(kind.pattern if kind.name != "hex" else f"[0-9a-f]{{{kind.least}}}"), spans)
+    return F.when(text.rlike(kind.pattern), spans)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, where `value` is computed a single time: inside a function
+    over an array, it would be computed again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(lengths: Column, start: Column) -> Column:
+    """Running sums of an array, from `start` on."""
+    zero = F.struct(start.alias("at"), F.array().cast("array<int>").alias("ends"))
+    step = lambda s, n: F.struct((s["at"] + n).alias("at"), F.concat(s["ends"], F.array(s["at"] + n)).alias("ends"))
+    return F.aggregate(lengths, zero, step)["ends"]
 
 
 def _ends(parts: Column) -> Column:
-    """Running ends of the matches: the lengths of all gaps and matches so far."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends"))
-    step = lambda s, p: F.struct((s["at"] + p["gap"] + F.coalesce(p["long"], F.lit(0))).alias("at"), F.concat(s["ends"], F.array(s["at"] + p["gap"] + F.coalesce(p["long"], F.lit(0)))).alias("ends"))
-    return F.aggregate(parts, start, step)["ends"]
+    """Running ends of the matches: the lengths of all gaps and matches so far.
+
+    Appending copies an array, so sums run within blocks of matches; texts with
+    very many matches would take quadratic time otherwise."""
+    total = lambda block: F.aggregate(block, F.lit(0), lambda s, n: s + n)
+    lengths = F.transform(parts, lambda p: p["gap"] + F.coalesce(p["long"], F.lit(0)))
+    blocks = _once(lengths, lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_), F.lit(BLOCK)), lambda k: F.slice(all_, k, BLOCK)))
+    ends = lambda b: F.zip_with(b, _running(F.transform(b, total), F.lit(0)), lambda block, end: _running(block, end - total(block)))
+    return F.flatten(_once(blocks, ends))
 
 
 def span_text(spans: Column) -> Column:

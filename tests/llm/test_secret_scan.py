@@ -28,7 +28,7 @@ def plain_spans(text: str | None) -> list[str]:
 def test_spans_equal_a_plain_search(spark):
     texts = ODD_TEXTS + [
         f"Password = 'abcdef' and 東京🙂 {KEY}", "token:token:abcdefgh", "secret=short PASSWD=longer1", "0123456789abcdef" * 4, "AKIASHORT " + KEY + "é",
-        f'api_key="{"ab12" * 9}", apikey: x', "token=" * 400, "🙂" * 50 + "secret: " + "f" * 30, "toKen = ſecret:abcdefgh",
+        f'api_key="{"ab12" * 9}", apikey: x', "token=" * 400, "token=é " * 700 + KEY, "🙂" * 50 + "secret: " + "f" * 30, "toKen = ſecret:abcdefgh",
     ]
     rows = {r.doc_id: r for r in secret_scan.scan_secrets(documents(spark, texts).withColumn("spans", F.lit("clash"))).collect()}
     for k, text in enumerate(texts):
