@@ -39,7 +39,7 @@ def decode(responses: DataFrame) -> DataFrame:
     # Records written as Python literals may end in a trailing comma, which a
     # literal allows and JSON does not.
     text = F.regexp_replace(text, r"([^{,\s])\s*,\s*\}\s*$", "$1}")
-    out = responses.withColumn("record", json_object_map(text, single_quotes=True))
+    out = responses.withColumn("record", json_object_map(text, literals=True))
     reason = F.when(F.col("record").isNull(), "undecodable").when(
         ~F.map_contains_key("record", "version") | F.col("record").getItem("version").isNull(), "no_version"
     )
