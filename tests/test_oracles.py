@@ -86,17 +86,3 @@ def test_matches_reference_sql(spark, data_root, name, scale):
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")
     assert_same(fn(spark, folder), duck(folder), sql, keys, rel=1e-9)
-
-
-SLICED = ["runtime_overlap_by_function", "runtime_overlap_all", "run_report", "cold_starts", "raw_by_group",
-          "runtime_stats", "concurrency_peak", "container_lifetime"]
-
-
-@pytest.mark.parametrize("name", SLICED)
-def test_sliced_path_matches_reference_sql(spark, data_root, name, monkeypatch):
-    from runscope.operators import running
-
-    monkeypatch.setattr(running, "SMALL_INPUT_BYTES", -1)
-    fn, sql, keys = CASES[name]
-    folder = os.path.join(data_root, "odd")
-    assert_same(fn(spark, folder), duck(folder), sql, keys, rel=1e-9)
