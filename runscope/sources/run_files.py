@@ -99,11 +99,19 @@ def read_experiments(spark: SparkSession, root: str, multi_line: bool = True) ->
     return _split_readable(raw, RUN_COLUMNS)
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table whose `experiment` is text as written. Read from partition
+    names alone, an experiment called 007 would come back as the number 7."""
+    found = spark.read.parquet(path)
+    schema = StructType([StructField(f.name, StringType()) if f.name == "experiment" else f for f in found.schema.fields])
+    return found if schema == found.schema else spark.read.schema(schema).parquet(path)
+
+
 def read_runs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Run records from a compacted table (parquet) or JSON result files."""
     if fmt == "json":
         return read_run_files(spark, path)[0]
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def load_experiment(runs: DataFrame, experiment: str, tags: dict[str, str]) -> DataFrame:

@@ -22,7 +22,6 @@ from runscope.operators.purge import purge, purge_flags
 from runscope.plans.report import STANDARD_SPEC, ReportSpec, prepare_runs
 from runscope.streaming.ingest import (
     BATCH_COLUMN,
-    BROADCAST_KEYS_LIMIT,
     append_batch,
     read_ingested,
     read_stored,
@@ -129,9 +128,11 @@ def start_group_report(spark: SparkSession, landing: str, work: str, *, fmt: str
 
 
 def overlap_key(spec: ReportSpec) -> F.Column:
-    """The overlap key as partition text; null keys share one partition, and
-    without an overlap filter all runs share one key."""
-    return F.col(spec.overlap_filter).cast("string") if spec.overlap_filter else F.lit("all")
+    """The overlap key as partition text, never null or empty: partition names
+    can't tell those two apart. Without an overlap filter all runs share one key."""
+    if not spec.overlap_filter:
+        return F.lit("all")
+    return F.coalesce(F.concat(F.lit("key "), F.col(spec.overlap_filter).cast("string")), F.lit("none"))
 
 
 def report_partials(runs: DataFrame, spec: ReportSpec) -> DataFrame:
@@ -199,9 +200,7 @@ def start_run_report(spark: SparkSession, landing: str, work: str, spec: ReportS
         spark_ = added.sparkSession
         touched = valid(added).select(overlap_key(spec).alias("_key")).distinct()
         stored = read_ingested(spark_, runs_table).withColumn("_key", overlap_key(spec))
-        small = touched.count() <= BROADCAST_KEYS_LIMIT
-        side = (F.broadcast(touched) if small else touched).withColumnRenamed("_key", "_touched")
-        affected = stored.join(side, stored["_key"].eqNullSafe(side["_touched"]), "left_semi").drop("_key")
+        affected = stored.join(touched, "_key", "left_semi").drop("_key")
         (
             report_partials(affected, spec)
             .write.mode("overwrite")

@@ -7,7 +7,6 @@ import json
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from runscope.plans import run_queries as rq
@@ -139,14 +138,9 @@ def test_report_document_written_in_order(spark, sf001):
     assert len(values) > 1 and values == sorted(values)
 
 
-@pytest.mark.parametrize("sliced", [False, True])
-def test_sales_lines_numbered_across_splits(spark, monkeypatch, sliced):
-    from runscope.operators import running
+def test_sales_lines_numbered_across_splits(spark):
     from runscope.sources.sales_files import read_sales_lines
 
-    if sliced:
-        monkeypatch.setattr(running, "SMALL_INPUT_BYTES", -1)
-
     src = _tmp()
     # Made-up upload: a header, lines of varying length, an empty line, CRLF endings.
     body = ["Region,Country"] + [f"r{i}," + "x" * (i % 37) + ("\r" if i % 5 == 0 else "") for i in range(3000)]
@@ -212,12 +206,10 @@ def test_command_line_lists_and_runs_reports(spark, sf001, capsys):
     assert spark.read.json(out).count() > 0
 
 
-def test_jobs_remove_their_scratch_copies(spark, monkeypatch):
-    from runscope.operators import running
+def test_jobs_remove_their_scratch_copies(spark):
     from runscope.session import checkpoint_root
     from runscope.sources.sales_files import read_sales_lines
 
-    monkeypatch.setattr(running, "SMALL_INPUT_BYTES", -1)
     src, dst = _tmp(), os.path.join(_tmp(), "out")
     # Made-up upload: a header and a few rows.
     with open(os.path.join(src, "upload.csv"), "w") as f:

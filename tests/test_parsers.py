@@ -196,3 +196,32 @@ def test_dialects_and_merges(spark):
     out = {r.record_id: r.m for r in merged.collect()}
     assert out[1] == {"name": "m", "size": "10", "nested": '{"a":[1,2]}'}
     assert out[2] == {}
+
+
+def test_json_objects_are_read_strictly_and_as_written(spark):
+    # Made-up payloads: exact numbers, trailing text, repeated keys, literals.
+    cases = {
+        '{"a": 1.50, "b": "1.50 \\"x\\": 2.50", "c": 1e5, "d": {"e": [1, 2]}, "f": -0.10}':
+            {"a": "1.50", "b": '1.50 "x": 2.50', "c": "1e5", "d": '{"e":[1,2]}', "f": "-0.10"},
+        '{"a": 1} x': None, '{"a": 1}}': None, '{"a": 1},{"b": 2}': None, '{"a": 1}]': None, '[1]': None, "5": None, "": None, "null": None,
+        '{"a": 1, "b": 2, "a": 3}': {"a": "3", "b": "2"}, "{}": {}, ' {"a": null} ': {"a": None}, None: None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "text string")
+    for row in df.select("text", json_object_map(F.col("text")).alias("m")).collect():
+        assert row.m == cases[row.text], row.text
+    literals = {
+        "{'a': None, 'b': True, 'c': 'None, True', \"d\": False}": {"a": None, "b": "true", "c": "None, True", "d": "false"},
+        "{'a': 'x'} y": None, "{'a': 2.50}": {"a": "2.50"},
+    }
+    df = spark.createDataFrame([(k,) for k in literals], "text string")
+    for row in df.select("text", json_object_map(F.col("text"), literals=True).alias("m")).collect():
+        assert row.m == literals[row.text], row.text
+
+
+def test_experiments_named_by_digits_stay_text(spark, tmp_path):
+    from runscope.sinks.tables import write_runs
+    from runscope.sources.run_files import read_runs
+
+    path = str(tmp_path / "runs")
+    write_runs(spark.createDataFrame([(1, "007"), (2, "010")], "record_id long, experiment string"), path)
+    assert {(r.record_id, r.experiment) for r in read_runs(spark, path).collect()} == {(1, "007"), (2, "010")}
