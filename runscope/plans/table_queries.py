@@ -68,7 +68,7 @@ def sales_etl_job(spark: SparkSession, src: str, dst: str) -> tuple[str, int]:
     rejected lines to `dst/_rejects`; returns the output location and size."""
     with scratch_scope(spark):
         out, bad = sales.transform(read_sales_lines(spark, src))
-        write_sales_files(out, dst)
+        write_sales_files(out, dst, src)
         bad.write.mode("overwrite").parquet(f"{dst.rstrip('/')}/_rejects")
     return dst, folder_size(spark, dst)
 

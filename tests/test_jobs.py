@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from runscope.plans import run_queries as rq
@@ -232,3 +233,19 @@ def test_enrichment_and_response_jobs_write_tables(spark, sf001):
     runs_path, rejects_path = tq.ingest_responses_job(spark, responses, os.path.join(_tmp(), "calls"))
     got = spark.read.parquet(runs_path).count() + spark.read.parquet(rejects_path).count()
     assert got == responses.count()
+
+
+def test_uploads_of_the_same_name_stay_apart(spark):
+    src, dst = _tmp(), os.path.join(_tmp(), "out")
+    # Made-up uploads: a header and one row each.
+    for folder, order in (("a", 7), ("b.old", 8)):
+        os.mkdir(os.path.join(src, folder))
+        with open(os.path.join(src, folder, "orders+1.csv"), "w") as f:
+            f.write(f"Region,Country\nR,C,T,Online,C,3/1/2020,{order},2/28/2020,5,1.00,0.50,8.00,4.00,1.00\n")
+    tq.sales_etl_job(spark, src, dst)
+    for folder, order in (("a", 7), ("b.old", 8)):
+        lines = open(os.path.join(dst, folder, "orders+1-et.csv")).read().splitlines()
+        assert len(lines) == 2 and f",{order}," in lines[1]
+    with pytest.raises(FileExistsError):
+        tq.sales_etl_job(spark, src, dst)
+    assert not [name for name in os.listdir(dst) if name.startswith("_staging")]
