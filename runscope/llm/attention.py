@@ -14,6 +14,8 @@ import numpy as np
 WINDOW, OVERLAP = 32, 8
 WIDTH, DIGITS = 16, 4
 _WINDOWS_AT_ONCE = 512
+# Unless told otherwise, training takes so many steps at most, of larger batches on more text.
+_STEPS, _BATCH = 300, 64
 _PAST = np.tri(WINDOW, dtype=np.float32)
 
 
@@ -131,16 +133,20 @@ class AttentionModel:
         np.add.at(out["token"], inputs, dx)
         return out
 
-    def fit(self, texts: list[np.ndarray], steps: int = 1200, batch: int = 64, rate: float = 0.01, seed: int = 3) -> AttentionModel:
-        """Trains on texts given as ids, by Adam."""
+    def fit(self, texts: list[np.ndarray], steps: int | None = None, passes: int = 1, rate: float = 0.01, seed: int = 3) -> AttentionModel:
+        """Trains on texts given as ids, by Adam: for `steps` small batches, or
+        else until every window was used `passes` times."""
         if not texts:
             return self
         inputs, nexts, counts, _ = cut_windows(texts, self.end_id)
-        rng = np.random.default_rng(seed)
+        rng, n = np.random.default_rng(seed), len(inputs)
+        batch = _BATCH if steps else max(_BATCH, -(-n * passes // _STEPS))
+        steps = steps or -(-n * passes // batch)
+        order = np.concatenate([rng.permutation(n) for _ in range(-(-steps * batch // n))])
         mean = {name: np.zeros_like(x) for name, x in self.weights.items()}
         spread = {name: np.zeros_like(x) for name, x in self.weights.items()}
         for step in range(1, steps + 1):
-            chosen = rng.integers(0, len(inputs), batch)
+            chosen = order[(step - 1) * batch : step * batch]
             for name, g in self.gradients(inputs[chosen], nexts[chosen], counts[chosen]).items():
                 mean[name] += 0.1 * (g - mean[name])
                 spread[name] += 0.01 * (g * g - spread[name])

@@ -1,8 +1,9 @@
 """How likely texts are, under two models learned from the training documents.
 
 The base model counts words over the whole corpus. The other is a causal
-attention model (see `attention`) that reads subword ids in context; it is
-trained on a bounded sample and scores every text as a whole.
+attention model (see `attention`) that reads subword ids in context. It is
+trained on all training texts: in each of a few rounds, tasks train copies of it
+on their own texts, and the copies are averaged. It scores every text as a whole.
 
 A document has words that few others have, so its words must meet the corpus'
 counts. Words that a small sample already repeats make up most of all text.
@@ -20,14 +21,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runscope.llm.attention import WINDOW, AttentionModel
+from runscope.llm.attention import OVERLAP, WINDOW, AttentionModel
 from runscope.llm.components import save
 from runscope.llm.text import SPACED_WORDS, pieces, text_bytes, word_hashes
 from runscope.llm.token_ids import encoder
 
-# Bounds of the samples: texts that propose frequent words, and texts (with
-# stretches of this many windows, spread evenly) that train the attention model.
-WORD_SAMPLE, MODEL_SAMPLE, STRETCHES = 4000, 2000, 32
+# Texts that propose frequent words.
+WORD_SAMPLE = 4000
+# Each training text is used in one of the rounds; a small corpus is used again
+# until the model has seen so many windows.
+ROUNDS, LEAST_WINDOWS = 4, 76_800
+# Subword ids that a task trains on, on average, and how many of them at once.
+IDS_PER_TASK, IDS_AT_ONCE = 1 << 23, 1 << 21
+# Slices of the weights, each averaged by itself.
+SLICES = 64
 # Documents whose rare words one task counts, on average.
 DOCUMENTS_PER_TASK = 20_000
 _END = np.uint64(0)
@@ -134,22 +141,95 @@ def word_counts(rows: DataFrame, frequent: np.ndarray) -> DataFrame:
     return dealt.mapInArrow(count, _PART).groupBy("kind", "key").agg(F.sum("value").alias("value"), F.sum("n").alias("n"))
 
 
-def train_attention_model(rows: DataFrame, tokenizer: str, end_id: int) -> AttentionModel:
-    """Trains on a bounded sample of the training texts; see the constants."""
+def subword_counts(encoded: DataFrame, end_id: int) -> np.ndarray:
+    """How often each subword id occurs in all texts of `encoded` (column
+    `ids`), with an end after each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(end_id + 1, np.int64)
         for batch in batches:
-            out = []
-            for ids in encoder(tokenizer).encode(batch.column(2).to_pylist()):
-                starts = np.unique(np.linspace(0, max(0, len(ids) - 4 * WINDOW), STRETCHES).astype(int)) if len(ids) > 4 * WINDOW * STRETCHES else [0]
-                size = 4 * WINDOW if len(starts) > 1 else len(ids)
-                out += [ids[s : s + size].tobytes() for s in starts]
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["ids"])
-
-    sample = _sample(rows.where("training"), MODEL_SAMPLE, 1)
-    texts = [np.frombuffer(x, np.uint32) for x in sorted(sample.mapInArrow(run, "ids binary").toPandas().ids)]
-    counts = np.bincount(np.concatenate([np.array([end_id] * (1 + len(texts)), np.uint32), *texts]), minlength=end_id + 1)
-    return AttentionModel.new(end_id + 1, end_id, counts).fit(texts)
+            totals += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint32), minlength=end_id + 1)
+            totals[end_id] += batch.num_rows
+        at = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(totals[at])], ["subword", "n"])
+
+    found = encoded.select("ids").mapInArrow(run, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(end_id + 1, np.int64)
+    counts[found.subword.to_numpy(np.int64)] = found.n.to_numpy(np.int64)
+    return counts
+
+
+def _text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The texts' ids in lists of bounded size; longer texts are cut."""
+    held, size = [], 0
+    for batch in batches:
+        for x in batch.column(0):
+            ids = np.frombuffer(x.as_py(), np.uint32)
+            for k in range(0, max(1, len(ids)), IDS_AT_ONCE):
+                held.append(ids[k : k + IDS_AT_ONCE])
+                size += len(held[-1]) + 1
+                if size >= IDS_AT_ONCE:
+                    yield held
+                    held, size = [], 0
+    if held:
+        yield held
+
+
+def _averaged_round(texts: DataFrame, model: AttentionModel, passes: int, rate: float) -> None:
+    """Trains a copy of `model` in each task and moves `model` by the copies'
+    mean change. A copy counts by the ids it has seen, and for the vector of a
+    subword by how often it has seen that one."""
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+    names = sorted(model.weights)
+    flat = lambda weights: np.concatenate([weights[name].ravel() for name in names])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        old = sent.value
+        own = AttentionModel(old.base, old.end_id, {name: x.copy() for name, x in old.weights.items()})
+        seen = np.zeros(len(own.weights["token"]), np.int64)
+        for group in _text_groups(batches):
+            own.fit(group, passes=passes, rate=rate)
+            seen += np.bincount(np.concatenate(group), minlength=len(seen))
+            seen[own.end_id] += len(group)
+        if seen.any():
+            share = {name: np.full(x.shape, seen.sum(), np.float32) for name, x in own.weights.items()}
+            share["token"][:] = seen[:, None]
+            shares = flat(share)
+            change = (flat(own.weights) - flat(old.weights)) * shares
+            cut = lambda x: pa.array([part.tobytes() for part in np.array_split(x, SLICES)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLICES)), cut(change), cut(shares)], ["slice", "change", "share"])
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, *parts in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[k] = sums.get(k, 0) + np.stack([np.frombuffer(x, np.float32) for x in parts]).astype(np.float64)
+        mean = [(change / np.maximum(share, 1)).astype(np.float32).tobytes() for change, share in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(mean, pa.binary())], ["slice", "change"])
+
+    learned = texts.mapInArrow(learn, "slice long, change binary, share binary").repartition("slice")
+    found = sorted(map(tuple, learned.mapInArrow(average, "slice long, change binary").collect()))
+    if found:
+        change, at = np.frombuffer(b"".join(x for _, x in found), np.float32), 0
+        for name in names:
+            x = model.weights[name]
+            model.weights[name] = x + change[at : at + x.size].reshape(x.shape)
+            at += x.size
+
+
+def train_attention_model(encoded: DataFrame, end_id: int) -> AttentionModel:
+    """Trains on every text of `encoded`, given as subword ids in `ids`."""
+    counts = subword_counts(encoded, end_id)
+    model = AttentionModel.new(end_id + 1, end_id, counts)
+    size = F.octet_length("ids") / 4 + 1
+    windows = encoded.agg(F.sum(1 + F.greatest(F.lit(0), F.ceil((size - WINDOW) / (WINDOW - OVERLAP))))).first()[0]
+    if not windows:
+        return model
+    tasks = -(-int(counts.sum()) // (ROUNDS * IDS_PER_TASK))
+    for k in range(ROUNDS):
+        texts = encoded.where(F.pmod(F.xxhash64("ids"), F.lit(ROUNDS)) == k).select("ids").coalesce(tasks)
+        _averaged_round(texts, model, -(-LEAST_WINDOWS // int(windows)), 0.01 * (1 - k / ROUNDS))
+    return model
 
 
 def score_texts(docs: DataFrame, training: Column, tokenizer: str, end_id: int) -> DataFrame:
@@ -172,11 +252,10 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str, end_id: int)
     known[np.searchsorted(frequent, table.key.to_numpy(np.int64).view(np.uint64))] = table.n.to_numpy(np.int64)
     total = counted.where(F.col("kind") == _TOTAL).first()
     train_tokens, distinct = (int(total.value), total.n) if total else (0, 0)
-    sent = docs.sparkSession.sparkContext.broadcast((frequent, known, train_attention_model(rows, tokenizer, end_id)))
+    words_sent = docs.sparkSession.sparkContext.broadcast((frequent, known))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, known, model = sent.value
-        encode = encoder(tokenizer).encode
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, known = words_sent.value
         logs = np.log10(known + 1.0)
         for whole in batches:
             for k in range(0, whole.num_rows, _SCORED_AT_ONCE):
@@ -187,10 +266,21 @@ def score_texts(docs: DataFrame, training: Column, tokenizer: str, end_id: int)
                     n, at, size = row[often], at[often], part.stop - part.start
                     found.append((np.bincount(row, minlength=size), np.bincount(n, known[at] > 0, size).astype(np.int64), _sums(n, logs[at], size)))
                 columns = [pa.array(np.concatenate(x)) for x in zip(*found)]
-                score = model.log10_probabilities(encode(batch.column(2).to_pylist()))
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, pa.array(score)], ["id", "training", "n_tokens", "known", "logs", "score"])
+                ids = [x.astype(np.uint32).tobytes() for x in encoder(tokenizer).encode(batch.column(2).to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns, pa.array(ids, pa.binary())], ["id", "training", "n_tokens", "known", "logs", "ids"])
+
+    columns = "id long, training boolean, n_tokens long, known long, logs double"
+    encoded = save(rows.mapInArrow(encode, f"{columns}, ids binary"))
+    model_sent = docs.sparkSession.sparkContext.broadcast(train_attention_model(encoded.where("training"), end_id))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, _SCORED_AT_ONCE):
+                batch = whole.slice(k, _SCORED_AT_ONCE)
+                found = model_sent.value.log10_probabilities([np.frombuffer(x, np.uint32) for x in batch.column(5).to_pylist()])
+                yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(found)], ["id", "training", "n_tokens", "known", "logs", "score"])
 
-    scored = rows.mapInArrow(run, "id long, training boolean, n_tokens long, known long, logs double, score double")
+    scored = encoded.mapInArrow(score, f"{columns}, score double")
     rare = counted.where(F.col("kind") == _TEXT).select(F.col("key").alias("id"), "value", "n")
     base = F.col("logs") + F.coalesce("value", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(train_tokens + distinct + 1))
     return scored.join(rare, "id", "left").select(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from runscope.llm import queries
 from runscope.llm.attention import OVERLAP, WINDOW, AttentionModel, cut_windows
+from runscope.llm import language_model
 from runscope.llm.language_model import score_texts
 from tests.llm.rows import ODD_TEXTS, documents, words
 from tests.llm.test_token_files import PATH
@@ -50,6 +51,18 @@ def test_training_learns_what_follows_what():
     assert trained > 0.5 * untrained
 
 
+def test_every_training_text_counts_and_trains(spark, monkeypatch):
+    # Two passes: a new model's outputs are zero, so its first batch moves no vectors.
+    monkeypatch.setattr(language_model, "LEAST_WINDOWS", 6000)
+    texts = [np.array([k, (k * 7 + 1) % 3000, k], np.uint32) for k in range(3000)]
+    encoded = spark.createDataFrame([(x.tobytes(),) for x in texts], "ids binary").repartition(3)
+    counts = language_model.subword_counts(encoded, 3000)
+    assert counts.tolist() == np.bincount(np.concatenate([*texts, np.full(3000, 3000)])).tolist()
+    # A subword's vector changes only where a text that holds it was trained on.
+    trained = language_model.train_attention_model(encoded, 3000).weights["token"]
+    assert (trained != AttentionModel.new(3001, 3000).weights["token"]).any(1).all()
+
+
 def test_odd_texts_and_no_rows(spark):
     texts = [*ODD_TEXTS, "a\0b A\0B", words(1, 500)]
     docs = documents(spark, texts).withColumn("training", F.lit("clash"))
