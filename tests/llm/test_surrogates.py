@@ -34,6 +34,17 @@ def test_surrogates_keep_kind_form_and_reference(spark):
     assert replaced(spark, texts) == [a, b, c] and replaced(spark, texts, "other key") != [a, b, c]
 
 
+def test_whole_names_and_all_spellings_are_one_entity(spark):
+    texts = ["Mrs. Anna Tallen came. Tallen's friend Anna left; Mrs Tallen and Mr. J. Tallen stayed.", "Mr. Orbeck, Mr Orbeck", "+1 386 555 3733 or +1-386-555-3733"]
+    a, b, c = replaced(spark, texts)
+    m = re.fullmatch(r"Mrs\. (\w+na) (\w+na) came\. (\w+)'s friend (\w+) left; Mrs (\w+) and Mr\. [A-Z]\. (\w+nor) stayed\.", a)
+    assert m and m[1] == m[4] and m[2] == m[3] == m[5] and "Tallen" not in a and "Anna" not in a
+    first, second = b.split(", ")
+    assert first.replace(".", "") == second != "Mr Orbeck"
+    first, second = c.split(" or ")
+    assert first.replace(" ", "-") == second != "+1-386-555-3733" and second.startswith("+1-")
+
+
 def test_entities_stay_distinct_and_meet_no_real_one(spark):
     # All 256 addresses of a small set, with draws from a space that surely collides.
     numbers = [f"{k:03d}-{k % 90 + 10}-{7 * k % 9000 + 1000}" for k in range(900)] + [f"1.2.3.{k}" for k in range(250)]
