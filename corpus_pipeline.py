@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runscope.llm import contamination, line_dedup, near_duplicates, packing, quality, queries
+from runscope.llm.components import with_row_keys
 from runscope.session import scratch_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -32,18 +33,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies.
-    Documents with a null id can't be told apart and all stay."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(gone, "doc_id", "left_anti").select(*COLUMNS)
+    """One row of each group of near copies: the one with the smallest id, or
+    one of those that share it."""
+    rows = with_row_keys(docs.select(*COLUMNS))
+    groups = near_duplicates.near_duplicate_groups(rows, id_column="row")
+    gone = groups.where("row.key != component_id.key").select("row.key")
+    return rows.withColumn("key", F.col("row.key")).join(gone, "key", "left_anti").select(*COLUMNS)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark passages."""
-    hits = contamination.benchmark_hits(docs, queries.read(spark, folder, "benchmark"))
-    gone = hits.where("contaminated").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(gone, "doc_id", "left_anti").select(*COLUMNS)
+    rows = with_row_keys(docs.select(*COLUMNS))
+    hits = contamination.benchmark_hits(rows, queries.read(spark, folder, "benchmark"), id_column="row")
+    gone = hits.where("contaminated").select("row.key")
+    return rows.withColumn("key", F.col("row.key")).join(gone, "key", "left_anti").select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

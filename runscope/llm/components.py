@@ -17,6 +17,14 @@ def save(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """`docs`, saved with a key `row` of its own for every row, also where ids
+    repeat or are null. Keys follow `doc_id`, null ids last; the field `key` is
+    a number that is unique by itself."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("key"))
+    return save(docs.withColumn("row", key))
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Labels every node that `links` (columns `a`, `b`) mention with the
     smallest node it can reach: columns `node`, `component`.
