@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runscope.llm.components import save
 from runscope.llm.text import pieces, run_hashes, text_bytes, word_hashes
 
 # Benchmark text that is indexed, and sent to every task, at a time.
@@ -202,20 +203,22 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window_words: int = 13
     `benchmark` has `item_id` and `text`. It is joined in slices of bounded
     size, so it may be of any size; only slices are sent to tasks. Null and
     empty texts have no words: such documents are clean and such items occur
-    nowhere. Items that repeat count once. If the benchmark needs several
-    slices, rows that share a document id are taken as copies of one row.
-    Other columns play no part."""
+    nowhere. Items that repeat count once. Rows with a null or repeated id each
+    have their own result. Other columns play no part."""
     rows = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("name"), F.col("text").cast("string").alias("text")).where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     slices = max(1, -(-size // slice_bytes))
     part = F.pmod(F.xxhash64("name", "text"), F.lit(slices))
+    if slices > 1:
+        # Saved, so that a row has the same key in all slices.
+        rows = save(rows.select(F.struct("id", F.monotonically_increasing_id().alias("key")).alias("id"), "text"))
     found = [_slice_hits(rows, sorted(map(tuple, items.where(part == k).collect())), window_words) for k in range(slices)]
     hits = found[0]
     if slices > 1:
         for more in found[1:]:
             hits = hits.unionByName(more)
-        merged = hits.groupBy("id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"))
+        merged = hits.groupBy("id.key").agg(F.first("id.id").alias("id"), F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"), F.flatten(F.collect_list("items")).alias("items"))
         hits = merged.withColumn("hits", F.array_sort("hits"))
     n_hit = F.aggregate(
         "hits",

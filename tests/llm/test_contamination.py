@@ -48,6 +48,17 @@ def test_hits_equal_comparing_every_window_everywhere(spark, slice_bytes):
     assert rows == {k: plain_hits(t, ITEMS) for k, t in enumerate(texts)}
 
 
+@pytest.mark.parametrize("slice_bytes", [co.SLICE_BYTES, 150])
+def test_rows_without_an_id_of_their_own_have_their_own_results(spark, slice_bytes):
+    texts = [words(1, 40), words(2, 13), words(9, 70), words(1, 40)]
+    benchmark = spark.createDataFrame(list(ITEMS.items()), "item_id long, text string")
+    for name in (None, 7):
+        docs = documents(spark, texts).withColumn("doc_id", F.lit(name).cast("long"))
+        found = co.benchmark_hits(docs, benchmark, slice_bytes=slice_bytes).collect()
+        assert {r.doc_id for r in found} == {name}
+        assert sorted((r.n_words, r.n_hit) for r in found) == sorted(plain_hits(t, ITEMS)[:2] for t in texts)
+
+
 def test_tables_without_rows(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     assert co.benchmark_hits(documents(spark, []), benchmark).count() == 0
