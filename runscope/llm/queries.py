@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runscope.llm import contamination, language_model, line_dedup, near_duplicates, packing, quality, secret_scan, surrogates, token_files, top_products
+from runscope.llm.components import with_row_keys
 from runscope.session import scratch_folder
 
 # Documents whose hash has this remainder never train the quality classifier.
@@ -26,8 +27,11 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's place in training sequences of 1,024 words."""
-    return packing.pack_documents(read(spark, folder, "documents"))
+    """Every document's place in training sequences of 1,024 words. Near copies
+    from different sources never share one."""
+    docs = with_row_keys(read(spark, folder, "documents").select("doc_id", "text", "source"))
+    groups = near_duplicates.near_duplicate_groups(docs, id_column="row").select("row.key", F.col("component_id.key").alias("group"))
+    return packing.pack_documents(docs.withColumn("key", F.col("row.key")).join(groups, "key"), cluster=F.when(F.col("text") != "", F.col("group")))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from runscope.llm import packing
+from runscope.llm import packing, queries
 from tests.llm.rows import ODD_TEXTS, documents, words
 
 
@@ -59,3 +59,11 @@ def test_best_fit_equals_trying_every_bin():
 
 def test_no_documents(spark):
     assert packing.pack_documents(documents(spark, [])).count() == 0
+
+
+def test_near_copies_from_different_sources_share_no_bin(spark, tmp_path):
+    text = words(3, 100)
+    texts = [text, text.upper(), text.replace(" ", "  "), words(4, 100)]
+    documents(spark, texts, ["a", "b", "c", "d"]).write.parquet(f"{tmp_path}/documents.parquet")
+    bins = {r.doc_id: r.bin_id for r in queries.packed_documents(spark, str(tmp_path)).collect()}
+    assert len(bins) == 4 and len({bins[k] for k in range(3)}) == 3
