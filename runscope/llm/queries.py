@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import contamination, language_model, line_dedup, near_duplicates, packing, quality, secret_scan, surrogates, token_files, top_products
+from runscope.llm import byte_bpe, contamination, language_model, line_dedup, near_duplicates, packing, quality, secret_scan, surrogates, token_files, top_products
 from runscope.llm.components import with_row_keys
 from runscope.session import scratch_folder
 
@@ -99,3 +99,12 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     scored = language_model.score_texts(read(spark, folder, "documents"), ~held_out, ranks, end_id=50256)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, and digests of its ids
+    and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = read(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    listed = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
