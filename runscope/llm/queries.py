@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runscope.llm import byte_bpe, contamination, language_model, line_dedup, near_duplicates, packing, quality, secret_scan, surrogates, token_files, top_products
+from runscope.llm import byte_bpe, collocations, contamination, language_model, line_dedup, near_duplicates, packing, quality, secret_scan, surrogates, token_files, top_products
 from runscope.llm.components import with_row_keys
 from runscope.session import scratch_folder
 
@@ -108,3 +108,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     encoded = read(spark, folder, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
     listed = F.array_join(F.col("ids").cast("array<string>"), " ")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two to four words in each language."""
+    return collocations.collocations(read(spark, folder, "documents"))
