@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -128,26 +129,26 @@ def count_phrases(langs: pa.Array, texts: pa.Array, joined: np.ndarray, scan: in
         lang, phrase, hashed = lang[a], pc.binary_join_element_wise(phrase.take(pa.array(a)), last_word, pa.scalar(" ", pa.large_string())), mixed(hashed[a], hashed[b])
 
 
-def scan_texts(texts: DataFrame, joined: np.ndarray, scan: int, shards: int, longest: int) -> DataFrame:
-    """The counts that one scan of a shard (`lang`, `text`) adds."""
-    table = texts.sparkSession.sparkContext.broadcast(joined)
+def scan_texts(texts: DataFrame, table: Broadcast[bytes], scan: int, shards: int, longest: int) -> DataFrame:
+    """The counts that one scan of a shard (`lang`, `text`) adds. `table` is the
+    compressed table of joined phrases."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        joined, held, size = np.frombuffer(zlib.decompress(table.value), np.uint8), [], 0
         for batch in batches:
             _, offsets = text_bytes(batch.column(1))
             for a, b in pieces(offsets, CHUNK_BYTES):
                 held.append(batch.slice(a, b - a))
                 size += int(offsets[b] - offsets[a])
                 if size >= CHUNK_BYTES:
-                    yield from flush(held)
+                    yield from flush(held, joined)
                     held, size = [], 0
         if held:
-            yield from flush(held)
+            yield from flush(held, joined)
 
-    def flush(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def flush(held: list[pa.RecordBatch], joined: np.ndarray) -> Iterator[pa.RecordBatch]:
         langs, texts = (pa.concat_arrays([batch.column(c) for batch in held]) for c in (0, 1))
-        return count_phrases(langs, texts, table.value, scan, shards, longest)
+        return count_phrases(langs, texts, joined, scan, shards, longest)
 
     added = texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, place int, begun int, n long")
     return added.groupBy("lang", "phrase", "words", "place", "begun").agg(F.sum("n").alias("n"))
@@ -170,11 +171,13 @@ def phrase_counts(docs: DataFrame, threshold: int = 30, longest: int = 4, shards
     joined, counts = np.full(places, NEVER, np.uint8), None
     scan, last_joined = 0, -1
     while scan <= last_joined + shards:
-        added = scan_texts(texts.where(F.col("shard") == scan % shards), joined, scan, shards, longest)
+        table = spark.sparkContext.broadcast(zlib.compress(joined, 1))
+        added = scan_texts(texts.where(F.col("shard") == scan % shards), table, scan, shards, longest)
         if counts is not None:
             added = counts.unionByName(added).groupBy("lang", "phrase", "words", "place", "begun").agg(F.sum("n").alias("n"))
         # A phrase that stays below the threshold through its cycle is of no more use.
         counts = save(added.where((F.col("n") >= threshold) | (F.col("begun") + shards > scan + 1) | (F.col("words") == 0)))
+        table.destroy()
         reached = counts.where((F.col("n") >= threshold) & F.col("words").between(1, longest - 1))
         # At most one bit for each place comes back. Spark counts them from one.
         bit = F.col("place") + 1
