@@ -9,15 +9,17 @@ its count is that of all texts. Lengths thus overlap in one scan, and most long
 phrases are complete before the next length would have begun on its own.
 
 What has reached the threshold is held as a table of fixed size: the scan in
-which a phrase joined, by a hash of the phrase. A phrase that shares its place
-with another may join early or needlessly; it is still counted through one full
-cycle, so no count is ever wrong.
+which a phrase joined, by a hash of the phrase. While scanning, phrases are
+counted by their hashes, since most of them turn out to be rare. A last pass
+counts the texts of those that may be frequent. Phrases that share a hash or a
+place can make a phrase join early or needlessly, but never change a count.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,9 @@ from pyspark.sql import functions as F
 
 from runscope.llm.components import save
 from runscope.llm.text import pieces, text_bytes
-from runscope.session import scratch_folder
+from runscope.session import scratch_folder, scratch_scope
 
-SHARDS = 4
+SHARDS = 2
 # Places for phrases that have reached the threshold; one byte each in every task.
 PLACES = 1 << 24
 # Bytes of text that a task counts before it passes counts on.
@@ -85,73 +87,99 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def count_phrases(langs: pa.Array, texts: pa.Array, joined: np.ndarray, scan: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """The counts of all phrases of some texts that are due in this scan, and of
-    all words of a language as the phrase of no words. `joined` has the scan
-    after which each place reached the threshold, or `NEVER`."""
-    words, piece, text = words_of(texts)
-    if not len(words):
-        return
-    coded, names = words.dictionary_encode(), langs.dictionary_encode()
-    lang_of = names.indices.to_numpy()[text].astype(np.int64)
-
-    def counts(lang: np.ndarray, phrase: pa.Array, length: int, place: np.ndarray, begun: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        numbers = [pa.array(np.broadcast_to(x, len(n)).astype(np.int32)) for x in (length, place, begun)]
-        return pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(lang)), phrase.cast(pa.string()), *numbers, pa.array(n)], ["lang", "phrase", "words", "place", "begun", "n"])
-
-    totals = np.bincount(lang_of)
-    if scan < shards:
-        yield counts(np.flatnonzero(totals), pa.array([""] * np.count_nonzero(totals)), 0, 0, 0, totals[totals > 0])
-
-    # The phrases of a length are numbered; `number` has the phrase that starts at each `position`.
-    kinds = len(coded.dictionary)
-    found, number, n = np.unique(lang_of * kinds + coded.indices.to_numpy(), return_inverse=True, return_counts=True)
-    position, lang, phrase = np.arange(len(number)), found // kinds, coded.dictionary.take(pa.array(found % kinds))
-    seeds = np.array([zlib.crc32(x.encode()) for x in names.dictionary.to_pylist()], np.uint64)
-    last_word, hashed, begun = phrase, mixed(seeds[lang], hashes(phrase)), np.zeros(len(found), np.int64)
+@dataclass
+class Phrases:
+    """The distinct phrases of one length in some texts: number of their
+    language, numbers of their words, hashes, the scans they joined in, counts."""
+
+    langs: np.ndarray
+    words: np.ndarray
+    hashes: np.ndarray
+    begun: np.ndarray
+    n: np.ndarray
+
+
+def phrases_by_length(words: pa.DictionaryArray, piece: np.ndarray, lang: np.ndarray, seeds: np.ndarray, joined: np.ndarray, scan: int, longest: int) -> Iterator[Phrases]:
+    """The phrases of one word, two words and so on that have joined by this
+    scan. `lang` is that of each word and `seeds` a hash of each language;
+    `joined` has the scan after which each place reached the threshold, or `NEVER`."""
+    kinds = len(words.dictionary)
+    # `number` has the phrase that starts at each `position`.
+    found, number, n = np.unique(lang * kinds + words.indices.to_numpy(), return_inverse=True, return_counts=True)
+    position, here = np.arange(len(number)), found // kinds
+    one = Phrases(here, (found % kinds)[:, None], mixed(seeds[here], hashes(words.dictionary)[found % kinds]), np.zeros(len(found), np.int64), n)
     for length in range(1, longest + 1):
-        place = (hashed % np.uint64(len(joined))).astype(np.int64)
-        due = np.flatnonzero(scan < begun + shards)
-        if len(due):
-            yield counts(lang[due], phrase.take(pa.array(due)), length, place[due], begun[due], n[due])
+        yield one
         if length == longest:
             return
         # The next length: two phrases of which one starts a word after the other, in one piece.
-        ready = joined[place].astype(np.int64) + 1
+        ready = joined[one.hashes & np.uint64(len(joined) - 1)].astype(np.int64) + 1
         first = np.flatnonzero((np.diff(position) == 1) & (piece[position[1:] + length - 1] == piece[position[:-1]]))
         first = first[np.maximum(ready[number[first]], ready[number[first + 1]]) <= scan]
         if not len(first):
             return
-        pairs, inverse, n = np.unique(number[first] * len(lang) + number[first + 1], return_inverse=True, return_counts=True)
-        a, b = pairs // len(lang), pairs % len(lang)
-        position, number, begun = position[first], inverse, np.maximum(ready[a], ready[b])
-        last_word = last_word.take(pa.array(b))
-        lang, phrase, hashed = lang[a], pc.binary_join_element_wise(phrase.take(pa.array(a)), last_word, pa.scalar(" ", pa.large_string())), mixed(hashed[a], hashed[b])
+        pairs, inverse, n = np.unique(number[first] * len(ready) + number[first + 1], return_inverse=True, return_counts=True)
+        a, b = pairs // len(ready), pairs % len(ready)
+        one = Phrases(one.langs[a], np.hstack([one.words[a], one.words[b, -1:]]), mixed(one.hashes[a], one.hashes[b]), np.maximum(ready[a], ready[b]), n)
+        position, number = position[first], inverse
 
 
-def scan_texts(texts: DataFrame, table: Broadcast[bytes], scan: int, shards: int, longest: int) -> DataFrame:
-    """The counts that one scan of a shard (`lang`, `text`) adds. `table` is the
-    compressed table of joined phrases."""
+def scan_texts(texts: DataFrame, tables: list[np.ndarray], scan: int, shards: int, longest: int) -> tuple[DataFrame, Broadcast[list[bytes]]]:
+    """Counts phrases in `texts` (`lang`, `text`), and what was sent to tasks for it.
+
+    With one table, that of joined phrases, these are the phrases due in this
+    scan, as `key` (a hash), `state` (length and first scan) and `n`. A second
+    table marks places; then the result is `lang`, `phrase`, `words` and `n` of
+    all phrases with a marked place, and all words as the phrase of no words."""
+    sent = texts.sparkSession.sparkContext.broadcast([zlib.compress(table, 1) for table in tables])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        joined, held, size = np.frombuffer(zlib.decompress(table.value), np.uint8), [], 0
+        tables, held, size = [np.frombuffer(zlib.decompress(table), np.uint8) for table in sent.value], [], 0
         for batch in batches:
             _, offsets = text_bytes(batch.column(1))
             for a, b in pieces(offsets, CHUNK_BYTES):
                 held.append(batch.slice(a, b - a))
                 size += int(offsets[b] - offsets[a])
                 if size >= CHUNK_BYTES:
-                    yield from flush(held, joined)
+                    yield from count(held, *tables)
                     held, size = [], 0
         if held:
-            yield from flush(held, joined)
+            yield from count(held, *tables)
 
-    def flush(held: list[pa.RecordBatch], joined: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def count(held: list[pa.RecordBatch], joined: np.ndarray, marked: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         langs, texts = (pa.concat_arrays([batch.column(c) for batch in held]) for c in (0, 1))
-        return count_phrases(langs, texts, joined, scan, shards, longest)
-
-    added = texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, words int, place int, begun int, n long")
-    return added.groupBy("lang", "phrase", "words", "place", "begun").agg(F.sum("n").alias("n"))
+        words, piece, text = words_of(texts)
+        if not len(words):
+            return
+        words, langs = words.dictionary_encode(), langs.dictionary_encode()
+        lang = langs.indices.to_numpy()[text].astype(np.int64)
+        if marked is not None:
+            n = np.bincount(lang, minlength=len(langs.dictionary))
+            yield pa.RecordBatch.from_arrays([langs.dictionary, pa.array([""] * len(n)), pa.array(np.zeros(len(n), np.int32)), pa.array(n)], ["lang", "phrase", "words", "n"])
+        seeds = np.array([zlib.crc32(x.encode()) for x in langs.dictionary.to_pylist()], np.uint64)
+        for length, found in enumerate(phrases_by_length(words, piece, lang, seeds, joined, scan, longest), 1):
+            if marked is None:
+                due = np.flatnonzero(scan < found.begun + shards)
+                state = (length << 8 | found.begun[due]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(found.hashes[due].view(np.int64)), pa.array(state), pa.array(found.n[due])], ["key", "state", "n"])
+                continue
+            due = np.flatnonzero(marked[found.hashes & np.uint64(len(marked) - 1)])
+            parts = [words.dictionary.take(pa.array(part)) for part in found.words[due].T]
+            phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([langs.dictionary.take(pa.array(found.langs[due])), phrase, pa.array(np.full(len(due), length, np.int32)), pa.array(found.n[due])], ["lang", "phrase", "words", "n"])
+
+    return texts.select("lang", "text").mapInArrow(run, "key long, state int, n long" if len(tables) == 1 else "lang string, phrase string, words int, n long"), sent
+
+
+def marked_places(keys: DataFrame, places: int) -> np.ndarray:
+    """Which places the `key`s of a table take. At most one bit for each place
+    comes back, in bitmaps that count from one."""
+    bit = F.col("key").bitwiseAND(places - 1) + 1
+    bits = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    marked = np.zeros(max(places, _BUCKET), np.uint8)
+    for row in bits:
+        marked[(row.bucket - 1) * _BUCKET : row.bucket * _BUCKET] = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+    return marked[:places]
 
 
 def phrase_counts(docs: DataFrame, threshold: int = 30, longest: int = 4, shards: int = SHARDS, places: int = PLACES) -> DataFrame:
@@ -161,36 +189,35 @@ def phrase_counts(docs: DataFrame, threshold: int = 30, longest: int = 4, shards
 
     Texts are `text`, their language `lang` (null: `und`); other columns play no
     part. Null and empty texts have no words; repeated rows count as often as
-    they occur."""
+    they occur. `places`, a power of two, should exceed the number of frequent
+    phrases; with fewer, more rare ones are counted."""
     spark = docs.sparkSession
-    path = scratch_folder(spark, "phrase-shards")
-    dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"), F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard"))
-    dealt.write.partitionBy("shard").parquet(path)
-    texts = spark.read.schema("lang string, text string, shard int").parquet(path)
-
-    joined, counts = np.full(places, NEVER, np.uint8), None
-    scan, last_joined = 0, -1
-    while scan <= last_joined + shards:
-        table = spark.sparkContext.broadcast(zlib.compress(joined, 1))
-        added = scan_texts(texts.where(F.col("shard") == scan % shards), table, scan, shards, longest)
-        if counts is not None:
-            added = counts.unionByName(added).groupBy("lang", "phrase", "words", "place", "begun").agg(F.sum("n").alias("n"))
-        # A phrase that stays below the threshold through its cycle is of no more use.
-        counts = save(added.where((F.col("n") >= threshold) | (F.col("begun") + shards > scan + 1) | (F.col("words") == 0)))
-        table.destroy()
-        reached = counts.where((F.col("n") >= threshold) & F.col("words").between(1, longest - 1))
-        # At most one bit for each place comes back. Spark counts them from one.
-        bit = F.col("place") + 1
-        bits = reached.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-        new = np.zeros(-(-places // _BUCKET) * _BUCKET, bool)
-        for row in bits:
-            new[(row.bucket - 1) * _BUCKET : row.bucket * _BUCKET] = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
-        new = new[:places] & (joined == NEVER)
-        if new.any():
-            joined = np.where(new, np.uint8(scan), joined)
-            last_joined = scan
-        scan += 1
-    return counts.select("lang", "phrase", "words", "n")
+    with scratch_scope(spark):
+        path = scratch_folder(spark, "phrase-shards")
+        shard = F.pmod(F.monotonically_increasing_id(), F.lit(shards)).alias("shard")
+        docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"), shard).write.partitionBy("shard").parquet(path)
+        texts = spark.read.schema("lang string, text string, shard int").parquet(path)
+
+        joined, counts = np.full(places, NEVER, np.uint8), None
+        scan, last_joined = 0, -1
+        while scan <= last_joined + shards:
+            added, sent = scan_texts(texts.where(F.col("shard") == scan % shards), [joined], scan, shards, longest)
+            both = added if counts is None else counts.unionByName(added)
+            # A phrase that stays below the threshold through its cycle is of no more use.
+            active = (F.col("n") >= threshold) | (F.col("state").bitwiseAND(255) + shards > scan + 1)
+            kept = scratch_folder(spark, "phrase-counts")
+            both.groupBy("key").agg(F.max("state").alias("state"), F.sum("n").alias("n")).where(active).write.parquet(kept)
+            sent.destroy()
+            counts = spark.read.schema("key long, state int, n long").parquet(kept)
+            new = (marked_places(counts.where((F.col("n") >= threshold) & (F.col("state") < longest << 8)), places) > 0) & (joined == NEVER)
+            if new.any():
+                joined, last_joined = np.where(new, np.uint8(scan), joined), scan
+            scan += 1
+
+        named, sent = scan_texts(texts, [joined, marked_places(counts.where(F.col("n") >= threshold), places)], NEVER - 1, shards, longest)
+        result = save(named.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= threshold) | ((F.col("words") == 0) & (F.col("n") > 0))))
+        sent.destroy()
+    return result
 
 
 def collocations(docs: DataFrame, threshold: int = 30, longest: int = 4, inside: int = 80, most: int = 2000, scale: int = 2_000_000) -> DataFrame:

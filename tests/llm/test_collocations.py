@@ -50,7 +50,7 @@ def mined(docs, **options):
     return sorted(tuple(r) for r in co.collocations(docs, **options).collect())
 
 
-@pytest.mark.parametrize("shards, places", [(1, 1 << 16), (3, 64), (4, 1 << 16)])
+@pytest.mark.parametrize("shards, places", [(1, 1 << 16), (3, 64), (2, 1 << 16)])
 def test_counts_equal_counting_everything(spark, monkeypatch, shards, places):
     monkeypatch.setattr(co, "CHUNK_BYTES", 3000)
     rng = random.Random(5)
