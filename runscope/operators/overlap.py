@@ -76,6 +76,26 @@ def runtime_overlap(
     )
 
 
+def shared_time(runs: DataFrame, is_new: Column, by: Sequence[str] = (), *, start: str = "start_time", end: str = "end_time") -> DataFrame:
+    """What new runs change: per `record_id`, `shared` is the time (summed, in
+    the unit of the times) that a new run shares with all other runs, and that
+    any other run shares with new ones. All runs need a positive length.
+
+    One sweep gives both, since the area under the new runs alone and that under
+    all runs are sums over the same events."""
+    by = list(by)
+    ends = F.explode(F.array(F.struct(F.col(start).alias("t"), F.lit(1).alias("w")), F.struct(F.col(end).alias("t"), F.lit(-1).alias("w"))))
+    events = runs.select("record_id", *by, is_new.alias("new"), (F.col(end) - F.col(start)).alias("len"), ends.alias("ev")).select("record_id", *by, "new", "len", "ev.*")
+    weight, time = F.col("w").cast("long"), F.col("t").cast(INT_DEC) * F.col("w")
+    sums = {"p1": ("sum", weight), "p2": ("sum", time), "n1": ("sum", F.when(F.col("new"), weight).otherwise(0)), "n2": ("sum", F.when(F.col("new"), time).otherwise(0))}
+    swept = running_aggregates(events, by, [F.col("t"), F.col("record_id"), F.desc("w")], sums)
+    area = lambda p, q: F.col("t").cast(INT_DEC) * F.col(p).cast(INT_DEC) - F.col(q)
+    seen = F.when(F.col("new"), area("p1", "p2")).otherwise(area("n1", "n2")).cast(INT_DEC)
+    # A run's own time lies in the area that it is compared with only if it is new.
+    own = F.when(F.first("new"), F.first("len")).otherwise(0).cast(INT_DEC)
+    return swept.groupBy("record_id").agg((F.sum(-F.col("w") * seen) - own).cast(INT_DEC).alias("shared"))
+
+
 def concurrency_peak(
     runs: DataFrame,
     by: Sequence[str],

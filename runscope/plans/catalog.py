@@ -67,6 +67,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "report_counts": rq.report_counts,
     "report_document": rq.report_document,
     "response_rejects": tq.response_rejects,
+    "result_file_import": tq.result_file_import,
     "run_report": rq.run_report,
     "runtime_histogram": rq.runtime_histogram,
     "runtime_overlap_all": rq.runtime_overlap_all,

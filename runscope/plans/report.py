@@ -29,31 +29,14 @@ from runscope.operators.overlap import runtime_overlap
 from runscope.operators.purge import purge, purge_flags, report_counts
 from runscope.operators.tenancy import with_tenancy
 from runscope.session import local_path, scratch_scope
+from runscope.sources.run_files import PROBE_FIELDS, read_runs
 from runscope.sources.tables import distinct_records, valid
 
 
-# Record field names used in experiment files -> this library's column names.
-FIELD_COLUMNS = {
-    "cpuType": "cpu_type",
-    "cpuModel": "cpu_model",
-    "cpuCores": "cpu_cores",
-    "vmuptime": "vm_uptime",
-    "vmID": "vm_id",
-    "containerID": "container_id",
-    "newcontainer": "new_container",
-    "functionName": "function_name",
-    "functionMemory": "function_memory",
-    "functionRegion": "function_region",
-    "roundTripTime": "round_trip_time",
-    "frameworkRuntime": "framework_runtime",
-    "userRuntime": "user_runtime",
-    "startTime": "start_time",
-    "endTime": "end_time",
+# Field names used in experiment files -> this library's column names.
+FIELD_COLUMNS = {field: column for column, field in PROBE_FIELDS.items()} | {
     "zAll": "z_all",
     "runtimeOverlap": "runtime_overlap",
-    "1_run_id": "run_id",
-    "2_thread_id": "thread_id",
-    "3_pipeline_stage": "pipeline_stage",
     "zTenancy[vmID]": "z_tenancy",
     "zTenancy[vmID[iteration]]": "z_tenancy_per_iteration",
 }
@@ -279,8 +262,6 @@ def run_report_job(spark: SparkSession, run_folder: str, spec: ReportSpec | str,
     text) to a new report folder."""
     if isinstance(spec, str):
         spec = ReportSpec.from_json(spec)
-    from runscope.sources.run_files import read_runs
-
     return write_report(read_runs(spark, run_folder, fmt), spec, out_dir)
 
 

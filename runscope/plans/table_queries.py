@@ -8,11 +8,13 @@ Each query function takes a session and the folder holding the tables; the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runscope.operators.combine import once_per_record
 from runscope.operators import report_archive, responses, sales, telemetry
 from runscope.sinks.tables import folder_size, write_runs
 from runscope.sinks.tables import write_sales_csv as write_sales_files
+from runscope.sources.run_files import PROBE_FIELDS, RUN_SCHEMA, other_fields, typed_field
 from runscope.sources.sales_files import read_sales_lines
 from runscope.session import scratch_scope
 from runscope.sources.tables import table
@@ -27,6 +29,22 @@ def live_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return responses.runs_from_responses(decoded)
 
 
+# Fields of a result file that become run columns of their own.
+IMPORTED_COLUMNS = (
+    "version", "lang", "platform", "uuid", "vm_id", "function_name", "cpu_type", "cpu_model",
+    "function_memory", "new_container", "start_time", "end_time", "runtime",
+)
+
+
+def result_file_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Every captured result as its function wrote it: known fields as typed run
+    columns, all others in a map."""
+    decoded = responses.decode(table(spark, folder, "call_responses")).where("record is not null")
+    names = {c: PROBE_FIELDS.get(c, c) for c in IMPORTED_COLUMNS}
+    known = [typed_field(F.col("record")[name], RUN_SCHEMA[c].dataType).alias(c) for c, name in names.items()]
+    return decoded.select("call_id", *known, other_fields(F.col("record"), names.values()).alias("other_fields"))
+
+
 def response_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Captured client outputs that yield no valid run record, with the reason."""
     decoded = responses.decode(table(spark, folder, "call_responses").select("call_id", "cli", "body"))
