@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from runscope.plans import run_queries as rq
+from runscope.plans import spec_report
 from runscope.plans import table_queries as tq
 
 # Report name -> function of (session, folder of tables).
@@ -66,6 +67,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "report_archive_split": tq.report_archive_split,
     "report_counts": rq.report_counts,
     "report_document": rq.report_document,
+    "report_from_spec": spec_report.report_from_spec,
     "response_rejects": tq.response_rejects,
     "result_file_import": tq.result_file_import,
     "run_report": rq.run_report,
