@@ -36,7 +36,7 @@ SHARDS = 2
 # Places for phrases that have reached the threshold; one byte each in every task.
 PLACES = 1 << 24
 # Bytes of text that a task counts before it passes counts on.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 2 << 20
 
 _PLAIN, _SPACE, _BREAK = 0, 1, 2
 _KIND = np.zeros(256, np.uint8)

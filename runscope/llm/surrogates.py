@@ -91,7 +91,8 @@ def _with_check_digit(text: Column) -> Column:
 
 
 def surrogate(entity: Column, key: Column, attempt: Column) -> Column:
-    """The replacement of `entity`; another attempt gives another one."""
+    """The replacement of `entity`; another attempt gives another one. Names get
+    longer by a syllable with each attempt, so there are always enough."""
     seed = F.sha2(F.concat_ws("\0", key, attempt.cast("string"), _normal(entity)), 256)
     local = F.substring_index(F.lower(entity), "@", 1)
     # Four more characters: a short local part has too few to tell entities apart.
@@ -101,7 +102,7 @@ def surrogate(entity: Column, key: Column, attempt: Column) -> Column:
     phone = F.concat(country, _same_form(F.substring(entity, F.char_length(country) + 1, F.char_length(entity)), seed))
     card = _with_check_digit(F.concat(F.substring(entity, 1, 1), _same_form(F.substring(entity, F.lit(2), F.char_length(entity)), seed)))
     title = F.regexp_extract(entity, r"^\S+ ", 0)
-    spell = lambda script: F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda k: F.element_at(F.array(*map(F.lit, SYLLABLES[script])), _draw(seed, k, 16) + 1)), ""))
+    spell = lambda script: F.initcap(F.array_join(F.transform(F.sequence(F.lit(1), 4 + attempt), lambda k: F.element_at(F.array(*map(F.lit, SYLLABLES[script])), _draw(seed, k, 16) + 1)), ""))
     woman = entity.rlike(rf"^(?:{WOMEN})\.? ")
     name = F.when(entity.rlike(r" \p{IsCyrillic}"), F.concat(spell("cyrillic"), F.when(woman, "на").otherwise("нов"))).otherwise(F.concat(spell("latin"), F.when(woman, "na").otherwise("nor")))
     return (

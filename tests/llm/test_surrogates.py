@@ -66,3 +66,11 @@ def test_odd_texts_null_ids_and_no_rows(spark):
     docs = documents(spark, [f"x {MAIL}", f"{HOST}", "plain"]).withColumn("doc_id", F.lit(None).cast("long"))
     texts = [r.text for r in surrogates.replace_personal_data(docs, "k").collect()]
     assert len(texts) == 3 and not any(MAIL in t or HOST in t for t in texts)
+
+
+def test_more_names_than_short_surrogates(spark, monkeypatch):
+    """With two syllables there are 16 short names for these 40 made-up ones."""
+    monkeypatch.setattr(surrogates, "SYLLABLES", {script: [s[k % 2] for k in range(16)] for script, s in surrogates.SYLLABLES.items()})
+    names = ["Mr. " + "".join("abcdefgh"[int(d)] for d in f"{k:03o}").capitalize() + "el" for k in range(40)]
+    table = surrogates.surrogate_table(spark.createDataFrame([(n,) for n in names], "entity string"), "key").collect()
+    assert len({r.surrogate for r in table}) == len(table) == 40
