@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -371,3 +371,24 @@ def held_out_predictions(rows: DataFrame, group: str, config: Sequence[str], tar
         F.avg("_fit").alias("predicted_runtime"),
         (F.avg(F.abs(F.col("_fit") - F.col(target)) / F.col(target)) * 100).alias("mape"),
     )
+
+
+def variance_shares(runs: DataFrame, by: Sequence[str], value: str, factors: Sequence[str]) -> DataFrame:
+    """How much of the variance of `value` each factor explains by itself, per
+    group: `factor`, `runs`, `levels` (its distinct values, null being one) and
+    `share`, the variance between levels over all variance.
+
+    One aggregation takes count, mean and variance of every level of all factors;
+    these combine exactly like the rows themselves, also for values far from
+    zero. A share is null where all values are equal, and 0 with one level."""
+    level = F.explode(F.array(*(F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("level")) for f in factors)))
+    rows = runs.where(F.col(value).isNotNull()).select(*by, F.col(value).alias("_x"), level.alias("_f")).select(*by, "_x", "_f.*")
+    x = F.col("_x")
+    levels = rows.groupBy(*by, "factor", "level").agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("var"), F.min(x).alias("low"), F.max(x).alias("high"))
+    # One row for each level here, not for each run.
+    whole = Window.partitionBy(*by, "factor")
+    center = F.sum(F.col("n") * F.col("mean")).over(whole) / F.sum("n").over(whole)
+    parts = levels.withColumn("_between", F.col("n") * F.pow(F.col("mean") - center, 2))
+    between, within = F.sum("_between"), F.sum(F.col("n") * F.col("var"))
+    share = F.when(F.min("low") == F.max("high"), None).when(F.count("*") == 1, 0.0).otherwise(F.least(F.lit(1.0), between / (between + within)))
+    return parts.groupBy(*by, "factor").agg(F.sum("n").alias("runs"), F.count("*").alias("levels"), share.alias("share"))

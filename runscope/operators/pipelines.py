@@ -81,3 +81,33 @@ def stage_inputs(
         one = F.when(F.map_contains_key(prev, old), F.create_map(F.lit(new), prev.getItem(old))).otherwise(empty)
         renamed = overlay(renamed, one)
     return staged.withColumn("stage_input", overlay(overlay(prev, own), renamed)).drop("_prev", "_own")
+
+
+def stage_inputs_by_rules(
+    runs: DataFrame,
+    rules: Mapping[int, Sequence[tuple[str, str | None]]],
+    chain: Sequence[str] = CHAIN,
+    payload: str = "payload",
+    outputs: str = "attrs",
+) -> DataFrame:
+    """The input each stage received when stages have rules of their own: for a
+    `pipeline_stage`, a sequence of (old key, new key), or (old key, None) to drop
+    the key.
+
+    All renames read the previous stage's outputs as they came, so they never
+    feed each other; of two for one new key, the later one whose old key is
+    there wins. The run's own payload overlays the outputs, renames overlay both."""
+    w = Window.partitionBy(*chain).orderBy(*chain_order())
+    empty = F.create_map().cast("map<string,string>")
+    staged = runs.withColumn("_prev", F.coalesce(F.lag(F.col(outputs)).over(w), empty)).withColumn("_own", F.coalesce(json_object_map(F.col(payload)), empty))
+    prev, kept, renamed = F.col("_prev"), F.col("_prev"), empty
+    for stage, changes in rules.items():
+        here = F.col("pipeline_stage") == stage
+        dropped = [old for old, new in changes if new is None]
+        kept = F.when(here, F.map_filter(prev, lambda k, _: ~k.isin(dropped))).otherwise(kept)
+        made = empty
+        for old, new in changes:
+            if new is not None:
+                made = overlay(made, F.when(F.map_contains_key(prev, old), F.create_map(F.lit(new), prev[old])).otherwise(empty))
+        renamed = F.when(here, made).otherwise(renamed)
+    return staged.withColumn("stage_input", overlay(overlay(kept, F.col("_own")), renamed)).drop("_prev", "_own")

@@ -67,6 +67,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "report_archive_split": tq.report_archive_split,
     "report_counts": rq.report_counts,
     "report_document": rq.report_document,
+    "report_history_trend": tq.report_history_trend,
+    "runtime_variance_sources": rq.runtime_variance_sources,
+    "stage_input_rules": rq.stage_input_rules,
     "report_from_spec": spec_report.report_from_spec,
     "response_rejects": tq.response_rejects,
     "result_file_import": tq.result_file_import,

@@ -26,6 +26,7 @@ from runscope.operators.ordered import raw_by_group as ranked_by_group
 from runscope.operators.overlap import concurrency_peak as peak_concurrency
 from runscope.operators.overlap import runtime_overlap
 from runscope.operators.pipelines import chain_summary, stage_inputs as rebuild_stage_inputs
+from runscope.operators.pipelines import stage_inputs_by_rules
 from runscope.operators.pipelines import stage_running_totals as running_totals
 from runscope.operators.purge import purge, purge_flags
 from runscope.operators.purge import report_counts as footer_counts
@@ -396,6 +397,30 @@ def stage_inputs(spark: SparkSession, folder: str) -> DataFrame:
     return rebuild_stage_inputs(r, {"message": "name"}).select("record_id", "stage_input")
 
 
+# What each pipeline stage does with the outputs of the one before: renames in
+# order, None to drop a key.
+STAGE_RULES = {
+    1: (("message", "name"), ("next_size", "message")),
+    2: (("message", "name"), ("next_size", None)),
+    3: (("next_size", "name"), ("message", "name")),
+}
+
+
+def stage_input_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The input each pipeline stage received, by the renames of its stage."""
+    r = _pipeline_runs(spark, folder, ["payload", "attrs"])
+    return stage_inputs_by_rules(r, STAGE_RULES).select("record_id", "pipeline_stage", "stage_input")
+
+
+def runtime_variance_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each function's runtime variance comes from CPU type, from
+    the runs that share a host, and from new containers, each by itself."""
+    r = runs(spark, folder, ["function_name", "function_memory", "runtime", "cpu_type", "vm_id", "new_container"])
+    hosts = r.where("vm_id is not null").groupBy(F.col("vm_id").alias("_host")).agg(F.count("*").alias("tenants"))
+    shared = r.join(hosts, F.col("vm_id") == F.col("_host"), "left").where("function_name is not null")
+    return analysis.variance_shares(shared, ["function_name", "function_memory"], "runtime", ["cpu_type", "tenants", "new_container"])
+
+
 def _sweep_runs(spark: SparkSession, folder: str, extra: list[str]) -> DataFrame:
     where = (F.col("experiment") == MEMORY_SWEEP_EXPERIMENT) & (F.col("iteration") >= WARMUP_BUFFER)
     return runs(spark, folder, ["experiment", "iteration", *extra], where=where)

@@ -147,6 +147,12 @@ def phase_timings(spark: SparkSession, folder: str) -> DataFrame:
 # ---- archived reports ---------------------------------------------------------------------
 
 
+def report_history_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each archived report's mean times and cold starts, and its runtime against
+    the report before."""
+    return report_archive.report_trend(table(spark, folder, "report_files"))
+
+
 def report_archive_split(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of every archived report section as one long table."""
     return report_archive.split_reports(table(spark, folder, "report_files"))
