@@ -13,14 +13,16 @@ as its own CSV folder, or rendered as one document for small reports.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import count
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from runscope.functions.labels import all_runs, cpu_label, host_tag, run_order_columns
 from runscope.functions.numeric import latency
@@ -28,7 +30,7 @@ from runscope.operators.grouping import group_sections
 from runscope.operators.overlap import runtime_overlap
 from runscope.operators.purge import purge, purge_flags, report_counts
 from runscope.operators.tenancy import with_tenancy
-from runscope.session import local_path, scratch_scope
+from runscope.session import scratch_scope
 from runscope.sources.run_files import PROBE_FIELDS, read_runs
 from runscope.sources.tables import distinct_records, valid
 
@@ -48,7 +50,8 @@ class ReportSpec:
 
     output_groups: tuple[str, ...] = ()
     output_raw_of_group: tuple[str, ...] = ()
-    averages: tuple[str, ...] = ("runtime", "round_trip_time", "latency", "runtime_overlap")
+    # None: every numeric column that is not shown as a list or sum.
+    averages: tuple[str, ...] | None = ("runtime", "round_trip_time", "latency", "runtime_overlap")
     show_as_sum: tuple[str, ...] = ("new_container",)
     show_as_list: Mapping[str, str] = field(default_factory=dict)
     ignore_from_all: tuple[str, ...] = ()
@@ -81,6 +84,7 @@ class ReportSpec:
         return ReportSpec(
             output_groups=cols(d.get("outputGroups")),
             output_raw_of_group=cols(d.get("outputRawOfGroup")),
+            averages=None,
             show_as_sum=cols(d.get("showAsSum")),
             show_as_list={col(c): f"{col(c)}_list" for c in lists} if isinstance(lists, list) else dict(lists),
             ignore_from_all=cols(d.get("ignoreFromAll")),
@@ -92,6 +96,24 @@ class ReportSpec:
         )
 
 
+def resolve_averages(spec: ReportSpec, runs: DataFrame) -> ReportSpec:
+    """The spec with its averages listed. An attribute is shown once: as a list
+    before a sum, as a sum before an average."""
+    sums = tuple(c for c in spec.show_as_sum if c not in spec.show_as_list)
+    if spec.averages is not None:
+        return replace(spec, show_as_sum=sums)
+    numeric = [f.name for f in runs.schema.fields if isinstance(f.dataType, NumericType) and f.name != "record_id"]
+    return replace(spec, show_as_sum=sums, averages=tuple(c for c in numeric if c not in {*sums, *spec.show_as_list}))
+
+
+def section_columns(columns: Sequence[str], spec: ReportSpec, group: str) -> list[str]:
+    """The columns that a group's section shows: hiding an attribute hides its
+    average, sum and list."""
+    hidden = {*spec.ignore_from_all, *spec.ignore_from_groups, *spec.ignore_by_group.get(group, ())}
+    gone = {name for c in hidden for name in (f"avg_{c}", f"sum_{c}", spec.show_as_list.get(c))}
+    return [c for c in columns if c != "group_column" and c not in gone]
+
+
 # Group keys made redundant by a more specific key: when any run carries the
 # second column, the first is dropped from the groups (and, for the first two,
 # from the value lists).
@@ -135,7 +157,7 @@ DERIVED = {"latency", "z_all", "cpu_label", "runtime_overlap", *TENANCY_GROUPS}
 
 def needed_columns(spec: ReportSpec, available: list[str]) -> list[str] | None:
     """Stored columns the spec's group sections need (None: all, for raw rows)."""
-    if spec.output_raw_of_group:
+    if spec.output_raw_of_group or spec.averages is None:
         return None
     cols = {"record_id", "version", "start_time", "end_time", "runtime", "round_trip_time", "cpu_type", "cpu_model",
             "vm_id", "iteration", "file_path"}
@@ -162,6 +184,7 @@ def group_report(records: DataFrame, spec: ReportSpec) -> DataFrame:
     """One row per (group_column, group_value) of each group key, over the
     runs that survive the purge rules."""
     r = prepare_runs(records, spec, needed_columns(replace(spec, output_raw_of_group=()), records.columns))
+    spec = resolve_averages(spec, r)
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = add_tenancy(purge(flagged), spec)
     return group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list,
@@ -209,16 +232,15 @@ def report_tables(records: DataFrame, spec: ReportSpec, prepared: DataFrame | No
     keys the runs lack or that a more specific key supersedes give no section.
     `prepared` may hold the output of `prepare_runs` computed beforehand."""
     r = prepare_runs(records, spec) if prepared is None else prepared
-    spec = resolve_groups(spec, valid(records))
+    spec = resolve_averages(resolve_groups(spec, valid(records)), r)
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = add_tenancy(purge(flagged), spec)
     out: dict[str, DataFrame] = {"raw": raw_section(r, spec)}
     groups = group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list,
                             compat=spec.compat)
     for g in spec.output_groups:
-        hidden = set(spec.ignore_from_groups) | set(spec.ignore_by_group.get(g, ()))
-        section = groups.filter(F.col("group_column") == g).drop("group_column")
-        section = section.select(*[c for c in section.columns if c not in hidden]).orderBy(sort_text(F.col("group_value")))
+        section = groups.filter(F.col("group_column") == g).select(*section_columns(groups.columns, spec, g))
+        section = section.orderBy(sort_text(F.col("group_value")))
         out[f"group_{g}"] = section
     for g in spec.output_raw_of_group:
         out[f"raw_{g}"] = raw_section(kept, spec, g)
@@ -228,21 +250,28 @@ def report_tables(records: DataFrame, spec: ReportSpec, prepared: DataFrame | No
     return out
 
 
-def unused_path(path: str) -> str:
-    """`path`, or `path-1`, `path-2`, ... : a report never overwrites another."""
-    local = local_path(path)
-    if local is None or not os.path.exists(local):
-        return path
-    n = 1
-    while os.path.exists(f"{local}-{n}"):
-        n += 1
-    return f"{path}-{n}"
+def claimed_path(spark: SparkSession, path: str) -> str:
+    """`path`, or `path-1`, `path-2`, ...: the first that neither exists nor is
+    another job's. A small file beside it marks it as taken; creating that is
+    atomic on file systems that lock or lease names, such as local ones and HDFS."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for n in count():
+        target = jvm.org.apache.hadoop.fs.Path(f"{path}-{n}" if n else path)
+        files = target.getFileSystem(conf)
+        mark = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.taken")
+        try:
+            if not files.exists(target) and files.createNewFile(mark):
+                return f"{path}-{n}" if n else path
+        except Py4JJavaError:
+            # Another job may have made the mark since; if not, nothing can be written here.
+            if not files.exists(mark):
+                raise
 
 
 def write_report(records: DataFrame, spec: ReportSpec, out_dir: str) -> str:
     """Writes every section as a CSV folder with a header under a new report
     folder, and returns that folder."""
-    target = unused_path(out_dir)
+    target = claimed_path(records.sparkSession, out_dir.rstrip("/"))
     # Every section reads the prepared runs; they are kept for the job's
     # duration (spilling to disk as needed) and released at its end, with any
     # scratch copies the job made.
@@ -303,7 +332,7 @@ def report_document(records: DataFrame, spec: ReportSpec, title: str = "Run repo
     row's section and visible columns are chosen by its group column."""
     spark = records.sparkSession
     r = prepare_runs(records, spec)
-    spec = resolve_groups(spec, valid(records))
+    spec = resolve_averages(resolve_groups(spec, valid(records)), r)
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = add_tenancy(purge(flagged), spec)
     groups = group_sections(kept, spec.output_groups, spec.averages, spec.show_as_sum, spec.show_as_list,
@@ -327,8 +356,7 @@ def report_document(records: DataFrame, spec: ReportSpec, title: str = "Run repo
     section_of = F.lit(None).cast("int")
     line_of = F.lit(None).cast("string")
     for i, g in enumerate(spec.output_groups):
-        hidden = set(spec.ignore_from_groups) | set(spec.ignore_by_group.get(g, ()))
-        cols = [c for c in groups.columns if c != "group_column" and c not in hidden]
+        cols = section_columns(groups.columns, spec, g)
         heads.extend([(2 + i, 0, "", f"group_{g}:"), (2 + i, 1, "", ",".join(cols))])
         section_of = F.when(F.col("group_column") == g, F.lit(2 + i)).otherwise(section_of)
         line_of = F.when(F.col("group_column") == g, _csv_line(cols)).otherwise(line_of)
@@ -351,6 +379,6 @@ def report_document(records: DataFrame, spec: ReportSpec, title: str = "Run repo
 
 def write_document(doc: DataFrame, path: str) -> str:
     """Writes a rendered document as text lines in order, never overwriting."""
-    target = unused_path(path)
+    target = claimed_path(doc.sparkSession, path.rstrip("/"))
     doc.orderBy("section_no", "part", "sort_key").select("line").write.mode("errorifexists").text(target)
     return target

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -91,12 +90,3 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             fs = p.getFileSystem(conf)
             if fs.exists(p):
                 fs.delete(p, True)
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of `path`, or None for a remote URI."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -249,3 +249,26 @@ def test_uploads_of_the_same_name_stay_apart(spark):
     with pytest.raises(FileExistsError):
         tq.sales_etl_job(spark, src, dst)
     assert not [name for name in os.listdir(dst) if name.startswith("_staging")]
+
+
+def test_spec_file_hides_and_averages_columns(spark):
+    """Made-up runs: hidden attributes lose their averages, all other numbers have one."""
+    from runscope.plans.report import report_tables
+    from runscope.sources.run_files import RUN_SCHEMA
+
+    runs = [{"record_id": k, "version": "1", "file_path": str(k), "cpu_type": "X", "runtime": 1.125 * k, "round_trip_time": 9.0, "cpu_cores": k, "start_time": k, "end_time": k + 5} for k in (1, 2)]
+    records = spark.createDataFrame([tuple(r.get(c) for c in RUN_SCHEMA.names) for r in runs], RUN_SCHEMA)
+    spec = ReportSpec.from_json(json.dumps({"outputGroups": ["cpuType", "zAll"], "showAsSum": ["runtime", "cpuCores"], "showAsList": ["cpuCores"], "ignoreFromAll": ["startTime"], "ignoreFromGroups": ["endTime"], "ignoreByGroup": {"cpuType": ["runtime"]}}))
+    tables = report_tables(records, spec)
+    everything, by_cpu = tables["group_z_all"], tables["group_cpu_type"]
+    assert {"avg_round_trip_time", "avg_latency", "avg_runtime_overlap", "sum_runtime", "cpu_cores_list"} <= set(everything.columns)
+    assert not {"avg_start_time", "avg_end_time", "avg_runtime", "avg_cpu_cores", "sum_cpu_cores"} & set(everything.columns)
+    assert set(everything.columns) - set(by_cpu.columns) == {"sum_runtime"}
+    assert str(everything.first().sum_runtime) == "3.375000"
+
+
+def test_two_jobs_never_get_one_name(spark):
+    from runscope.plans.report import claimed_path
+
+    path = os.path.join(_tmp(), "report")
+    assert [claimed_path(spark, path), claimed_path(spark, f"file:{path}"), claimed_path(spark, path)] == [path, f"file:{path}-1", f"{path}-2"]
