@@ -71,6 +71,15 @@ def half_even_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     return scaled(half_even_quotient(num.cast(INT_DEC) * factor, den), scale)
 
 
+def half_up_ratio(num: Column, den: Column, scale: int = 2) -> Column:
+    """num / den, both integral and of any sign, rounded half away from zero to
+    `scale` places; null if den is 0."""
+    size = F.abs(den).cast(INT_DEC)
+    twice = (F.abs(num).cast(INT_DEC) * F.lit(2 * 10**scale)).cast(INT_DEC) + size
+    whole = ((twice - F.pmod(twice, size * 2)) / F.nullif(size * 2, F.lit(0))).cast(INT_DEC)
+    return scaled(F.when((num < 0) != (den < 0), -whole).otherwise(whole), scale)
+
+
 def exact_mean(sum_hundredths: Column, count: Column, scale: int = 2) -> Column:
     """Mean of 2-decimal values from their sum in hundredths and their count."""
     return half_even_ratio(sum_hundredths, count * F.lit(100), scale)

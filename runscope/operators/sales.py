@@ -8,10 +8,12 @@ id repeated many times is reduced map-side before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runscope.functions.numeric import MONEY
+from runscope.functions.numeric import DEC2, INT_DEC, MONEY, half_up_ratio
 
 # Header of the sales CSV files, in field order.
 HEADER = (
@@ -122,6 +124,30 @@ def transform(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sales.select(*OUTPUT_COLUMNS, "file_name", "line_no"), rejects(parsed)
 
 
+SUMMARY_COLUMNS = ("region", "country", "item_type", "sales_channel", "order_priority")
+
+
+def summary(sales: DataFrame, columns: Sequence[str] = SUMMARY_COLUMNS) -> DataFrame:
+    """Totals, margin and mean processing days of transformed orders for each
+    value of each column, and for all orders. One pass: every order counts once
+    for each column, and values are summed before they are shuffled."""
+    groups = [F.struct(F.lit(c).alias("group_column"), F.col(c).alias("group_value")) for c in columns]
+    everything = F.struct(F.lit("all").alias("group_column"), F.lit("all").alias("group_value"))
+    amounts = ["total_revenue", "total_cost", "total_profit"]
+    rows = sales.select("units_sold", *amounts, "order_processing_time", F.explode(F.array(*groups, everything)).alias("g"))
+    sums = rows.groupBy("g.group_column", "g.group_value").agg(
+        F.count("*").alias("orders"),
+        F.sum("units_sold").alias("units_sold"),
+        *(F.sum(c).cast(DEC2).alias(c) for c in amounts),
+        F.avg("order_processing_time").alias("avg_processing_days"),
+    )
+    cents = lambda c: (F.col(c) * 100).cast(INT_DEC)
+    return sums.select(
+        "group_column", "group_value", "orders", "units_sold", *amounts,
+        half_up_ratio(cents("total_profit"), cents("total_revenue")).alias("gross_margin"), "avg_processing_days",
+    )
+
+
 def csv_line(sales: DataFrame) -> Column:
     """A sales row as an output CSV line: text as stored, dates M/d/yyyy,
     integers plainly, money and margin with two decimals."""

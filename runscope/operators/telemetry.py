@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from runscope.functions.dialects import MS_PER_TICK
 from runscope.functions.numeric import round_binary
+from runscope.operators.running import running_aggregates
 
 # /proc/stat CPU line fields after the name, in order.
 STAT_FIELDS = ["user", "nice", "system", "idle", "iowait", "irq", "softirq", "steal", "guest", "guest_nice"]
@@ -167,6 +168,31 @@ def cpu_deltas(captures: DataFrame) -> DataFrame:
     )
 
 
+def core_utilization(captures: DataFrame) -> DataFrame:
+    """How busy each CPU line ('cpu' the total, 'cpu0'... one core each) was
+    between successive polls: the shares of its time that were busy, idle and
+    taken by other guests of the host. They add up to 1, and are null if no
+    time passed or a counter is missing or fell. A line seen once gives no row.
+
+    The poll before is a running maximum over the polls, so a run that was
+    polled very often is spread over many tasks."""
+    counters = [f"{c}_ms" for c in STAT_FIELDS[:8]]
+    lines = parse_cpu_stat(captures).select("record_id", "cpu", "poll_ts", F.array(*counters).alias("now"))
+    polls = running_aggregates(
+        lines, ["record_id", "cpu"], [F.col("poll_ts")], {"before": ("max", F.struct("poll_ts", "now"))}, exclusive=True
+    )
+    grown = F.transform(F.arrays_zip("now", F.col("before.now").alias("then")), lambda x: x["now"] - x["then"])
+    whole = F.forall("grown", lambda x: F.coalesce(x >= 0, F.lit(False)))
+    of = lambda *names: sum((F.col("grown")[STAT_FIELDS.index(n)] for n in names), F.lit(0))
+    share = lambda *names: F.when(whole, F.try_divide(of(*names).cast("double"), of(*STAT_FIELDS[:8])))
+    return polls.where("before is not null").withColumn("grown", grown).select(
+        "record_id", "cpu", F.col("before.poll_ts").alias("from_ts"), F.col("poll_ts").alias("to_ts"),
+        share("user", "nice", "system", "irq", "softirq").alias("busy_share"),
+        share("idle", "iowait").alias("idle_share"),
+        share("steal").alias("steal_share"),
+    )
+
+
 # ---- memory ----------------------------------------------------------------------
 
 

@@ -30,9 +30,10 @@ from runscope.operators.pipelines import stage_inputs_by_rules
 from runscope.operators.pipelines import stage_running_totals as running_totals
 from runscope.operators.purge import purge, purge_flags
 from runscope.operators.purge import report_counts as footer_counts
+from runscope.operators.scaling import bursts, calls_after_rest, host_contention
 from runscope.operators.tenancy import tenancy as host_tenancy
 from runscope.session import scratch_scope
-from runscope.sources.tables import records, run_records, runs
+from runscope.sources.tables import distinct_records, records, run_records, runs, valid
 
 # Experiments the standard reports refer to.
 BASELINE_EXPERIMENT = "exp_baseline"
@@ -699,3 +700,27 @@ def payload_size_effect(spark: SparkSession, folder: str) -> DataFrame:
         F.regr_slope("runtime", "payload_chars").alias("ms_per_char"),
         F.regr_intercept("runtime", "payload_chars").alias("intercept_ms"),
     )
+
+
+def burst_scaling_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each burst of calls to a function: how many ran at once, and how many
+    containers and hosts the platform used for them."""
+    group = ["experiment", "function_name", "function_memory"]
+    return bursts(runs(spark, folder, [*group, "start_time", "end_time", "uuid", "vm_uptime", "new_container", "runtime"]), group)
+
+
+def freeze_thaw_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How long platforms keep idle containers: the share of calls that start
+    cold, and their latency, by how long the function had rested."""
+    deployment = ["platform", "function_region", "lang", "function_name", "function_memory"]
+    r = runs(spark, folder, [*deployment, "uuid", "start_time", "end_time", "file_path", "round_trip_time", "runtime"])
+    return calls_after_rest(first_calls(r).withColumn("latency", latency()), deployment, ["platform", "lang"])
+
+
+def host_contention_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each function slows down while other runs share its host."""
+    steal = normalized_metrics()["cpu_steal_ms"].alias("cpu_steal_ms")
+    r = valid(run_records(spark, folder)).select(
+        "record_id", "function_name", "function_memory", "vm_uptime", "start_time", "end_time", "runtime", steal
+    )
+    return host_contention(distinct_records(r))

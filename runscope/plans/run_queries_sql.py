@@ -570,3 +570,69 @@ r AS (SELECT function_name, CAST(length(payload) AS DOUBLE) AS c, runtime FROM r
 SELECT function_name, count(*) AS runs, avg(c) AS avg_payload_chars, corr(c, runtime) AS correlation,
   regr_slope(runtime, c) AS ms_per_char, regr_intercept(runtime, c) AS intercept_ms
 FROM r GROUP BY function_name"""
+
+_SAME_GROUP = """a.experiment IS NOT DISTINCT FROM b.experiment AND a.function_name IS NOT DISTINCT FROM b.function_name
+  AND a.function_memory IS NOT DISTINCT FROM b.function_memory"""
+
+BURST_SCALING_REPORT_SQL = f"""WITH {_RUNS},
+used AS (SELECT * FROM runs WHERE end_time >= start_time),
+reach AS (
+  SELECT *, max(end_time) OVER (PARTITION BY experiment, function_name, function_memory ORDER BY start_time
+    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS busy_until
+  FROM used
+),
+placed AS (
+  SELECT *, max(CASE WHEN busy_until IS NULL OR start_time - busy_until >= 5000 THEN start_time END)
+    OVER (PARTITION BY experiment, function_name, function_memory ORDER BY start_time) AS burst_start
+  FROM reach
+),
+active AS (
+  SELECT a.record_id, a.experiment, a.function_name, a.function_memory, a.burst_start,
+    count(*) FILTER (WHERE b.start_time <= a.start_time AND a.start_time < b.end_time) AS n
+  FROM placed a JOIN placed b ON a.burst_start = b.burst_start AND {_SAME_GROUP}
+  GROUP BY ALL
+),
+p AS (SELECT experiment, function_name, function_memory, burst_start, max(n) AS peak FROM active GROUP BY ALL),
+g AS (
+  SELECT experiment, function_name, function_memory, burst_start, max(end_time) AS burst_end, count(*) AS runs,
+    count(DISTINCT uuid) AS containers, count(DISTINCT vm_uptime) AS hosts,
+    count(*) FILTER (WHERE new_container = 1) AS cold_starts, avg(runtime) AS avg_runtime
+  FROM placed GROUP BY ALL
+)
+SELECT a.*, peak FROM g a JOIN p b ON a.burst_start = b.burst_start AND {_SAME_GROUP}"""
+
+FREEZE_THAW_REPORT_SQL = f"""WITH {_RUNS},
+called AS (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY start_time IS NULL, start_time, file_path, record_id) = 1 AS cold
+  FROM runs WHERE uuid IS NOT NULL
+),
+rested AS (
+  SELECT *, {_LATENCY_CENTS} AS latency, start_time - max(end_time) OVER (
+    PARTITION BY platform, function_region, lang, function_name, function_memory ORDER BY start_time
+    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rest
+  FROM called WHERE start_time IS NOT NULL AND end_time IS NOT NULL
+)
+SELECT platform, lang,
+  CASE WHEN rest IS NULL THEN 'first' WHEN rest < 0 THEN 'busy' WHEN rest < 300000 THEN 'under 5'
+    WHEN rest < 900000 THEN '5 to 15' WHEN rest < 2700000 THEN '15 to 45' ELSE '45 and over' END AS band,
+  count(*) AS runs, count(*) FILTER (WHERE cold) AS cold_runs, count(*) FILTER (WHERE cold) / count(*) AS cold_share,
+  CAST(sum(latency) AS DOUBLE) / 100 / nullif(count(latency), 0) AS avg_latency
+FROM rested GROUP BY ALL"""
+
+HOST_CONTENTION_REPORT_SQL = f"""WITH {_RUNS},
+used AS (
+  SELECT *, {_NORMALIZED['cpu_steal_ms']} AS steal FROM runs WHERE vm_uptime IS NOT NULL AND end_time > start_time
+),
+met AS (
+  SELECT a.record_id, count(*) - 1 AS neighbours
+  FROM used a JOIN used b ON a.vm_uptime = b.vm_uptime AND a.start_time < b.end_time AND b.start_time < a.end_time
+  GROUP BY a.record_id
+),
+g AS (
+  SELECT function_name, function_memory, neighbours, count(*) AS runs, avg(runtime) AS avg_runtime,
+    avg(steal) AS avg_cpu_steal_ms
+  FROM used JOIN met USING (record_id) GROUP BY ALL
+)
+SELECT *, avg_runtime / nullif(max(avg_runtime) FILTER (WHERE neighbours = 0)
+  OVER (PARTITION BY function_name, function_memory), 0) AS slowdown
+FROM g"""

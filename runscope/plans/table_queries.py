@@ -70,6 +70,12 @@ def sales_etl(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(*sales.OUTPUT_COLUMNS)
 
 
+def sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales figures per region, country, item type, channel and priority."""
+    out, _ = sales.transform(table(spark, folder, "etl_lines"))
+    return sales.summary(out)
+
+
 def sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines that cannot be loaded, with the first rule each breaks."""
     return sales.rejects(sales.parse_lines(table(spark, folder, "etl_lines")))
@@ -123,6 +129,11 @@ def cpu_deltas(spark: SparkSession, folder: str) -> DataFrame:
     return telemetry.cpu_deltas(_captures(spark, folder))
 
 
+def core_utilization(spark: SparkSession, folder: str) -> DataFrame:
+    """How busy each CPU core was between the probe's polls."""
+    return telemetry.core_utilization(_captures(spark, folder))
+
+
 def memory_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Page faults during each probed run."""
     return telemetry.memory_deltas(_captures(spark, folder))

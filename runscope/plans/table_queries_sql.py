@@ -163,3 +163,40 @@ c AS (
 )
 SELECT file_name, section, CAST(row_no AS INT) AS row_no, header[pos] AS column_name, value
 FROM c WHERE pos <= len(header)"""
+
+SALES_SUMMARY_SQL = f"""WITH s AS ({SALES_ETL_SQL}),
+g AS (
+  SELECT 'region' AS group_column, region AS group_value, * FROM s
+  UNION ALL SELECT 'country', country, * FROM s
+  UNION ALL SELECT 'item_type', item_type, * FROM s
+  UNION ALL SELECT 'sales_channel', sales_channel, * FROM s
+  UNION ALL SELECT 'order_priority', order_priority, * FROM s
+  UNION ALL SELECT 'all', 'all', * FROM s
+),
+t AS (
+  SELECT group_column, group_value, count(*) AS orders, CAST(sum(units_sold) AS BIGINT) AS units_sold,
+    CAST(sum(total_revenue) AS DECIMAL(38,2)) AS total_revenue, CAST(sum(total_cost) AS DECIMAL(38,2)) AS total_cost,
+    CAST(sum(total_profit) AS DECIMAL(38,2)) AS total_profit, avg(order_processing_time) AS avg_processing_days,
+    CAST(sum(total_profit) * 100 AS HUGEINT) * 100 AS num, CAST(sum(total_revenue) * 100 AS HUGEINT) AS den
+  FROM g GROUP BY ALL
+)
+SELECT * EXCLUDE (num, den), CASE WHEN den <> 0 THEN
+  CAST(sign(num) * sign(den) * ((abs(num) * 2 + abs(den)) // (2 * abs(den))) * 0.01 AS DECIMAL(38,2)) END AS gross_margin
+FROM t"""
+
+CORE_UTILIZATION_SQL = r"""WITH p AS (SELECT DISTINCT record_id, poll_ts, stat FROM probe_captures),
+l AS (SELECT record_id, poll_ts, unnest(string_split(stat, chr(10))) AS line FROM p),
+w AS (SELECT record_id, poll_ts, regexp_split_to_array(trim(line), '\s+') AS f FROM l),
+c AS (
+  SELECT record_id, poll_ts, f[1] AS cpu, list_transform(range(2, 10), lambda i: TRY_CAST(f[i] AS BIGINT)) AS v
+  FROM w WHERE starts_with(f[1], 'cpu')
+),
+d AS (
+  SELECT record_id, cpu, lag(poll_ts) OVER o AS from_ts, poll_ts AS to_ts, v, lag(v) OVER o AS u
+  FROM c WINDOW o AS (PARTITION BY record_id, cpu ORDER BY poll_ts)
+),
+x AS (SELECT *, list_transform(range(1, 9), lambda i: v[i] - u[i]) AS x FROM d WHERE from_ts IS NOT NULL),
+t AS (SELECT *, CASE WHEN len(list_filter(x, lambda e: e >= 0)) = 8 THEN nullif(list_sum(x), 0) END AS total FROM x)
+SELECT record_id, cpu, from_ts, to_ts, (x[1] + x[2] + x[3] + x[6] + x[7]) / total AS busy_share,
+  (x[4] + x[5]) / total AS idle_share, x[8] / total AS steal_share
+FROM t"""

@@ -74,6 +74,13 @@ CASES = {
     "cold_start_flag_agreement": (rq.cold_start_flag_agreement, rsql.COLD_START_FLAG_AGREEMENT_SQL,
                                   ["function_name", "function_memory"]),
     "experiment_compaction": (rq.experiment_compaction, rsql.EXPERIMENT_COMPACTION_SQL, ["record_id"]),
+    "burst_scaling_report": (rq.burst_scaling_report, rsql.BURST_SCALING_REPORT_SQL,
+                             ["experiment", "function_name", "function_memory", "burst_start"]),
+    "freeze_thaw_report": (rq.freeze_thaw_report, rsql.FREEZE_THAW_REPORT_SQL, ["platform", "lang", "band"]),
+    "host_contention_report": (rq.host_contention_report, rsql.HOST_CONTENTION_REPORT_SQL,
+                               ["function_name", "function_memory", "neighbours"]),
+    "core_utilization": (tq.core_utilization, tsql.CORE_UTILIZATION_SQL, ["record_id", "cpu", "to_ts"]),
+    "sales_summary": (tq.sales_summary, tsql.SALES_SUMMARY_SQL, ["group_column", "group_value"]),
     "payload_size_effect": (rq.payload_size_effect, rsql.PAYLOAD_SIZE_EFFECT_SQL, ["function_name"]),
 }
 
