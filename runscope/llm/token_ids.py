@@ -15,24 +15,30 @@ from tokenizers import Tokenizer
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Byte-level BPE splits texts by a pattern of which no match goes from a visible
-# character on into white space, so a run of (Unicode) white space with the word
-# after it is always encoded alike.
+# character on into white space, or from a letter on into a full stop or the
+# like. So a run of (Unicode) white space with the word after it is always
+# encoded alike, and so are a word and the punctuation that follows it.
 _SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNIT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_RUNS = [" " + c for c in _SPACE]
+_STOPS = ".,;:!?*$%&#)"
+_LATIN = "a-zA-Z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_UNIT = re.compile(f"[{_SPACE}]*+(?:[^{_SPACE}{_STOPS}]*[{_LATIN}](?=[{_STOPS}])|[^{_SPACE}]++)|[{_SPACE}]++")
+# A space and ASCII letters are one match, whose bytes the vocabulary writes as
+# they are, but for the space.
+_PLAIN = re.compile(" ?[a-zA-Z]+").fullmatch
+_SPACE_SIGN = "\u0120"
 _KEPT_WORDS = 3 << 19
 
 
 class _Known(dict[str, bytes]):
     """Ids (uint32) of text units, encoded when first asked for."""
 
-    def __init__(self, encode: Callable[[str], list[int]], before: str = "") -> None:
-        self.encode, self.before = encode, before
+    def __init__(self, encode: Callable[[str], list[int]]) -> None:
+        self.encode = encode
 
     def __missing__(self, unit: str) -> bytes:
         if len(self) >= _KEPT_WORDS:
             self.clear()
-        self[unit] = found = array("I", self.encode(self.before + unit)).tobytes()
+        self[unit] = found = array("I", self.encode(unit)).tobytes()
         return found
 
 
@@ -50,8 +56,13 @@ class Encoder:
             tokenizer = Tokenizer.from_file(path)
             kind = tokenizer.pre_tokenizer
             self.by_word = type(kind).__name__ == "ByteLevel" and not kind.add_prefix_space and tokenizer.normalizer is None
+            added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+            self.by_word &= all(_UNIT.fullmatch(token) and not _PLAIN(token) for token in added)
             encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        self.units, self.words = _Known(encode), _Known(encode, " ")
+            if self.by_word:
+                merge, whole = tokenizer.model.tokenize, encode
+                encode = lambda unit: [t.id for t in merge(unit.replace(" ", _SPACE_SIGN))] if _PLAIN(unit) else whole(unit)
+        self.units = _Known(encode)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without any that a template would add."""
@@ -60,10 +71,7 @@ class Encoder:
     def _bytes(self, text: str) -> bytes:
         if not self.by_word:
             return array("I", self.units.encode(text)).tobytes()
-        if text.endswith(" ") or any(run in text for run in _RUNS):
-            return b"".join(map(self.units.__getitem__, _UNIT.findall(text)))
-        first, *rest = text.split(" ")
-        return self.units[first] + b"".join(map(self.words.__getitem__, rest))
+        return b"".join(map(self.units.__getitem__, _UNIT.findall(text)))
 
 
 _ENCODERS: dict[str, Encoder] = {}
