@@ -19,13 +19,13 @@ _STEPS, _BATCH = 300, 64
 _PAST = np.tri(WINDOW, dtype=np.float32)
 
 
-def cut_windows(texts: list[np.ndarray], end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def cut_windows(texts: list[np.ndarray], end_id: int, overlap: int = OVERLAP) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over each text's ids with an end on both sides:
     inputs, next ids, which of them count here, and the text of each window.
     Each id, and the final end, counts once; except at a text's start it is
-    seen with at least `OVERLAP` ids before it."""
+    seen with at least `overlap` ids before it."""
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
-    step = WINDOW - OVERLAP
+    step = WINDOW - overlap
     per = 1 + np.maximum(0, -(-(sizes - WINDOW) // step))
     text = np.repeat(np.arange(len(texts)), per)
     within = (np.arange(len(text)) - np.repeat(np.cumsum(per) - per, per)) * step
@@ -36,7 +36,7 @@ def cut_windows(texts: list[np.ndarray], end_id: int) -> tuple[np.ndarray, np.nd
     places = first[:, None] + np.arange(WINDOW)
     places = np.minimum(places, len(joined) - 2)
     counts = within[:, None] + np.arange(WINDOW) < sizes[text][:, None]
-    counts[within > 0, :OVERLAP] = False
+    counts[within > 0, :overlap] = False
     return joined[places], joined[places + 1], counts, text
 
 
@@ -47,6 +47,14 @@ def _softmax(x: np.ndarray, axis: int) -> np.ndarray:
     return x
 
 
+def _row_sums(at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct places in `at`, and the sum of the rows of `values` at each."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    return at[starts], np.add.reduceat(values[order], starts) if len(at) else values
+
+
 @dataclass
 class AttentionModel:
     """Weights by name. Digit k of an id has outputs `out{k}` and, for each
@@ -108,6 +116,14 @@ class AttentionModel:
 
     def gradients(self, inputs: np.ndarray, nexts: np.ndarray, use: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean natural log loss over the ids that count."""
+        out = {}
+        for name, (rows, g) in self._touched(inputs, nexts, use).items():
+            out[name] = np.zeros_like(self.weights[name])
+            out[name][rows] = g
+        return out
+
+    def _touched(self, inputs: np.ndarray, nexts: np.ndarray, use: np.ndarray) -> dict[str, tuple[slice | np.ndarray, np.ndarray]]:
+        """The rows of each weight that the gradient changes, and its values there."""
         w, n = self.weights, max(1, int(use.sum()))
         h, x, q, k, v, p = self._hidden(inputs)
         out, flat, back, row = {}, h[use], np.zeros_like(h), np.arange(n)
@@ -118,7 +134,8 @@ class AttentionModel:
             error /= n
             out[f"out{d}"] = error @ flat
             out[f"bias{d}"] = np.zeros_like(w[f"bias{d}"])
-            np.add.at(out[f"bias{d}"].T, before, error.T)
+            seen, sums = _row_sums(before, error.T)
+            out[f"bias{d}"][:, seen] = sums.T
             dh += error.T @ w[f"out{d}"]
         back[use] = dh
         dv = p.transpose(0, 2, 1) @ back
@@ -129,16 +146,17 @@ class AttentionModel:
         for name, g in (("query", dq), ("key", dk), ("value", dv)):
             out[name] = np.tensordot(x, g, ((0, 1), (0, 1)))
             dx += g @ w[name].T
-        out["place"], out["token"] = dx.sum(0), np.zeros_like(w["token"])
-        np.add.at(out["token"], inputs, dx)
-        return out
+        out["place"] = dx.sum(0)
+        return {name: (slice(None), g) for name, g in out.items()} | {"token": _row_sums(inputs.ravel(), dx.reshape(-1, WIDTH))}
 
     def fit(self, texts: list[np.ndarray], steps: int | None = None, passes: int = 1, rate: float = 0.01, seed: int = 3) -> AttentionModel:
         """Trains on texts given as ids, by Adam: for `steps` small batches, or
-        else until every window was used `passes` times."""
+        else until every window was used `passes` times. A step moves only the
+        vectors of subwords that its batch holds."""
         if not texts:
             return self
-        inputs, nexts, counts, _ = cut_windows(texts, self.end_id)
+        # Here windows needn't overlap: all ids count, after contexts of every length.
+        inputs, nexts, counts, _ = cut_windows(texts, self.end_id, overlap=0)
         rng, n = np.random.default_rng(seed), len(inputs)
         batch = _BATCH if steps else max(_BATCH, -(-n * passes // _STEPS))
         steps = steps or -(-n * passes // batch)
@@ -147,8 +165,9 @@ class AttentionModel:
         spread = {name: np.zeros_like(x) for name, x in self.weights.items()}
         for step in range(1, steps + 1):
             chosen = order[(step - 1) * batch : step * batch]
-            for name, g in self.gradients(inputs[chosen], nexts[chosen], counts[chosen]).items():
-                mean[name] += 0.1 * (g - mean[name])
-                spread[name] += 0.01 * (g * g - spread[name])
-                self.weights[name] -= rate * (1 - step / (steps + 1)) * (mean[name] / (1 - 0.9**step)) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-8)
+            for name, (rows, g) in self._touched(inputs[chosen], nexts[chosen], counts[chosen]).items():
+                m = mean[name][rows] * np.float32(0.9) + g * np.float32(0.1)
+                s = spread[name][rows] * np.float32(0.99) + g * g * np.float32(0.01)
+                mean[name][rows], spread[name][rows] = m, s
+                self.weights[name][rows] -= rate * (1 - step / (steps + 1)) * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
         return self

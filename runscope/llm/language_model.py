@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runscope.llm.attention import OVERLAP, WINDOW, AttentionModel
+from runscope.llm.attention import WINDOW, AttentionModel
 from runscope.llm.components import save
 from runscope.llm.text import SPACED_WORDS, pieces, text_bytes, word_hashes
 from runscope.llm.token_ids import encoder
@@ -222,7 +222,7 @@ def train_attention_model(encoded: DataFrame, end_id: int) -> AttentionModel:
     counts = subword_counts(encoded, end_id)
     model = AttentionModel.new(end_id + 1, end_id, counts)
     size = F.octet_length("ids") / 4 + 1
-    windows = encoded.agg(F.sum(1 + F.greatest(F.lit(0), F.ceil((size - WINDOW) / (WINDOW - OVERLAP))))).first()[0]
+    windows = encoded.agg(F.sum(1 + F.greatest(F.lit(0), F.ceil((size - WINDOW) / WINDOW)))).first()[0]
     if not windows:
         return model
     tasks = -(-int(counts.sum()) // (ROUNDS * IDS_PER_TASK))
