@@ -61,6 +61,15 @@ def test_counts_equal_counting_everything(spark, monkeypatch, shards, places):
     assert found == {(lang, " ".join(p)): a for (lang, p), a in f.items() if a >= 12} | {("en", ""): n["en"]}
 
 
+def test_phrases_that_share_places_are_counted_whole(spark):
+    rng = random.Random(1024)
+    passages = [" ".join(f"w{rng.randrange(400)}" for _ in range(6)) for _ in range(150)]
+    texts = [" ".join(rng.choice(passages) for _ in range(5)) for _ in range(400)]
+    found = {(r.lang, r.phrase): r.n for r in co.phrase_counts(documents(spark, texts).coalesce(1), 12, places=1024).collect()}
+    f, n = plain_counts([("en", t) for t in texts])
+    assert found == {(lang, " ".join(p)): a for (lang, p), a in f.items() if a >= 12} | {("en", ""): n["en"]}
+
+
 def test_odd_texts(spark):
     texts = [*ODD_TEXTS, *["the Same LINE again, again; the same line"] * 40, "東京 都 ü " * 50, "a a a a a a " * 20, "x" * 100_000 + " y", " ".join(["so it goes"] * 50_000)]
     docs = documents(spark, texts)
