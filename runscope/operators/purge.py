@@ -40,10 +40,13 @@ def purge_flags(
     firsts = first_by_order(
         runs.filter(F.col(container).isNotNull()), [container], ["record_id"], order
     ).select(F.col(container).alias("_c"), F.col("first_record_id").alias("_first"))
-    joined = flagged.join(firsts, flagged[container] == firsts["_c"], "left")
+    # Runs without a container get keys of their own, so they spread over all tasks.
+    flagged = flagged.withColumn("_key", F.when(F.col(container).isNull(), F.xxhash64("record_id")).otherwise(F.xxhash64(container)))
+    firsts = firsts.withColumn("_first_key", F.xxhash64("_c"))
+    joined = flagged.join(firsts, (flagged["_key"] == firsts["_first_key"]) & (flagged[container] == firsts["_c"]), "left")
     return joined.withColumn(
         "duplicate", F.col("_first").isNotNull() & (F.col("_first") != F.col("record_id"))
-    ).drop("_c", "_first")
+    ).drop("_c", "_first", "_key", "_first_key")
 
 
 def purge(flagged: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def report_rows(records: DataFrame, specs: DataFrame) -> DataFrame:
     # At most as many names as a run has columns.
     named = {r[0] for r in current.select(F.explode(lists).alias("c")).where(F.col("c").isin(*TEXTS, "record_id", "landed_at")).distinct().collect()}
     stored = [c for c in records.columns if c in {*NUMBERS, *MAPS, *named, "record_id", "experiment", "file_path", "uuid"}]
-    runs = distinct_records(valid(records).select(*stored)).join(current, "experiment").where(~F.coalesce(F.col("iteration") < F.col("spec.warmup_buffer"), F.lit(False)))
+    # Specs are few, while one experiment may hold most runs.
+    runs = distinct_records(valid(records).select(*stored)).join(F.broadcast(current), "experiment").where(~F.coalesce(F.col("iteration") < F.col("spec.warmup_buffer"), F.lit(False)))
     runs = materialize(runs, "spec-report")
 
     columns = [c for c in stored if c not in MAPS]
@@ -164,7 +165,7 @@ def report_rows(records: DataFrame, specs: DataFrame) -> DataFrame:
     # A map entry that no run of the experiment has is no group.
     entries = runs.select("experiment", F.explode(F.filter("spec.groups", lambda g: g.rlike(_MAP_ENTRY))).alias("group_column"), *MAPS)
     met = entries.where(named_value(F.col("group_column"), []).isNotNull()).select("experiment", "group_column").distinct().withColumn("met", F.lit(True))
-    grouped = grouped.join(met, ["experiment", "group_column"], "left").where(~F.col("group_column").rlike(_MAP_ENTRY) | F.col("met"))
+    grouped = grouped.join(F.broadcast(met), ["experiment", "group_column"], "left").where(~F.col("group_column").rlike(_MAP_ENTRY) | F.col("met"))
     grouped = materialize(grouped, "spec-report")
     key = ["experiment", "group_column", "group_value"]
     shown = lambda array: F.filter(array, lambda x: ~F.coalesce(F.array_contains("hidden", x["attribute"]), F.lit(False)))

@@ -119,6 +119,21 @@ def test_exact_mean_half_even(spark):
     assert got == {"a": D("0.12"), "b": D("0.14"), "c": D("15.00"), "d": None, "e": D("-0.12")}
 
 
+def test_runs_without_container_spread_over_tasks(spark):
+    runs = spark.range(8000).selectExpr("id as record_id", "if(id % 100 = 0, concat('c', id), null) as uuid", "id as end_time", "'f' as file_path")
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in options}
+    try:
+        for k, v in options.items():
+            spark.conf.set(k, v)
+        dealt = purge.purge_flags(runs).where("not duplicate").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in dealt) == 8000
+    assert max(r["count"] for r in dealt) < 2000
+
+
 def test_purge_rules_judge_unpurged_runs(spark):
     data = [(1, "a", "bash", 256, 1, "p1"), (2, "a", "python", 256, 2, "p2"), (3, "b", "python", 128, 3, "p3"),
             (4, "b", "bash", 512, 4, "p4"), (5, None, "python", 512, 5, "p5"), (6, "c", "BASH", 256, 6, "p6")]
