@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runscope.operators.running import positions
+from runscope.operators.running import materialize
 
 
 def lines_of_files(files: DataFrame, name_col: str = "file_name", text_col: str = "value") -> DataFrame:
@@ -22,8 +22,8 @@ def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Files are read with the splittable line reader, so one very large file is
     spread over many tasks. A line's number is its position in the file: the
-    order of the splits (their byte offset) and of the lines within a split,
-    counted with the sliced running count, so no file is numbered in one task.
+    order of the splits (their byte offset) and of the lines within a split.
+    Only the splits are counted up, so no file is numbered in one task.
     Lines are split on '\n' only; a '\r' before it stays in the line."""
     lines = (
         spark.read.format("text")
@@ -42,8 +42,11 @@ def read_sales_lines(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line) from (file_name, _block, line) rows straight
     from a text scan: the row id, taken right at the scan, follows the line
-    order within a split, and `_block` (the split's byte offset) orders the
-    splits of a file."""
-    ordered = lines.withColumn("_row", F.monotonically_increasing_id())
-    numbered = positions(ordered, ["file_name"], [F.col("_block"), F.col("_row")], "_position")
-    return numbered.select("file_name", (F.col("_position") - 1).alias("line_no"), "line")
+    order within a split without gaps, and `_block` (the split's byte offset)
+    orders the splits of a file. The rows are written once, since another scan
+    could give them other ids."""
+    ordered = materialize(lines.withColumn("_row", F.monotonically_increasing_id()), "lines")
+    splits = ordered.groupBy("file_name", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select("file_name", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return ordered.join(shifts, ["file_name", "_block"]).select("file_name", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")

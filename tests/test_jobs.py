@@ -272,3 +272,24 @@ def test_two_jobs_never_get_one_name(spark):
 
     path = os.path.join(_tmp(), "report")
     assert [claimed_path(spark, path), claimed_path(spark, f"file:{path}"), claimed_path(spark, path)] == [path, f"file:{path}-1", f"{path}-2"]
+
+
+def test_numbering_lines_takes_few_tasks(spark):
+    from runscope.sources.sales_files import read_sales_lines
+
+    src = _tmp()
+    for name in ("a", "b"):
+        with open(os.path.join(src, f"{name}.csv"), "w") as f:
+            f.write("".join(f"line {k}\n" for k in range(500)))
+    context, shuffles = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    context.setJobGroup("numbering", "numbering")
+    spark.conf.set("spark.sql.shuffle.partitions", "150")
+    try:
+        rows = read_sales_lines(spark, src).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffles)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(rows) == 1000 and all(r.line == f"line {r.line_no}" for r in rows)
+    status = context.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("numbering") for s in status.getJobInfo(job).stageIds}
+    assert sum(status.getStageInfo(s).numTasks for s in stages if status.getStageInfo(s)) < 100
