@@ -62,7 +62,9 @@ def add_batch(batch: DataFrame, batch_id: int, work: str) -> None:
                 opened = [r[0] for r in landed.select(folder).distinct().collect()]
                 mine = stored.where(F.col("folder").isin(opened) & (F.col(BATCH_COLUMN) < batch_id))
                 stored = _newest(mine.join(landed.select("uuid").distinct(), "uuid", "left_semi").drop("folder"))
-            append_batch(renumbered(landed, stored).withColumn("folder", folder), f"{work}/calls", batch_id, ["folder"])
+            changed = renumbered(landed, stored).withColumn("folder", folder)
+            # Sorted over tasks by folder, so a batch adds few files, and a busy container's calls still go to several tasks.
+            append_batch(changed.repartitionByRange("folder", "record_id"), f"{work}/calls", batch_id, ["folder"])
     finally:
         landed.unpersist()
 

@@ -9,7 +9,7 @@ import pytest
 
 from runscope.operators.ordered import cold_starts
 from runscope.sources.run_files import RUN_SCHEMA
-from runscope.streaming.cold_starts import current_cold_starts, start_cold_starts
+from runscope.streaming.cold_starts import FOLDERS, add_batch, current_cold_starts, start_cold_starts
 
 
 def made_up_runs():
@@ -48,5 +48,17 @@ def test_any_landing_order_gives_the_batch_result(spark, tmp_path, seed):
     assert sorted(tuple(r) for r in current_cold_starts(spark, work).select(*names).collect()) == expected
 
 
+def test_a_batch_adds_few_files(spark, tmp_path):
+    calls = spark.range(3000).selectExpr("id as record_id", "concat('c', id % 900) as uuid", "id as start_time", "'f' as file_path", "0 as reported_new_container")
+    # As in streams that keep state, which run without adaptive execution.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        add_batch(calls, 0, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    files = [f for _, _, names in os.walk(tmp_path / "calls") for f in names if f.startswith("part-")]
+    assert len(files) <= FOLDERS + 8
+
+
 def test_nothing_landed(spark, tmp_path):
     assert current_cold_starts(spark, str(tmp_path)).collect() == []
