@@ -13,13 +13,15 @@ runs and rewritten.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runscope.functions.numeric import DEC2, exact_mean, hundredths
 from runscope.operators.purge import purge, purge_flags
-from runscope.plans.report import STANDARD_SPEC, ReportSpec, prepare_runs
+from runscope.plans.report import STANDARD_SPEC, ReportSpec, needed_columns, prepare_runs
 from runscope.streaming.ingest import (
     BATCH_COLUMN,
     append_batch,
@@ -135,10 +137,24 @@ def overlap_key(spec: ReportSpec) -> F.Column:
     return F.coalesce(F.concat(F.lit("key "), F.col(spec.overlap_filter).cast("string")), F.lit("none"))
 
 
+# Parts that the runs of one overlap key are dealt into when they are looked up.
+KEY_PARTS = 256
+
+
+def runs_of_keys(stored: DataFrame, keys: DataFrame, spec: ReportSpec) -> DataFrame:
+    """The stored runs whose overlap key is in the column `_key` of `keys`.
+
+    One function may have most of the runs, so the join deals each key's runs
+    into parts by record id instead of gathering them in one task."""
+    parts = keys.select("_key", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))).alias("_part"))
+    keyed = stored.withColumns({"_key": overlap_key(spec), "_part": F.pmod(F.hash("record_id"), F.lit(KEY_PARTS))})
+    return keyed.join(parts, ["_key", "_part"], "left_semi").drop("_key", "_part")
+
+
 def report_partials(runs: DataFrame, spec: ReportSpec) -> DataFrame:
     """Per (overlap key value, group column, group value): partial sums of the
     report's aggregates over valid runs, from which the report is a plain sum."""
-    r = prepare_runs(runs, spec)
+    r = prepare_runs(runs, spec, needed_columns(replace(spec, output_raw_of_group=()), runs.columns))
     flagged = purge_flags(r, spec.invalidators, spec.remove_duplicate_containers)
     kept = purge(flagged).withColumn("_key", overlap_key(spec))
     tagged = kept.select(
@@ -157,7 +173,7 @@ def report_partials(runs: DataFrame, spec: ReportSpec) -> DataFrame:
     partials = tagged.groupBy("_key", "group_column", "group_value").agg(*aggs)
     # One marker row per key present, so that rewriting a key's partition
     # also clears it when none of its runs survives the purge.
-    markers = r.select(overlap_key(spec).alias("_key")).distinct()
+    markers = valid(runs).select(overlap_key(spec).alias("_key")).distinct()
     return partials.unionByName(markers, allowMissingColumns=True)
 
 
@@ -199,8 +215,7 @@ def start_run_report(spark: SparkSession, landing: str, work: str, spec: ReportS
     def after(added: DataFrame, batch_id: int) -> None:
         spark_ = added.sparkSession
         touched = valid(added).select(overlap_key(spec).alias("_key")).distinct()
-        stored = read_ingested(spark_, runs_table).withColumn("_key", overlap_key(spec))
-        affected = stored.join(touched, "_key", "left_semi").drop("_key")
+        affected = runs_of_keys(read_ingested(spark_, runs_table), touched, spec)
         (
             report_partials(affected, spec)
             .write.mode("overwrite")
