@@ -59,6 +59,23 @@ def test_near_copies_among_many_lines_from_one_template(spark):
     assert cleaned(spark, lines + copies) == lines + [""] * len(copies)
 
 
+def test_crowded_buckets_lose_no_similar_lines(spark):
+    # Made-up lines that share three quarters of their words, each with a copy that differs in its last word.
+    template = words(8, 45)
+    lines = [f"{template} {words(s, 15)}" for s in range(200, 320)]
+    copies = [f"{line.rsplit(' ', 1)[0]} other{k}" for k, line in enumerate(lines)]
+    texts = lines + copies
+    sets = [{t[k : k + 5] for k in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if group[a] != group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 30
+    assert cleaned(spark, texts) == [t if group[k] == k else "" for k, t in enumerate(texts)]
+
+
 def test_scripts_without_spaces(spark):
     line = "".join(chr(0x4E00 + (k * k * 31 + 7 * k) % 3000) for k in range(120))
     assert cleaned(spark, [line, "新" + line[1:], line[::-1]]) == [line, "", line[::-1]]
