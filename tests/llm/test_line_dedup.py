@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from runscope.llm import line_dedup
 from runscope.llm.line_dedup import remove_repeated_lines
 from tests.llm.rows import ODD_TEXTS, documents, words
 
@@ -76,6 +77,19 @@ def test_crowded_buckets_lose_no_similar_lines(spark):
     assert cleaned(spark, texts) == [t if group[k] == k else "" for k, t in enumerate(texts)]
 
 
+def test_only_pairs_that_may_be_similar_are_read(spark, monkeypatch):
+    # Made-up lines that share a passage, in one bucket of several blocks, each with a copy that differs in its last word.
+    passage = words(8, 30)
+    lines = [f"{passage} {words(s, 30)}" for s in range(400, 460)]
+    lines += [f"{line.rsplit(' ', 1)[0]} other{k}" for k, line in enumerate(lines)]
+    texts = spark.createDataFrame(list(enumerate(lines)), "h1 long, line string")
+    placed = texts.select("h1", F.lit(1).alias("bucket"), F.col("h1").alias("component"))
+    monkeypatch.setattr(line_dedup, "BLOCK", 50)
+    found = [(r.a, r.b) for r in line_dedup._pairs_across(placed, line_dedup._sketches(texts)).collect()]
+    assert {(k, k + 60) for k in range(60)} <= set(found)
+    assert len(found) == len(set(found)) < 2 * len(lines)
+
+
 def test_scripts_without_spaces(spark):
     line = "".join(chr(0x4E00 + (k * k * 31 + 7 * k) % 3000) for k in range(120))
     assert cleaned(spark, [line, "新" + line[1:], line[::-1]]) == [line, "", line[::-1]]
